@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -46,6 +47,24 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return value or None
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The checkpoint folder; on a single-machine (local) master one is made if unset.
+
+    A cluster must name a shared folder in ``spark.checkpoint.dir``: local
+    temporary folders are not visible to every executor, so none is invented
+    there.
+    """
+    current = checkpoint_dir(spark)
+    if current:
+        return current
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(
+            "spark.checkpoint.dir is not set; point it at a shared folder before running this job")
+    folder = tempfile.mkdtemp(prefix="shoplytics-checkpoint-")
+    spark.sparkContext.setCheckpointDir(folder)
+    return folder
+
+
 def scratch_root(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared checkpoint directory for one run.
 
@@ -53,9 +72,5 @@ def scratch_root(spark: SparkSession, purpose: str) -> str:
     executor can reach, so the folder is derived from ``spark.checkpoint.dir``
     and never from a machine-local temporary directory.
     """
-    root = checkpoint_dir(spark)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example with SparkContext.setCheckpointDir) before running this job")
+    root = ensure_checkpoint_dir(spark)
     return os.path.join(root.rstrip("/"), f"{purpose}-{uuid.uuid4().hex[:12]}")
