@@ -37,8 +37,22 @@ def scan_parquet(spark: SparkSession, path: str, tolerant: bool = True) -> DataF
     if tolerant:
         reader = reader.option("ignoreCorruptFiles", "true")
     df = reader.parquet(path)
-    return df.select("*", F.col("_metadata.file_path").alias("file_path"),
-                     F.col("_metadata.row_index").alias("row_index"))
+    df = df.select("*", F.col("_metadata.file_path").alias("file_path"),
+                   F.col("_metadata.row_index").alias("row_index"))
+    return spread(df)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin rows over all cores when the scan yields fewer splits than cores.
+
+    Decoding the JSON documents is CPU-bound; a few large files would
+    otherwise leave most cores idle. With many input splits (the normal case
+    for large exports) the scan is returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def with_row_no(df: DataFrame) -> DataFrame:
