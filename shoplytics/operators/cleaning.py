@@ -165,8 +165,9 @@ def clean(df: DataFrame, threshold: float = 0.1, k: float = 1.5) -> tuple[DataFr
     out_cols = [c for c in OUTLIER_COLUMNS if c in step4.columns]
     fences = outlier_fences(step4, out_cols, k)
     flags = {c: _outside(c, fences[c]) for c in out_cols}
-    stats = step4.agg(*[F.count_if(F.col(c).isNull()).alias(f"d:{c}") for c in date_cols],
-                      *[F.count_if(flags[c]).alias(f"o:{c}") for c in out_cols]).first()
+    stat_aggs = ([F.count_if(F.col(c).isNull()).alias(f"d:{c}") for c in date_cols]
+                 + [F.count_if(flags[c]).alias(f"o:{c}") for c in out_cols])
+    stats = step4.agg(*stat_aggs).first() if stat_aggs else {}
     for c in date_cols:
         audit.append(("dates", "null_after", c, float(stats[f"d:{c}"])))
     for c in out_cols:

@@ -63,6 +63,8 @@ def duplicate_rows(df: DataFrame, keys=USER_KEY) -> DataFrame:
 
 def quartiles(df: DataFrame, cols: list[str]) -> dict[str, tuple[float | None, float | None]]:
     """Exact linear (p25, p75) per column over non-null values (NaN as null)."""
+    if not cols:
+        return {}
     row = df.agg(*[exact_quantiles(nan_to_null(F.col(c).cast("double")), [0.25, 0.75]).alias(c)
                    for c in cols]).first()
     return {c: ((row[c][0], row[c][1]) if row[c] else (None, None)) for c in cols}
