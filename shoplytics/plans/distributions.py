@@ -146,3 +146,86 @@ def long_figures(figures: dict[str, DataFrame]) -> DataFrame:
                           F.trim(F.concat_ws(" ", "_base", "metric")).alias("label"), "value"))
         out = part if out is None else out.unionByName(part)
     return out
+
+
+# --- reference SQL (DuckDB) stating what the figure queries return --------------
+
+MEASURES_SQL = """
+WITH j AS (
+    SELECT income, CASE WHEN json_valid(login_history) AND json_type(CASE WHEN json_valid(login_history)
+                        THEN login_history END) = 'OBJECT' THEN login_history END AS login_history
+    FROM shoppers
+), v AS (
+    SELECT CASE WHEN isnan(income) THEN NULL ELSE income END AS income,
+           CASE WHEN json_valid(login_history) AND json_type(login_history) = 'OBJECT'
+                     AND json_type(login_history, '$.login_count') IN ('UBIGINT', 'BIGINT')
+                THEN try_cast(login_history->>'$.login_count' AS BIGINT) END AS login_count,
+           CASE WHEN json_valid(login_history) AND json_type(login_history) = 'OBJECT'
+                     AND json_type(login_history, '$.avg_session_duration') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+                THEN CAST(login_history->>'$.avg_session_duration' AS DOUBLE) END AS avg_session_duration
+    FROM j
+), long AS (
+    SELECT 'income' AS column_name, income AS x FROM v
+    UNION ALL SELECT 'login_count', CAST(login_count AS DOUBLE) FROM v
+    UNION ALL SELECT 'avg_session_duration', avg_session_duration FROM v
+)
+"""
+
+GENDER_SHARES_SQL = """
+SELECT gender, count(*) AS row_count, 100.0 * count(*) / sum(count(*)) OVER () AS share_pct
+FROM shoppers WHERE gender IS NOT NULL GROUP BY gender
+"""
+
+NUMERIC_SUMMARY_SQL = MEASURES_SQL + """
+SELECT column_name, avg(x) AS mean, quantile_cont(x, 0.5) AS median, min(x) AS min, max(x) AS max
+FROM long GROUP BY column_name
+"""
+
+ACTIVITY_TIERS_SQL = MEASURES_SQL + """
+, t AS (SELECT CASE WHEN login_count < 30 THEN '<30' WHEN login_count < 60 THEN '30-59' ELSE '>=60' END AS tier
+        FROM v WHERE login_count IS NOT NULL)
+SELECT k.tier, count(t.tier) AS row_count,
+       coalesce(100.0 * count(t.tier) / nullif((SELECT count(*) FROM t), 0), 0.0) AS share_pct
+FROM (VALUES ('<30'), ('30-59'), ('>=60')) k(tier) LEFT JOIN t USING (tier) GROUP BY k.tier
+"""
+
+SESSION_TIERS_SQL = MEASURES_SQL + """
+, p AS (SELECT * FROM (VALUES ('console', 60.0, 180.0), ('chart', 50.0, 70.0)) p(preset, a, b))
+, t AS (SELECT preset, CASE WHEN avg_session_duration < a THEN 'short' WHEN avg_session_duration < b THEN 'medium'
+                            ELSE 'long' END AS tier
+        FROM v, p WHERE avg_session_duration IS NOT NULL)
+, k AS (SELECT preset, tier FROM p, (VALUES ('short'), ('medium'), ('long')) x(tier))
+SELECT k.preset, k.tier, count(t.tier) AS row_count,
+       coalesce(100.0 * count(t.tier) / nullif((SELECT count(*) FROM v WHERE avg_session_duration IS NOT NULL), 0), 0.0)
+           AS share_pct
+FROM k LEFT JOIN t ON k.preset = t.preset AND k.tier = t.tier GROUP BY k.preset, k.tier
+"""
+
+HISTOGRAMS_SQL = MEASURES_SQL + """
+, b AS (SELECT * FROM (VALUES ('income', 30), ('login_count', 25), ('avg_session_duration', 25)) b(column_name, bins))
+, r AS (
+    SELECT column_name, bins,
+           CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
+           CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi
+    FROM long JOIN b USING (column_name) WHERE x IS NOT NULL GROUP BY column_name, bins
+)
+, grid AS (SELECT column_name, bins, lo, hi, CAST(g.i AS INTEGER) AS bin FROM r, range(1, 31) g(i) WHERE g.i <= bins)
+, c AS (
+    SELECT column_name, CAST(least(floor((x - lo) / ((hi - lo) / bins)) + 1, bins) AS INTEGER) AS bin, count(*) AS n
+    FROM long JOIN r USING (column_name) WHERE x IS NOT NULL GROUP BY ALL
+)
+SELECT grid.column_name, grid.bin, lo + (grid.bin - 1) * ((hi - lo) / bins) AS lower,
+       lo + grid.bin * ((hi - lo) / bins) AS upper, coalesce(c.n, 0) AS count
+FROM grid LEFT JOIN c ON grid.column_name = c.column_name AND grid.bin = c.bin
+"""
+
+BOX_STATS_SQL = MEASURES_SQL + """
+, q AS (SELECT column_name, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,
+               quantile_cont(x, 0.75) AS q3 FROM long
+        WHERE column_name IN ('login_count', 'avg_session_duration') GROUP BY column_name)
+SELECT q.column_name, q1, median, q3,
+       min(x) FILTER (WHERE x >= q1 - 1.5 * (q3 - q1)) AS lower_whisker,
+       max(x) FILTER (WHERE x <= q3 + 1.5 * (q3 - q1)) AS upper_whisker,
+       count(*) FILTER (WHERE x < q1 - 1.5 * (q3 - q1) OR x > q3 + 1.5 * (q3 - q1)) AS outlier_count
+FROM long JOIN q USING (column_name) GROUP BY ALL
+"""

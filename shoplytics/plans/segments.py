@@ -129,3 +129,75 @@ def high_value_selection(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 
 def high_value_selection_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return high_value_selection(spark, data_dir)[0]
+
+
+# --- reference SQL (DuckDB) stating what the segment queries return -------------
+
+METRICS_SQL = """
+WITH j AS (
+    SELECT s.*, CASE WHEN json_valid(purchase_history) THEN purchase_history END AS ph,
+           CASE WHEN json_valid(login_history) THEN login_history END AS lh
+    FROM shoppers s
+), m AS (
+    SELECT j.* EXCLUDE (purchase_history, login_history, income, ph, lh),
+           CASE WHEN isnan(income) THEN NULL ELSE income END AS income,
+           coalesce(json_type(ph) = 'OBJECT' AND coalesce(json_type(ph, '$.items'), 'ARRAY') = 'ARRAY', false)
+               AS p_ok,
+           coalesce(json_type(lh) = 'OBJECT', false) AS l_ok,
+           CASE WHEN json_type(ph) = 'OBJECT' THEN ph END AS ph,
+           CASE WHEN json_type(lh) = 'OBJECT' THEN lh END AS lh
+    FROM j
+), metrics AS (
+    SELECT m.* EXCLUDE (p_ok, l_ok, ph, lh),
+           CASE WHEN p_ok AND json_type(ph, '$.categories') = 'VARCHAR' THEN ph->>'$.categories' END
+               AS purchase_category,
+           CASE WHEN p_ok THEN CAST(coalesce(json_array_length(ph, '$.items'), 0) AS BIGINT) END AS purchase_items_count,
+           CASE WHEN p_ok AND json_type(ph, '$.avg_price') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+                THEN CAST(ph->>'$.avg_price' AS DOUBLE) END AS avg_price,
+           CASE WHEN l_ok AND json_type(lh, '$.avg_session_duration') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+                THEN CAST(lh->>'$.avg_session_duration' AS DOUBLE) END AS avg_session_duration,
+           CASE WHEN l_ok AND json_type(lh, '$.login_count') IN ('UBIGINT', 'BIGINT')
+                THEN try_cast(lh->>'$.login_count' AS BIGINT) END AS login_count
+    FROM m
+), means AS (
+    SELECT avg(income) AS income_mean, avg(avg_session_duration) AS avg_session_duration_mean,
+           avg(login_count) AS login_count_mean, avg(purchase_items_count) AS purchase_items_count_mean,
+           avg(avg_price) AS avg_price_mean
+    FROM metrics
+), segment AS (
+    SELECT metrics.* FROM metrics, means
+    WHERE income > income_mean AND avg_session_duration > avg_session_duration_mean
+      AND login_count > login_count_mean AND purchase_items_count > purchase_items_count_mean
+      AND avg_price > avg_price_mean
+)
+"""
+
+MEAN_THRESHOLDS_SQL = METRICS_SQL + "SELECT * FROM means"
+
+HIGH_VALUE_USERS_SQL = METRICS_SQL + """
+SELECT id, user_name, fullname, email, age, income, gender, country, address, phone_number, is_active,
+       credit_score, last_login, registration_date, purchase_category, purchase_items_count, avg_price,
+       avg_session_duration, login_count
+FROM segment
+"""
+
+SEGMENT_SHARE_SQL = METRICS_SQL + """
+SELECT (SELECT count(*) FROM segment) AS segment_count, (SELECT count(*) FROM metrics) AS total_count,
+       CASE WHEN (SELECT count(*) FROM metrics) = 0 THEN 0.0
+            ELSE 100.0 * (SELECT count(*) FROM segment) / (SELECT count(*) FROM metrics) END AS segment_pct
+"""
+
+SEGMENT_COUNTRY_SHARES_SQL = METRICS_SQL + """
+, seg AS (SELECT country, count(*) AS segment_count FROM segment GROUP BY country)
+, tot AS (SELECT country, count(*) AS total_count FROM metrics GROUP BY country)
+SELECT seg.country, segment_count, total_count,
+       100.0 * segment_count / sum(segment_count) OVER () AS segment_share_pct,
+       100.0 * segment_count / total_count AS qualify_pct
+FROM seg JOIN tot ON seg.country IS NOT DISTINCT FROM tot.country
+"""
+
+PURCHASE_SUMMARY_SQL = METRICS_SQL + """
+SELECT id, purchase_category, purchase_items_count, avg_price FROM metrics
+"""
+
+LOGIN_SUMMARY_SQL = METRICS_SQL + "SELECT id, avg_session_duration, login_count FROM metrics"
