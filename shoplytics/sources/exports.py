@@ -88,8 +88,10 @@ def file_manifest(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     for table, path in paths.items():
         df = scan_parquet(spark, path, tolerant=False)
         files = df.inputFiles()
-        counts = df.groupBy("file_path").agg(F.count(F.lit(1)).alias("row_count"))
-        listing = spark.createDataFrame([(f,) for f in files], "file_path string")
+        counts = (df.groupBy(_same_path(F.col("file_path")).alias("file_path"))
+                    .agg(F.count(F.lit(1)).alias("row_count")))
+        listing = spark.createDataFrame([(f,) for f in files], "file_path string").select(
+            _same_path(F.col("file_path")).alias("file_path"))
         columns = shopper_columns(df)
         part = (listing.join(counts, "file_path", "left")
                 .select(F.lit(table).alias("table_name"), "file_path",
@@ -99,6 +101,11 @@ def file_manifest(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     return out
 
 
+def _same_path(p):
+    """One spelling for local file URIs (``file:///x`` and ``file:/x`` name the same file)."""
+    return F.regexp_replace(p, "^file:/+", "file:/")
+
+
 def load_catalog(spark: SparkSession, path: str) -> DataFrame:
     """One lookup row per product id; the entry with the greatest entry_no wins.
 

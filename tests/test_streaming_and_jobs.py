@@ -68,3 +68,17 @@ def test_jobs_write_outputs(spark, data_root, scratch):
     assert {r.kind for r in listing.select("kind").distinct().collect()} <= set(jobs.PP.RULE_SETTINGS)
     d = jobs.run_distributions(spark, data, os.path.join(scratch, "dist"))
     assert spark.read.option("header", True).csv(d["activity_tiers"]).count() == 3
+
+
+def test_file_manifest_counts(spark, data_root, scratch):
+    from shoplytics.sources.exports import file_manifest
+    data = os.path.join(data_root, "sf0.001")
+    folder = os.path.join(scratch, "shoppers")
+    _split_export(T.table_path(data, T.SHOPPERS), folder, 3)
+    # An empty file of the same schema counts with 0 rows.
+    table = pq.read_table(T.table_path(data, T.SHOPPERS))
+    pq.write_table(table.slice(0, 0), os.path.join(folder, "part-empty.parquet"))
+    rows = file_manifest(spark, {"shoppers": folder}).collect()
+    assert len(rows) == 4
+    assert sum(r.row_count for r in rows) == table.num_rows
+    assert sorted(r.row_count for r in rows)[0] == 0
