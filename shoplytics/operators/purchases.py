@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplytics.functions.bind import select_once
 from shoplytics.functions.dates import parse_wallclock
 from shoplytics.functions.json import (as_array, as_integer, as_text, object_fields,
                                        strict_json, variant_is_null)
@@ -53,7 +54,8 @@ def purchase_headers(df: DataFrame, col: str = "purchase_history", user_col: str
     else:
         # Parse once, then read fields from the materialized struct: each
         # stage is a separate projection so the JSON text is decoded once.
-        doc = df.select(user, *extra, object_fields(strict_json(col), PURCHASE_FIELDS).alias("_obj"))
+        # The validity filter below must not be pushed beneath the decode.
+        doc = select_once(df, [user, *extra], {"_obj": object_fields(strict_json(col), PURCHASE_FIELDS)})
         fields = doc.select("user_id", *extra,
                             as_text(F.col("_obj.purchase_date")).alias("_date"),
                             as_text(F.col("_obj.payment_method")).alias("_method"),

@@ -12,10 +12,13 @@ from __future__ import annotations
 
 from fractions import Fraction
 
+from pyspark import StorageLevel
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplytics.session import materialize
+
 ITEMSET_SCHEMA = "items array<string>, basket_count bigint, support double"
 RULE_COLUMNS = ["antecedent", "consequent", "antecedent_support", "consequent_support",
                 "support", "confidence", "lift", "leverage", "conviction", "zhangs_metric",
@@ -35,10 +38,12 @@ def frequent_itemsets(baskets: DataFrame, items_col: str, min_support: float,
     exactly on the threshold, so it runs slightly below it and the exact test
     is applied afterwards.
     """
-    data = baskets.select(F.col(items_col).alias("items")).where(F.size("items") > 0)
+    data = (baskets.select(F.col(items_col).alias("items")).where(F.size("items") > 0)
+            .persist(StorageLevel.MEMORY_AND_DISK))
     n = data.count()
     spark = baskets.sparkSession
     if n == 0:
+        data.unpersist()
         return spark.createDataFrame([], ITEMSET_SCHEMA), 0
     fp = FPGrowth(itemsCol="items", minSupport=max(min_support * (1 - 1e-9), 0.0),
                   minConfidence=1.0)
@@ -49,6 +54,9 @@ def frequent_itemsets(baskets: DataFrame, items_col: str, min_support: float,
             .select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint").alias("basket_count"))
             .withColumn("support", F.col("basket_count") / F.lit(float(n)))
             .where(F.col("support") >= F.lit(float(min_support))))
+    # The itemsets are read several times by rule generation; mine them once.
+    sets = materialize(sets)
+    data.unpersist()
     return sets, n
 
 

@@ -117,12 +117,13 @@ def user_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sequential_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.sequential_patterns(T.items(spark, data_dir))
+    return S.pair_counts(T.items(spark, data_dir), categories=T.category_domain(spark, data_dir))
 
 
 def per_user_sequence_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.per_user_sequence_counts(T.items(spark, data_dir))
+    return S.pair_counts(T.items(spark, data_dir), per_user=True,
+                         categories=T.category_domain(spark, data_dir))
 
 
 def top_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.top_sequences(S.sequential_patterns(T.items(spark, data_dir)))
+    return S.top_sequences(sequential_patterns(spark, data_dir))

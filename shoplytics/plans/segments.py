@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shoplytics.functions.bind import select_once
 from shoplytics.functions.stats import nan_to_null, pct
 from shoplytics.operators import segments as G
 from shoplytics.operators.cleaning import clean
@@ -29,8 +30,9 @@ def summarized(df: DataFrame) -> DataFrame:
     if "login_history" in df.columns:
         decoded.update(E.login_summary_columns(df))
     out = [nan_to_null(F.col(c)).alias(c) if c == "income" else F.col(c) for c in cols]
-    out += [decoded[k].alias(k) if k in decoded else F.lit(None).alias(k) for k in SUMMARY_COLUMNS]
-    return df.select(*out)
+    metrics = {k: decoded.get(k, F.lit(None)) for k in SUMMARY_COLUMNS}
+    # Segment filters on the metrics must not re-decode the documents.
+    return select_once(df, out, metrics)
 
 
 def purchase_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplytics.operators.purchases import purchase_headers, purchase_items
-from shoplytics.sources.exports import load_catalog, read_shoppers, scan_parquet
+from shoplytics.sources.exports import UNKNOWN, load_catalog, read_shoppers, scan_parquet
 
 SHOPPERS = "shoppers"
 LEGACY = "shoppers_legacy"
@@ -38,3 +38,13 @@ def items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog-enriched items of the current export (the purchase fact table)."""
     headers = purchase_headers(shoppers(spark, data_dir, row_no=True))
     return purchase_items(headers, catalog(spark, data_dir))
+
+
+def category_domain(spark: SparkSession, data_dir: str) -> list[str]:
+    """Every category an item can carry: the catalog's categories plus 未知.
+
+    Read from the catalog (small, bounded by its category list) rather than
+    from the item table.
+    """
+    cats = {r[0] for r in catalog(spark, data_dir).select("category").distinct().collect()}
+    return sorted(cats | {UNKNOWN})

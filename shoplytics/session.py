@@ -74,3 +74,13 @@ def scratch_root(spark: SparkSession, purpose: str) -> str:
     """
     root = ensure_checkpoint_dir(spark)
     return os.path.join(root.rstrip("/"), f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df):
+    """Write ``df`` to the checkpoint folder and return a DataFrame reading it.
+
+    Used for small results that several later steps read (frequent itemsets),
+    so they are computed once and survive the loss of an executor.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
