@@ -80,6 +80,80 @@ def histogram(df: DataFrame, col: str, bins: int) -> DataFrame:
                         F.coalesce("count", F.lit(0)).cast("bigint").alias("count")))
 
 
+def column_ranges(df: DataFrame, cols: list[str]) -> dict:
+    """{column: (min, max, non-null count, sample stddev)} in one aggregate."""
+    aggs = []
+    for i, c in enumerate(cols):
+        v = F.col(c).cast("double")
+        aggs += [F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}"), F.count(v).alias(f"n{i}"),
+                 F.stddev_samp(v).alias(f"s{i}")]
+    r = df.agg(*aggs).first()
+    return {c: (r[f"lo{i}"], r[f"hi{i}"], r[f"n{i}"], r[f"s{i}"]) for i, c in enumerate(cols)}
+
+
+def _stacked(df: DataFrame, cols: list[str]) -> DataFrame:
+    """(column_name, v) for every non-null value of the columns, in one pass."""
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in cols])
+    return df.select(F.inline(pairs)).where(F.col("v").isNotNull())
+
+
+def histograms(df: DataFrame, bins: dict[str, int]) -> DataFrame:
+    """Histograms of several columns from one range pass and one counting pass."""
+    spark = df.sparkSession
+    ranges = column_ranges(df, list(bins))
+    params = []
+    for c, b in bins.items():
+        lo, hi, n, _ = ranges[c]
+        if n:
+            start, width = bin_edges(lo, hi, b)
+            params.append((c, b, start, width))
+    schema = "column_name string, bin int, lower double, upper double, count bigint"
+    if not params:
+        return spark.createDataFrame([], schema)
+    # One row per column: bounded by the number of histograms.
+    p = F.broadcast(spark.createDataFrame(params, "column_name string, bins int, start double, width double"))
+    b = F.least(F.floor((F.col("v") - F.col("start")) / F.col("width")) + 1, F.col("bins")).cast("int")
+    counts = (_stacked(df, [c for c, *_ in params]).join(p, "column_name")
+              .groupBy("column_name", b.alias("bin")).agg(F.count(F.lit(1)).alias("count")))
+    grid = p.select("column_name", "start", "width",
+                    F.explode(F.sequence(F.lit(1), F.col("bins"))).alias("bin"))
+    return (grid.join(counts, ["column_name", "bin"], "left")
+                .select("column_name", F.col("bin").cast("int").alias("bin"),
+                        (F.col("start") + (F.col("bin") - 1) * F.col("width")).alias("lower"),
+                        (F.col("start") + F.col("bin") * F.col("width")).alias("upper"),
+                        F.coalesce("count", F.lit(0)).cast("bigint").alias("count")))
+
+
+def density_curves(df: DataFrame, bins: dict[str, int], points: int = 200) -> DataFrame:
+    """Density curves of several columns from one range pass and one value pass."""
+    spark = df.sparkSession
+    ranges = column_ranges(df, list(bins))
+    params = []
+    for c, b in bins.items():
+        lo, hi, n, s = ranges[c]
+        if n and n >= 2 and s:
+            h = s * n ** (-0.2)
+            _, width = bin_edges(lo, hi, b)
+            params.append((c, lo, (hi - lo) / (points - 1), h, 1.0 / (n * h * math.sqrt(2 * math.pi)),
+                           float(n * width)))
+    schema = "column_name string, point int, x double, density double, scaled_count double"
+    if not params:
+        return spark.createDataFrame([], schema)
+    p = F.broadcast(spark.createDataFrame(
+        params, "column_name string, lo double, step double, h double, norm double, scale double"))
+    values = (_stacked(df, [c for c, *_ in params]).groupBy("column_name", "v")
+              .agg(F.count(F.lit(1)).alias("m")).join(p, "column_name"))
+    grid = F.sequence(F.lit(0), F.lit(points - 1))
+    contrib = values.select("column_name", "lo", "step", "norm", "scale", F.posexplode(F.transform(
+        grid, lambda i: F.col("m") * F.exp(
+            F.lit(-0.5) * F.pow((F.col("lo") + i * F.col("step") - F.col("v")) / F.col("h"), 2)))).alias("p", "c"))
+    dens = (contrib.groupBy("column_name", "p", "lo", "step", "scale")
+            .agg((F.sum("c") * F.first("norm")).alias("density")))
+    return dens.select("column_name", (F.col("p") + 1).cast("int").alias("point"),
+                       (F.col("lo") + F.col("p") * F.col("step")).alias("x"), "density",
+                       (F.col("density") * F.col("scale")).alias("scaled_count"))
+
+
 def density_curve(df: DataFrame, col: str, bins: int, points: int = 200) -> DataFrame:
     """Gaussian KDE (Scott's bandwidth) at ``points`` grid points, scaled to bin counts.
 

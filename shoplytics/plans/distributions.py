@@ -42,19 +42,11 @@ def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def histograms_of(m: DataFrame) -> DataFrame:
-    out = None
-    for col, bins in HISTOGRAM_BINS.items():
-        h = D.histogram(m, col, bins)
-        out = h if out is None else out.unionByName(h)
-    return out
+    return D.histograms(m, HISTOGRAM_BINS)
 
 
 def density_of(m: DataFrame) -> DataFrame:
-    out = None
-    for col, bins in HISTOGRAM_BINS.items():
-        d = D.density_curve(m, col, bins)
-        out = d if out is None else out.unionByName(d)
-    return out
+    return D.density_curves(m, HISTOGRAM_BINS)
 
 
 def histograms(spark: SparkSession, data_dir: str) -> DataFrame:

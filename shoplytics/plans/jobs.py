@@ -60,12 +60,10 @@ def high_value_selection_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_high_value_selection(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
     """Write the selected rows as CSV (skipped when empty) and the segment report as JSON."""
-    from shoplytics.operators.segments import segment_report
-    seg, share, thresholds, stats = SP.high_value_selection(spark, data_dir)
+    seg, report = SP.high_value_selection(spark, data_dir)
     return {
         "users": sinks.write_csv(seg, os.path.join(out_dir, "high_value_users")),
-        "report": sinks.write_json(segment_report(share, thresholds, stats),
-                                   os.path.join(out_dir, "segment_report")),
+        "report": sinks.write_json(report, os.path.join(out_dir, "segment_report")),
     }
 
 

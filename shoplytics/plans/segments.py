@@ -58,27 +58,24 @@ def high_value_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = _metrics(spark, data_dir)
-    return G.segment_share(G.high_value_users(m), m)
+    return G.segment_share(_metrics(spark, data_dir))
 
 
 def segment_describe(spark: SparkSession, data_dir: str) -> DataFrame:
-    return G.describe(high_value_users(spark, data_dir))
+    m = _metrics(spark, data_dir)
+    return G.describe(m, where=G.segment_condition(G.thresholds_of(m)))
 
 
 def segment_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = _metrics(spark, data_dir)
-    seg = G.high_value_users(m)
-    return G.segment_report(G.segment_share(seg, m), G.mean_thresholds(m), G.describe(seg))
+    return G.segment_report(_metrics(spark, data_dir))
 
 
 def segment_country_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     m = _metrics(spark, data_dir)
-    seg = G.high_value_users(m)
-    seg_counts = seg.groupBy("country").agg(F.count(F.lit(1)).alias("segment_count"))
-    totals = m.groupBy("country").agg(F.count(F.lit(1)).alias("total_count"))
-    joined = seg_counts.join(totals, seg_counts.country.eqNullSafe(totals.country)).select(
-        seg_counts.country, "segment_count", "total_count")
+    cond = G.segment_condition(G.thresholds_of(m))
+    joined = (m.groupBy("country").agg(F.count_if(cond).alias("segment_count"),
+                                       F.count(F.lit(1)).alias("total_count"))
+               .where(F.col("segment_count") > 0))
     all_seg = F.sum("segment_count").over(Window.partitionBy())
     return joined.select("country", "segment_count", "total_count",
                          pct(F.col("segment_count"), all_seg).alias("segment_share_pct"),
@@ -122,11 +119,11 @@ def both_exports_summarized(spark: SparkSession, data_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def high_value_selection(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    """(selected rows, share, thresholds, segment statistics) over both exports."""
+def high_value_selection(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(selected rows, segment report) over both exports."""
     m = both_exports_summarized(spark, data_dir)
-    seg = G.high_value_users(m)
-    return seg, G.segment_share(seg, m), G.mean_thresholds(m), G.describe(seg)
+    thresholds = G.thresholds_of(m)
+    return G.high_value_users(m, thresholds=thresholds), G.segment_report(m, thresholds=thresholds)
 
 
 def high_value_selection_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,3 +66,37 @@ def test_chunk_sample_counts(spark):
     df = spark.range(2500).select(F.lit("f").alias("file_path"), F.col("id").alias("row_index"))
     got = {r.chunk_no: r["count"] for r in D.chunk_sample(df, chunk=1000, cap=100).groupBy("chunk_no").count().collect()}
     assert got == {0: 100, 1: 100, 2: 100}
+
+
+def test_conditional_describe_equals_filtered(spark):
+    from pyspark.sql import functions as F
+    rows = [(float(i), float(i % 7), i % 3) for i in range(50)]
+    df = spark.createDataFrame(rows, "income double, avg_price double, age int")
+    cond = F.col("income") > 20
+    a = {r.column_name: tuple(r)[1:] for r in G.describe(df, ["age", "income", "avg_price"], where=cond).collect()}
+    b = {r.column_name: tuple(r)[1:] for r in G.describe(df.where(cond), ["age", "income", "avg_price"]).collect()}
+    assert a.keys() == b.keys()
+    for k in a:
+        assert a[k] == pytest.approx(b[k])
+    rep = {(r.section, r.metric, r.column_name): r.value
+           for r in G.segment_report(df, ["income", "avg_price"], ["income"]).collect()}
+    seg = df.where((F.col("income") > 24.5) & (F.col("avg_price") > sum(i % 7 for i in range(50)) / 50)).count()
+    assert rep[("size", "segment_count", None)] == seg
+    assert rep[("size", "segment_pct", None)] == pytest.approx(100.0 * seg / 50)
+    assert rep[("threshold", "mean", "income")] == pytest.approx(24.5)
+
+
+def test_fused_figures_equal_single_column(spark):
+    rows = [(float(i % 13), float((i * 7) % 31) if i % 5 else None) for i in range(200)]
+    df = spark.createDataFrame(rows, "a double, b double")
+    bins = {"a": 6, "b": 4}
+    fused = {(r.column_name, r.bin): (r.lower, r.upper, r["count"]) for r in D.histograms(df, bins).collect()}
+    single = {(r.column_name, r.bin): (r.lower, r.upper, r["count"])
+              for c, k in bins.items() for r in D.histogram(df, c, k).collect()}
+    assert fused == single
+    fd = {(r.column_name, r.point): (r.x, r.density, r.scaled_count) for r in D.density_curves(df, bins, 50).collect()}
+    sd = {(r.column_name, r.point): (r.x, r.density, r.scaled_count)
+          for c, k in bins.items() for r in D.density_curve(df, c, k, 50).collect()}
+    assert fd.keys() == sd.keys()
+    for k in fd:
+        assert fd[k] == pytest.approx(sd[k])
