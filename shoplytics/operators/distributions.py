@@ -143,10 +143,13 @@ def density_curves(df: DataFrame, bins: dict[str, int], points: int = 200) -> Da
         params, "column_name string, lo double, step double, h double, norm double, scale double"))
     values = (_stacked(df, [c for c, *_ in params]).groupBy("column_name", "v")
               .agg(F.count(F.lit(1)).alias("m")).join(p, "column_name"))
-    grid = F.sequence(F.lit(0), F.lit(points - 1))
-    contrib = values.select("column_name", "lo", "step", "norm", "scale", F.posexplode(F.transform(
-        grid, lambda i: F.col("m") * F.exp(
-            F.lit(-0.5) * F.pow((F.col("lo") + i * F.col("step") - F.col("v")) / F.col("h"), 2)))).alias("p", "c"))
+    # One generated row per (value, grid point); the kernel is a plain
+    # column expression, so it runs in generated code before the partial sum.
+    contrib = (values.select("column_name", "v", "m", "lo", "step", "h", "norm", "scale",
+                             F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("p"))
+               .select("column_name", "p", "lo", "step", "norm", "scale",
+                       (F.col("m") * F.exp(F.lit(-0.5) * F.pow(
+                           (F.col("lo") + F.col("p") * F.col("step") - F.col("v")) / F.col("h"), 2))).alias("c")))
     dens = (contrib.groupBy("column_name", "p", "lo", "step", "scale")
             .agg((F.sum("c") * F.first("norm")).alias("density")))
     return dens.select("column_name", (F.col("p") + 1).cast("int").alias("point"),
@@ -174,9 +177,9 @@ def density_curve(df: DataFrame, col: str, bins: int, points: int = 200) -> Data
     norm = 1.0 / (n * h * math.sqrt(2 * math.pi))
     # Each distinct value contributes to every grid point; the contributions
     # are generated per value row and summed per point with a map-side combine.
-    points_arr = F.sequence(F.lit(0), F.lit(points - 1))
-    contrib = values.select(F.posexplode(F.transform(points_arr, lambda i: F.col("m") * F.exp(
-        F.lit(-0.5) * F.pow((F.lit(lo) + i * F.lit(step) - F.col("v")) / F.lit(h), 2)))).alias("p", "c"))
+    contrib = (values.select("v", "m", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("p"))
+               .select("p", (F.col("m") * F.exp(F.lit(-0.5) * F.pow(
+                   (F.lit(lo) + F.col("p") * F.lit(step) - F.col("v")) / F.lit(h), 2))).alias("c")))
     dens = contrib.groupBy("p").agg((F.sum("c") * F.lit(norm)).alias("density"))
     return dens.select(F.lit(col).alias("column_name"), (F.col("p") + 1).cast("int").alias("point"),
                        (F.lit(lo) + F.col("p") * F.lit(step)).alias("x"), "density",

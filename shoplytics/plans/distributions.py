@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplytics.functions.bind import select_once
 from shoplytics.functions.stats import nan_to_null
 from shoplytics.operators import distributions as D
 from shoplytics.plans import tables as T
@@ -22,11 +21,9 @@ SESSION_LABELS = ("short", "medium", "long")
 
 def measures(df: DataFrame) -> DataFrame:
     """income (NaN as null), login_count and avg_session_duration per row."""
-    login = E.login_summary_columns(df)
-    keep = [c for c in ("file_path", "row_index") if c in df.columns]
-    return select_once(df, [*keep, nan_to_null(F.col("income").cast("double")).alias("income")],
-                       {"login_count": login["login_count"],
-                        "avg_session_duration": login["avg_session_duration"]})
+    keep = [F.col(c) for c in ("file_path", "row_index") if c in df.columns]
+    return E.with_summaries(df, [*keep, nan_to_null(F.col("income").cast("double")).alias("income")],
+                            purchase=False)
 
 
 def _m(spark: SparkSession, data_dir: str) -> DataFrame:

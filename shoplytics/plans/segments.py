@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplytics.functions.bind import select_once
 from shoplytics.functions.stats import nan_to_null, pct
 from shoplytics.operators import segments as G
 from shoplytics.operators.cleaning import clean
@@ -20,29 +19,20 @@ JSON_COLUMNS = ["purchase_history", "login_history"]
 def summarized(df: DataFrame) -> DataFrame:
     """Stored columns without the JSON documents, plus the five metrics.
 
-    Purchase and login documents are decoded in one projection; income NaN
+    Purchase and login documents are decoded once per row; income NaN
     becomes null.
     """
     cols = [c for c in E.shopper_columns(df) if c not in JSON_COLUMNS]
-    decoded = {}
-    if "purchase_history" in df.columns:
-        decoded.update(E.purchase_summary_columns(df))
-    if "login_history" in df.columns:
-        decoded.update(E.login_summary_columns(df))
-    out = [nan_to_null(F.col(c)).alias(c) if c == "income" else F.col(c) for c in cols]
-    metrics = {k: decoded.get(k, F.lit(None)) for k in SUMMARY_COLUMNS}
-    # Segment filters on the metrics must not re-decode the documents.
-    return select_once(df, out, metrics)
+    keep = [nan_to_null(F.col(c)).alias(c) if c == "income" else F.col(c) for c in cols]
+    return E.with_summaries(df, keep)
 
 
 def purchase_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = T.shoppers(spark, data_dir)
-    return df.select("id", *[v.alias(k) for k, v in E.purchase_summary_columns(df).items()])
+    return E.with_summaries(T.shoppers(spark, data_dir), [F.col("id")], login=False)
 
 
 def login_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = T.shoppers(spark, data_dir)
-    return df.select("id", *[v.alias(k) for k, v in E.login_summary_columns(df).items()])
+    return E.with_summaries(T.shoppers(spark, data_dir), [F.col("id")], purchase=False)
 
 
 def _metrics(spark: SparkSession, data_dir: str) -> DataFrame:

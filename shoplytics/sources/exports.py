@@ -10,9 +10,10 @@ of files rather than the number of rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shoplytics.functions.bind import let, select_once
 from shoplytics.functions.dates import parse_wallclock
 from shoplytics.functions.json import (as_array, as_integer, as_number, as_text,
                                        object_fields, strict_json, variant_is_null)
@@ -132,45 +133,70 @@ def _is_struct(df: DataFrame, name: str) -> bool:
     return df.schema[name].dataType.typeName() == "struct"
 
 
-def purchase_summary_columns(df: DataFrame, col: str = "purchase_history") -> dict:
-    """purchase_category, purchase_items_count and avg_price from JSON text or a struct.
+def purchase_summary_struct(df: DataFrame, col: str = "purchase_history") -> Column:
+    """struct<purchase_category, purchase_items_count, avg_price> from JSON text or a struct.
 
     The JSON must be one strict object; ``items`` absent counts 0, ``items``
-    null or not an array nulls all three.
+    null or not an array nulls all three. The document is decoded once per
+    row (all three fields come from one bound value).
     """
     if _is_struct(df, col):
         s = F.col(col)
         items = s["items"]
         ok = s.isNotNull() & items.isNotNull()
-        return {
-            "purchase_category": F.when(ok, s["categories"].cast("string")),
-            "purchase_items_count": F.when(ok, F.size(items).cast("bigint")),
-            "avg_price": F.when(ok, nan_to_null(s["avg_price"].cast("double"))),
-        }
-    obj = object_fields(strict_json(col), ["categories", "items", "avg_price"])
-    items = obj["items"]
-    arr = as_array(items)
-    ok = obj.isNotNull() & (items.isNull() | arr.isNotNull())
-    return {
-        "purchase_category": F.when(ok, as_text(obj["categories"])),
-        "purchase_items_count": F.when(ok, F.coalesce(F.size(arr), F.lit(0)).cast("bigint")),
-        "avg_price": F.when(ok, as_number(obj["avg_price"])),
-    }
-
-
-def login_summary_columns(df: DataFrame, col: str = "login_history") -> dict:
-    """avg_session_duration (a JSON number) and login_count (a JSON integer)."""
+        return F.struct(F.when(ok, s["categories"].cast("string")).alias("purchase_category"),
+                        F.when(ok, F.size(items).cast("bigint")).alias("purchase_items_count"),
+                        F.when(ok, nan_to_null(s["avg_price"].cast("double"))).alias("avg_price"))
+
+    def fields(obj: Column) -> Column:
+        def with_items(arr: Column) -> Column:
+            ok = obj.isNotNull() & (obj["items"].isNull() | arr.isNotNull())
+            return F.struct(F.when(ok, as_text(obj["categories"])).alias("purchase_category"),
+                            F.when(ok, F.coalesce(F.size(arr), F.lit(0)).cast("bigint")).alias("purchase_items_count"),
+                            F.when(ok, as_number(obj["avg_price"])).alias("avg_price"))
+        return let(as_array(obj["items"]), with_items)
+
+    return let(object_fields(strict_json(col), ["categories", "items", "avg_price"]), fields)
+
+
+def login_summary_struct(df: DataFrame, col: str = "login_history") -> Column:
+    """struct<avg_session_duration (a JSON number), login_count (a JSON integer)>."""
     if _is_struct(df, col):
         s = F.col(col)
-        return {
-            "avg_session_duration": nan_to_null(s["avg_session_duration"].cast("double")),
-            "login_count": s["login_count"].cast("bigint"),
-        }
-    obj = object_fields(strict_json(col), LOGIN_FIELDS)
-    return {
-        "avg_session_duration": as_number(obj["avg_session_duration"]),
-        "login_count": as_integer(obj["login_count"]),
-    }
+        return F.struct(nan_to_null(s["avg_session_duration"].cast("double")).alias("avg_session_duration"),
+                        s["login_count"].cast("bigint").alias("login_count"))
+    return let(object_fields(strict_json(col), LOGIN_FIELDS),
+               lambda obj: F.struct(as_number(obj["avg_session_duration"]).alias("avg_session_duration"),
+                                    as_integer(obj["login_count"]).alias("login_count")))
+
+
+PURCHASE_SUMMARY = ["purchase_category", "purchase_items_count", "avg_price"]
+LOGIN_SUMMARY = ["avg_session_duration", "login_count"]
+_EMPTY_TYPES = {"purchase_category": "string", "purchase_items_count": "bigint", "avg_price": "double",
+                "avg_session_duration": "double", "login_count": "bigint"}
+
+
+def with_summaries(df: DataFrame, keep: list, purchase: bool = True, login: bool = True) -> DataFrame:
+    """``keep`` plus the decoded purchase and/or login summary columns.
+
+    Each document is decoded once per row, and the decoded values are
+    generated columns, so later filters on them do not decode again.
+    """
+    computed = {}
+    if purchase and "purchase_history" in df.columns:
+        computed["_ps"] = purchase_summary_struct(df)
+    if login and "login_history" in df.columns:
+        computed["_ls"] = login_summary_struct(df)
+    staged = select_once(df, keep, computed) if computed else df.select(*keep)
+    names = [c for c in staged.columns if c not in ("_ps", "_ls")]
+    out = [F.col(f"`{c}`") for c in names]
+    for key, wanted, cols in (("_ps", purchase, PURCHASE_SUMMARY), ("_ls", login, LOGIN_SUMMARY)):
+        if not wanted:
+            continue
+        for c in cols:
+            out.append(F.col(f"{key}.{c}").alias(c) if key in staged.columns
+                       else F.lit(None).cast(_EMPTY_TYPES[c]).alias(c))
+    return staged.select(*out)
 
 
 def _typed_timestamp(df: DataFrame, name: str):
@@ -205,18 +231,7 @@ def normalize_export(df: DataFrame, source: str) -> DataFrame:
             cols.append(income.alias("income"))
     cols.append(_typed_timestamp(df, "last_login").alias("last_login"))
     cols.append(_typed_timestamp(df, "registration_date").alias("registration_date"))
-    if "purchase_history" in df.columns:
-        cols += [v.alias(k) for k, v in purchase_summary_columns(df).items()]
-    else:
-        cols += [F.lit(None).cast("string").alias("purchase_category"),
-                 F.lit(None).cast("bigint").alias("purchase_items_count"),
-                 F.lit(None).cast("double").alias("avg_price")]
-    if "login_history" in df.columns:
-        cols += [v.alias(k) for k, v in login_summary_columns(df).items()]
-    else:
-        cols += [F.lit(None).cast("double").alias("avg_session_duration"),
-                 F.lit(None).cast("bigint").alias("login_count")]
-    return df.select(*cols)
+    return with_summaries(df, cols)
 
 
 def read_user_exports(spark: SparkSession, paths: dict[str, str]) -> DataFrame:

@@ -3,7 +3,7 @@ import pytest
 from shoplytics.operators import distributions as D
 from shoplytics.operators import segments as G
 from shoplytics.plans.distributions import SESSION_PRESETS
-from shoplytics.sources.exports import login_summary_columns, purchase_summary_columns
+from shoplytics.sources.exports import with_summaries
 
 
 def test_high_value_example(spark):
@@ -17,8 +17,7 @@ def test_summaries(spark):
                                 ('{"items": null, "avg_price": 5}', "{'login_count': 3}"),
                                 ('{"items": [1, {"id": 2}], "categories": "书"}', '{"login_count": 4}')],
                                "purchase_history string, login_history string")
-    cols = {**purchase_summary_columns(df), **login_summary_columns(df)}
-    got = [tuple(r) for r in df.select(*[v.alias(k) for k, v in cols.items()]).collect()]
+    got = [tuple(r) for r in with_summaries(df, []).collect()]
     assert got == [(None, 0, 5.0, 12.0, None), (None, None, None, None, None), ("书", 2, None, None, 4)]
 
 
