@@ -26,6 +26,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplytics.session import materialize
+
 WINDOW_DAYS = 31  # pairs count while the elapsed time is under 31 whole days
 ORDER = ["ts", "row_no", "pos"]
 
@@ -65,7 +67,9 @@ def user_sequence(items: DataFrame, chunk_hours: int = 24) -> DataFrame:
     Offsets come from per-(user, chunk) counts, so each window partition holds
     one user's items of one chunk rather than all of a heavy user's items.
     """
-    it = _user_key(items).withColumn("_chunk", _chunk(F.col("ts"), chunk_hours))
+    it = materialize(_user_key(items).select(*_UK, "ts", "row_no", "pos", "category")
+                     .withColumn("_chunk", _chunk(F.col("ts"), chunk_hours))
+                     .repartition(*_UK, "_chunk"))
     counts = it.groupBy(*_UK, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*_UK).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*_UK, "_chunk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
@@ -93,9 +97,12 @@ def pair_counts(items: DataFrame, per_user: bool = False, chunk_hours: int = 24,
     k = len(cats)
     # One row per category: its size is bounded by the catalog's category list.
     lookup = spark.createDataFrame(list(enumerate(cats)), "cat_idx int, category string")
-    base = (_user_key(items.join(F.broadcast(lookup), "category"))
-            .select(*_UK, "ts", "row_no", "pos", "cat_idx")
-            .withColumn("_chunk", _chunk(F.col("ts"), chunk_hours)))
+    # The narrow item rows are written once to the checkpoint folder; the
+    # three branches below read them instead of decoding the exports again.
+    base = materialize(_user_key(items.join(F.broadcast(lookup), "category"))
+                       .select(*_UK, "ts", "row_no", "pos", "cat_idx")
+                       .withColumn("_chunk", _chunk(F.col("ts"), chunk_hours))
+                       .repartition(*_UK, "_chunk"))
     group = _UK if per_user else []
 
     # Chunk-level terms from per-(user, chunk, category) counts.
