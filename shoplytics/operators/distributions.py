@@ -9,7 +9,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplytics.functions.stats import exact_quantiles, pct
+from shoplytics.functions.stats import pct
+from shoplytics.operators.quantiles import exact_quantiles_of
 
 ROW_POSITION = ["file_path", "row_index"]
 
@@ -38,13 +39,14 @@ def chunk_sample(df: DataFrame, chunk: int = 10000, cap: int = 1000, seed: int =
 
 
 def numeric_summary(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Mean, exact median, min and max per column."""
+    medians = {c: exact_quantiles_of(df, c, [0.5])[0] for c in cols}
     aggs = []
     for i, c in enumerate(cols):
         v = F.col(c).cast("double")
-        aggs += [F.avg(v).alias(f"m{i}"), exact_quantiles(v, [0.5]).alias(f"q{i}"),
-                 F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}")]
+        aggs += [F.avg(v).alias(f"m{i}"), F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}")]
     rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"m{i}").alias("mean"),
-                              F.col(f"q{i}")[0].alias("median"), F.col(f"lo{i}").alias("min"),
+                              F.lit(medians[c]).cast("double").alias("median"), F.col(f"lo{i}").alias("min"),
                               F.col(f"hi{i}").alias("max")) for i, c in enumerate(cols)])
     return df.agg(*aggs).select(F.inline(rows))
 
@@ -188,7 +190,8 @@ def density_curve(df: DataFrame, col: str, bins: int, points: int = 200) -> Data
 
 def box_stats(df: DataFrame, col: str, k: float = 1.5) -> DataFrame:
     v = F.col(col).cast("double")
-    q = df.agg(exact_quantiles(v, [0.25, 0.5, 0.75]).alias("q")).first()["q"]
+    q = exact_quantiles_of(df, col, [0.25, 0.5, 0.75])
+    q = None if q[0] is None else q
     spark = df.sparkSession
     schema = ("column_name string, q1 double, median double, q3 double, lower_whisker double, "
               "upper_whisker double, outlier_count bigint")

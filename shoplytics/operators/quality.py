@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplytics.functions.json import json_valid
-from shoplytics.functions.stats import exact_quantiles, fences, is_missing, nan_to_null, pct
+from shoplytics.functions.stats import is_missing, nan_to_null, pct
 from shoplytics.operators.ordering import occurrence
+from shoplytics.operators.quantiles import exact_quantiles_of
 from shoplytics.sources.exports import shopper_columns
 
 USER_KEY = ["user_name", "fullname", "email"]
@@ -62,12 +63,16 @@ def duplicate_rows(df: DataFrame, keys=USER_KEY) -> DataFrame:
 
 
 def quartiles(df: DataFrame, cols: list[str]) -> dict[str, tuple[float | None, float | None]]:
-    """Exact linear (p25, p75) per column over non-null values (NaN as null)."""
-    if not cols:
-        return {}
-    row = df.agg(*[exact_quantiles(nan_to_null(F.col(c).cast("double")), [0.25, 0.75]).alias(c)
-                   for c in cols]).first()
-    return {c: ((row[c][0], row[c][1]) if row[c] else (None, None)) for c in cols}
+    """Exact linear (p25, p75) per column over non-null values (NaN as null).
+
+    Uses the bracketed order statistics of :mod:`shoplytics.operators.quantiles`,
+    so no task holds all distinct values of a column.
+    """
+    out = {}
+    for c in cols:
+        q1, q3 = exact_quantiles_of(df, c, [0.25, 0.75])
+        out[c] = (q1, q3)
+    return out
 
 
 def outlier_stats(df: DataFrame, cols=OUTLIER_COLUMNS, k: float = 1.5,
