@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shoplytics.functions.stats import nan_to_null
 from shoplytics.operators import distributions as D
 from shoplytics.plans import tables as T
+from shoplytics.session import materialize
 from shoplytics.sources import exports as E
 
 # Column and bin count of each histogram.
@@ -27,7 +28,12 @@ def measures(df: DataFrame) -> DataFrame:
 
 
 def _m(spark: SparkSession, data_dir: str) -> DataFrame:
-    return measures(T.shoppers(spark, data_dir))
+    """The three measures, decoded once and written to the checkpoint folder.
+
+    The figures read them several times (ranges, quantile brackets, counts),
+    so the login documents are not decoded again for each pass.
+    """
+    return materialize(measures(T.shoppers(spark, data_dir)).drop("file_path", "row_index"))
 
 
 def gender_shares(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,3 +82,17 @@ def test_file_manifest_counts(spark, data_root, scratch):
     assert len(rows) == 4
     assert sum(r.row_count for r in rows) == table.num_rows
     assert sorted(r.row_count for r in rows)[0] == 0
+
+
+def test_unreadable_file_is_skipped(spark, data_root, scratch):
+    from shoplytics.sources.exports import read_user_exports
+    data = os.path.join(data_root, "sf0.001")
+    folder = os.path.join(scratch, "shoppers")
+    _split_export(T.table_path(data, T.SHOPPERS), folder, 2)
+    # A made-up damaged file: Parquet magic bytes around garbage.
+    with open(os.path.join(folder, "part-broken.parquet"), "wb") as f:
+        f.write(b"PAR1" + b"\x00garbage" * 10 + b"PAR1")
+    df = read_user_exports(spark, {"shoppers": folder, "shoppers_legacy": T.table_path(data, T.LEGACY)})
+    expected = pq.read_table(T.table_path(data, T.SHOPPERS)).num_rows + \
+        pq.read_table(T.table_path(data, T.LEGACY)).num_rows
+    assert df.count() == expected
