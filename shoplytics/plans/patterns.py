@@ -20,19 +20,19 @@ RULE_SETTINGS = {
 
 
 def category_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return B.category_baskets(T.items(spark, data_dir))
+    return B.category_baskets(T.items(spark, data_dir, row_no=False))
 
 
 def payment_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return B.payment_baskets(T.items(spark, data_dir))
+    return B.payment_baskets(T.items(spark, data_dir, row_no=False))
 
 
 def refund_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return B.refund_baskets(T.items(spark, data_dir))
+    return B.refund_baskets(T.items(spark, data_dir, row_no=False))
 
 
 def basket_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    it = T.items(spark, data_dir)
+    it = T.items(spark, data_dir, row_no=False)
     return B.basket_vocabulary({kind: build(it).select(col)
                                 for kind, (build, col, _, _) in RULE_SETTINGS.items()})
 
@@ -48,7 +48,7 @@ def mine(items: DataFrame, kind: str) -> tuple[DataFrame, DataFrame]:
 
 def _itemsets(kind: str):
     def query(spark: SparkSession, data_dir: str) -> DataFrame:
-        return mine(T.items(spark, data_dir), kind)[0]
+        return mine(T.items(spark, data_dir, row_no=False), kind)[0]
     query.__name__ = f"{kind}_itemsets"
     query.__doc__ = f"Frequent {kind} itemsets at the preset minimum support."
     return query
@@ -56,7 +56,7 @@ def _itemsets(kind: str):
 
 def _rules(kind: str):
     def query(spark: SparkSession, data_dir: str) -> DataFrame:
-        return mine(T.items(spark, data_dir), kind)[1]
+        return mine(T.items(spark, data_dir, row_no=False), kind)[1]
     query.__name__ = f"{kind}_rules"
     query.__doc__ = f"Association rules among {kind} baskets at the preset thresholds."
     return query
@@ -76,7 +76,7 @@ def electronics_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _all_kinds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    it = T.items(spark, data_dir)
+    it = T.items(spark, data_dir, row_no=False)
     sets, rules = None, None
     for kind in RULE_SETTINGS:
         s, r = mine(it, kind)
@@ -108,7 +108,7 @@ def high_value_category_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     from shoplytics.plans.segments import high_value_users
     users = (high_value_users(spark, data_dir).where(F.col("id").isNotNull())
              .select(F.col("id").alias("user_id")).distinct())
-    it = T.items(spark, data_dir).join(users, "user_id", "left_semi")
+    it = T.items(spark, data_dir, row_no=False).join(users, "user_id", "left_semi")
     return mine(it, "category")[1]
 
 

@@ -26,48 +26,48 @@ def purchase_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refund_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refund rate per category, highest first."""
-    return (P.refund_rates(T.items(spark, data_dir))
+    return (P.refund_rates(T.items(spark, data_dir, row_no=False))
             .orderBy(F.desc("refund_rate"), "category"))
 
 
 def refund_rates_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refund rate per category in each calendar quarter."""
-    it = T.items(spark, data_dir).withColumn("quarter", P.quarter_key(F.col("ts")))
+    it = T.items(spark, data_dir, row_no=False).withColumn("quarter", P.quarter_key(F.col("ts")))
     return P.refund_rates(it, by=["quarter"])
 
 
 def quarterly_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.quarterly_categories(T.items(spark, data_dir))
+    return P.quarterly_categories(T.items(spark, data_dir, row_no=False))
 
 
 def monthly_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.monthly_categories(T.items(spark, data_dir))
+    return P.monthly_categories(T.items(spark, data_dir, row_no=False))
 
 
 def weekday_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.weekday_categories(T.items(spark, data_dir))
+    return P.weekday_categories(T.items(spark, data_dir, row_no=False))
 
 
 def weekday_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    counts = P.weekday_categories(T.items(spark, data_dir))
+    counts = P.weekday_categories(T.items(spark, data_dir, row_no=False))
     return P.period_matrix(counts, "weekday", periods=list(range(7)))
 
 
 def quarterly_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.period_matrix(P.quarterly_categories(T.items(spark, data_dir)), "quarter")
+    return P.period_matrix(P.quarterly_categories(T.items(spark, data_dir, row_no=False)), "quarter")
 
 
 def monthly_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.period_matrix(P.monthly_categories(T.items(spark, data_dir)), "month")
+    return P.period_matrix(P.monthly_categories(T.items(spark, data_dir, row_no=False)), "month")
 
 
 def high_value_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return (P.high_value_payments(T.items(spark, data_dir))
+    return (P.high_value_payments(T.items(spark, data_dir, row_no=False))
             .orderBy(F.desc("item_count"), "payment_method"))
 
 
 def item_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.item_total(T.items(spark, data_dir))
+    return P.item_total(T.items(spark, data_dir, row_no=False))
 
 
 # --- reference SQL (DuckDB) stating what the item queries return ---------------

@@ -34,9 +34,13 @@ def export_paths(data_dir: str) -> dict[str, str]:
     return {SHOPPERS: table_path(data_dir, SHOPPERS), LEGACY: table_path(data_dir, LEGACY)}
 
 
-def items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catalog-enriched items of the current export (the purchase fact table)."""
-    headers = purchase_headers(shoppers(spark, data_dir, row_no=True))
+def items(spark: SparkSession, data_dir: str, row_no: bool = True) -> DataFrame:
+    """Catalog-enriched items of the current export (the purchase fact table).
+
+    ``row_no`` (input order) costs one extra aggregate over the files; counts
+    that do not depend on order leave it out.
+    """
+    headers = purchase_headers(shoppers(spark, data_dir, row_no=row_no))
     return purchase_items(headers, catalog(spark, data_dir))
 
 
