@@ -68,3 +68,40 @@ def test_confidence_threshold_is_exact(spark):
     sets, n = frequent_itemsets(df, "items", 0.1)
     rules = association_rules(sets, n, 0.6).collect()
     assert {(tuple(r.antecedent), tuple(r.consequent)) for r in rules} == {(("a",), ("b",))}
+
+
+def apriori(baskets, min_support):
+    """Exact level-wise enumeration (each candidate counted over all baskets)."""
+    n = len(baskets)
+    sets = [frozenset(b) for b in baskets]
+    freq = {}
+    level = {frozenset([i]) for b in sets for i in b}
+    k = 1
+    while level:
+        counts = {c: sum(1 for b in sets if c <= b) for c in level}
+        cur = {c: v for c, v in counts.items() if v / n >= min_support}
+        freq.update(cur)
+        k += 1
+        level = {a | b for a in cur for b in cur if len(a | b) == k
+                 and all(frozenset(s) in cur for s in itertools.combinations(a | b, k - 1))}
+    return freq
+
+
+@pytest.mark.parametrize("kind", ["category", "payment", "refund"])
+def test_rules_on_export_match_apriori(spark, data_root, kind):
+    import os
+    from shoplytics.plans import patterns
+    data = os.path.join(data_root, "sf0.001")
+    build, col, support, confidence = patterns.RULE_SETTINGS[kind]
+    baskets = [tuple(r[col]) for r in getattr(patterns, f"{kind}_baskets")(spark, data).collect()]
+    freq = apriori(baskets, support)
+    got = {tuple(r["items"]): r["basket_count"] for r in getattr(patterns, f"{kind}_itemsets")(spark, data).collect()}
+    assert got == {tuple(sorted(s)): c for s, c in freq.items()}
+    frac = Fraction(str(confidence))
+    expected = {(a, tuple(sorted(s - set(a))))
+                for s, c in freq.items() for k in range(1, len(s))
+                for a in itertools.combinations(sorted(s), k)
+                if c * frac.denominator >= freq[frozenset(a)] * frac.numerator}
+    rules = {(tuple(r.antecedent), tuple(r.consequent))
+             for r in getattr(patterns, f"{kind}_rules")(spark, data).collect()}
+    assert rules == expected
