@@ -21,6 +21,7 @@ from shoplytics.functions.dates import parse_wallclock
 from shoplytics.functions.json import (as_array, as_integer, as_text, object_fields,
                                        strict_json, variant_is_null)
 from shoplytics.functions.stats import ratio
+from shoplytics.session import materialize
 from shoplytics.sources.exports import PURCHASE_FIELDS, UNKNOWN
 
 REFUND_STATUSES = ("已退款", "部分退款")  # "refunded", "partly refunded"
@@ -170,6 +171,9 @@ def period_matrix(counts: DataFrame, period_col: str, periods: list | None = Non
     up first (one small job) and put in calendar order.
     """
     if periods is None:
+        # The counts are small (categories x periods): write them once and
+        # read them for both the period list and the pivot.
+        counts = materialize(counts)
         periods = calendar_periods(counts, period_col)
     wide = counts.groupBy("category").pivot(period_col, periods).agg(F.sum("item_count"))
     return wide.select("category", *[F.col(f"`{p}`").cast("bigint").alias(str(p)) for p in periods])

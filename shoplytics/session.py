@@ -34,6 +34,8 @@ def build_session(master: str | None = None, app_name: str = "shoplytics",
         builder = builder.master(master)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    # Checkpointed intermediate tables are removed once nothing references them.
+    builder = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     for key, value in {**REQUIRED_CONF, **conf}.items():
         builder = builder.config(key, value)
     return configure(builder.getOrCreate())
