@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplytics.functions.stats import pct
-from shoplytics.operators.quantiles import exact_quantiles_of
+from shoplytics.operators.quantiles import exact_quantiles_multi, exact_quantiles_of
 
 ROW_POSITION = ["file_path", "row_index"]
 
@@ -40,7 +40,7 @@ def chunk_sample(df: DataFrame, chunk: int = 10000, cap: int = 1000, seed: int =
 
 def numeric_summary(df: DataFrame, cols: list[str]) -> DataFrame:
     """Mean, exact median, min and max per column."""
-    medians = {c: exact_quantiles_of(df, c, [0.5])[0] for c in cols}
+    medians = {c: v[0] for c, v in exact_quantiles_multi(df, cols, [0.5]).items()}
     aggs = []
     for i, c in enumerate(cols):
         v = F.col(c).cast("double")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shoplytics.functions.json import json_valid
 from shoplytics.functions.stats import is_missing, nan_to_null, pct
 from shoplytics.operators.ordering import occurrence
-from shoplytics.operators.quantiles import exact_quantiles_of
+from shoplytics.operators.quantiles import exact_quantiles_multi
 from shoplytics.sources.exports import shopper_columns
 
 USER_KEY = ["user_name", "fullname", "email"]
@@ -68,11 +68,8 @@ def quartiles(df: DataFrame, cols: list[str]) -> dict[str, tuple[float | None, f
     Uses the bracketed order statistics of :mod:`shoplytics.operators.quantiles`,
     so no task holds all distinct values of a column.
     """
-    out = {}
-    for c in cols:
-        q1, q3 = exact_quantiles_of(df, c, [0.25, 0.75])
-        out[c] = (q1, q3)
-    return out
+    found = exact_quantiles_multi(df, cols, [0.25, 0.75])
+    return {c: (found[c][0], found[c][1]) for c in cols}
 
 
 def outlier_stats(df: DataFrame, cols=OUTLIER_COLUMNS, k: float = 1.5,

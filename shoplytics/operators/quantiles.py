@@ -2,71 +2,101 @@
 
 Spark's ``percentile`` is exact but its final merge keeps one counter per
 distinct value in a single task, which does not scale for continuous columns
-such as income. Here the exact order statistics are found in three passes:
+such as income. Here the exact order statistics of any number of columns are
+found in three passes:
 
-1. ``count`` and approximate quantiles at q - d and q + d (rank error at most
-   n / accuracy, so with d = 2 / accuracy they bracket the wanted ranks);
+1. per column, ``count`` and approximate quantiles at q - d and q + d (rank
+   error at most n / accuracy, so with d = 2 / accuracy they bracket the
+   wanted ranks);
 2. per bracket, the number of values below it and inside it;
 3. inside each bracket (about 4 n / accuracy values), the values at the two
    ranks around (n - 1) * q, picked with a window over that small slice.
 
 If a bracket does not hold its ranks (it cannot under the error guarantee,
-but ties or tiny inputs make the check cheap insurance), the column falls
-back to ``percentile``.
+but the check is cheap insurance), that column falls back to ``percentile``.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplytics.functions.stats import nan_to_null
 
 
-def exact_quantiles_of(df: DataFrame, col: str, qs: list[float], accuracy: int = 100000) -> list:
-    """Quantiles of ``col`` at position (n - 1) * q of its sorted non-null values."""
-    x = df.select(nan_to_null(F.col(col).cast("double")).alias("x")).where(F.col("x").isNotNull())
+def _clamp(p: float) -> float:
+    return min(max(p, 0.0), 1.0)
+
+
+def exact_quantiles_multi(df: DataFrame, cols: list[str], qs: list[float], accuracy: int = 100000,
+                          where: Column | None = None) -> dict[str, list]:
+    """{column: quantiles at position (n - 1) * q of its sorted non-null values}.
+
+    ``where`` restricts the rows (for example to a segment) without a
+    separate filtered copy.
+    """
+    if not cols:
+        return {}
+    values = {c: nan_to_null(F.col(c).cast("double")) for c in cols}
+    if where is not None:
+        values = {c: F.when(where, v) for c, v in values.items()}
+    x = df.select(*[v.alias(f"x{i}") for i, v in enumerate(values.values())])
     d = 2.0 / accuracy
-    probes = sorted({min(max(q + s * d, 0.0), 1.0) for q in qs for s in (-1, 1)})
-    head = x.agg(F.count(F.lit(1)).alias("n"),
-                 F.percentile_approx("x", probes, accuracy).alias("a")).first()
-    n = head["n"]
-    if not n:
-        return [None for _ in qs]
-    approx = dict(zip(probes, head["a"]))
-    plans = []
-    for q in qs:
-        r = (n - 1) * q
-        k0 = int(math.floor(r))
-        k1 = min(k0 + 1, n - 1)
-        lo = approx[min(max(q - d, 0.0), 1.0)]
-        hi = approx[min(max(q + d, 0.0), 1.0)]
-        plans.append((q, r - k0, k0, k1, lo, hi))
-    counts = x.agg(*[F.count_if(F.col("x") < F.lit(lo)).alias(f"b{i}")
-                     for i, (_, _, _, _, lo, _) in enumerate(plans)],
-                   *[F.count_if(F.col("x").between(lo, hi)).alias(f"w{i}")
-                     for i, (_, _, _, _, lo, hi) in enumerate(plans)]).first()
-    wanted = []
-    for i, (_, _, k0, k1, lo, hi) in enumerate(plans):
-        below, inside = counts[f"b{i}"], counts[f"w{i}"]
-        if not (below <= k0 and k1 < below + inside):
-            row = x.agg(F.percentile("x", F.array(*[F.lit(float(q)) for q in qs])).alias("p")).first()
-            return list(row["p"])
-        wanted.append((i, lo, hi, k0 - below + 1, k1 - below + 1))
-    tagged = None
-    for i, lo, hi, j0, j1 in wanted:
-        part = x.where(F.col("x").between(lo, hi)).select(F.lit(i).alias("i"), "x")
-        tagged = part if tagged is None else tagged.unionByName(part)
-    w = Window.partitionBy("i").orderBy("x")
-    picks = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"))
-                      for i, _, _, j0, j1 in wanted for j in (j0, j1)])
-    keys = x.sparkSession.range(1).select(F.inline(picks))
-    ranked = tagged.withColumn("j", F.row_number().over(w)).join(F.broadcast(keys), ["i", "j"])
-    values = {(r["i"], r["j"]): r["x"] for r in ranked.collect()}
-    out = []
-    for (i, lo, hi, j0, j1), (q, frac, *_rest) in zip(wanted, plans):
-        v0, v1 = values[(i, j0)], values[(i, j1)]
-        out.append(v0 + (v1 - v0) * frac)
+    probes = sorted({_clamp(q + s * d) for q in qs for s in (-1, 1)})
+    head = x.agg(*[F.count(f"x{i}").alias(f"n{i}") for i in range(len(cols))],
+                 *[F.percentile_approx(f"x{i}", probes, accuracy).alias(f"a{i}") for i in range(len(cols))]).first()
+    plans = {}
+    for i, c in enumerate(cols):
+        n = head[f"n{i}"]
+        if not n:
+            continue
+        approx = dict(zip(probes, head[f"a{i}"]))
+        for t, q in enumerate(qs):
+            r = (n - 1) * q
+            k0 = int(math.floor(r))
+            plans[(i, t)] = (r - k0, k0, min(k0 + 1, n - 1), approx[_clamp(q - d)], approx[_clamp(q + d)])
+    out: dict[str, list] = {c: [None] * len(qs) for c in cols}
+    if not plans:
+        return out
+    keys = list(plans)
+    counts = x.agg(*[F.count_if(F.col(f"x{i}") < F.lit(plans[(i, t)][3])).alias(f"b{i}_{t}") for i, t in keys],
+                   *[F.count_if(F.col(f"x{i}").between(plans[(i, t)][3], plans[(i, t)][4])).alias(f"w{i}_{t}")
+                     for i, t in keys]).first()
+    fallback = set()
+    picks = []
+    for i, t in keys:
+        frac, k0, k1, lo, hi = plans[(i, t)]
+        below, inside = counts[f"b{i}_{t}"], counts[f"w{i}_{t}"]
+        if below <= k0 and k1 < below + inside:
+            picks.append((i, t, lo, hi, k0 - below + 1, k1 - below + 1, frac))
+        else:
+            fallback.add(i)
+    picks = [p for p in picks if p[0] not in fallback]
+    if picks:
+        tagged = None
+        for i, t, lo, hi, *_ in picks:
+            part = (x.where(F.col(f"x{i}").between(lo, hi))
+                     .select(F.lit(i).alias("i"), F.lit(t).alias("t"), F.col(f"x{i}").alias("x")))
+            tagged = part if tagged is None else tagged.unionByName(part)
+        wanted = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(t).alias("t"), F.lit(j).alias("j"))
+                           for i, t, _, _, j0, j1, _ in picks for j in {j0, j1}])
+        # One row per wanted rank: bounded by columns x quantiles x 2.
+        targets = F.broadcast(x.sparkSession.range(1).select(F.inline(wanted)))
+        w = Window.partitionBy("i", "t").orderBy("x")
+        found = {(r["i"], r["t"], r["j"]): r["x"]
+                 for r in tagged.withColumn("j", F.row_number().over(w)).join(targets, ["i", "t", "j"]).collect()}
+        for i, t, _, _, j0, j1, frac in picks:
+            v0, v1 = found[(i, t, j0)], found[(i, t, j1)]
+            out[cols[i]][t] = v0 + (v1 - v0) * frac
+    for i in fallback:
+        v = F.col(f"x{i}")
+        row = x.agg(F.percentile(v, F.array(*[F.lit(float(q)) for q in qs])).alias("p")).first()
+        out[cols[i]] = list(row["p"])
     return out
+
+
+def exact_quantiles_of(df: DataFrame, col: str, qs: list[float], accuracy: int = 100000) -> list:
+    """Quantiles of one column at position (n - 1) * q of its sorted non-null values."""
+    return exact_quantiles_multi(df, [col], qs, accuracy)[col]

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplytics.functions.stats import exact_quantiles, pct
+from shoplytics.functions.stats import pct
+from shoplytics.operators.quantiles import exact_quantiles_multi
 
 METRICS = ["income", "avg_session_duration", "login_count", "purchase_items_count", "avg_price"]
 DESCRIBE_COLUMNS = ["age", "income", "avg_session_duration", "login_count",
@@ -60,13 +61,16 @@ def segment_share(df: DataFrame, metrics=METRICS, thresholds: dict | None = None
 
 
 def _describe_aggs(df: DataFrame, cols: list[str], where: Column | None) -> list:
+    """Moments per column; quartiles are exact bracketed order statistics."""
+    quarts = exact_quantiles_multi(df, cols, [0.25, 0.5, 0.75], where=where)
     aggs = []
     for i, c in enumerate(cols):
         v = F.col(c).cast("double")
         if where is not None:
             v = F.when(where, v)
         aggs += [F.count(v).alias(f"n{i}"), F.avg(v).alias(f"m{i}"), F.stddev_samp(v).alias(f"s{i}"),
-                 F.min(v).alias(f"lo{i}"), exact_quantiles(v, [0.25, 0.5, 0.75]).alias(f"q{i}"),
+                 F.min(v).alias(f"lo{i}"),
+                 F.array(*[F.lit(x).cast("double") for x in quarts[c]]).alias(f"q{i}"),
                  F.max(v).alias(f"hi{i}")]
     return aggs
 
