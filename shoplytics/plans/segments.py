@@ -9,6 +9,7 @@ from shoplytics.functions.stats import nan_to_null, pct
 from shoplytics.operators import segments as G
 from shoplytics.operators.cleaning import clean
 from shoplytics.plans import tables as T
+from shoplytics.session import materialize
 from shoplytics.sources import exports as E
 
 SUMMARY_COLUMNS = ["purchase_category", "purchase_items_count", "avg_price",
@@ -51,13 +52,22 @@ def segment_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.segment_share(_metrics(spark, data_dir))
 
 
+def _narrow_metrics(m: DataFrame) -> DataFrame:
+    """Age and the five metrics, decoded once and written to the checkpoint folder.
+
+    The report reads them in several passes (means, quantile brackets, the
+    fused aggregate); the documents are not decoded again for each.
+    """
+    return materialize(m.select(*[c for c in G.DESCRIBE_COLUMNS if c in m.columns]))
+
+
 def segment_describe(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = _metrics(spark, data_dir)
+    m = _narrow_metrics(_metrics(spark, data_dir))
     return G.describe(m, where=G.segment_condition(G.thresholds_of(m)))
 
 
 def segment_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return G.segment_report(_metrics(spark, data_dir))
+    return G.segment_report(_narrow_metrics(_metrics(spark, data_dir)))
 
 
 def segment_country_shares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +123,8 @@ def high_value_selection(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     """(selected rows, segment report) over both exports."""
     m = both_exports_summarized(spark, data_dir)
     thresholds = G.thresholds_of(m)
-    return G.high_value_users(m, thresholds=thresholds), G.segment_report(m, thresholds=thresholds)
+    report = G.segment_report(_narrow_metrics(m), thresholds=thresholds)
+    return G.high_value_users(m, thresholds=thresholds), report
 
 
 def high_value_selection_job(spark: SparkSession, data_dir: str) -> DataFrame:
