@@ -37,3 +37,43 @@ def test_wallclock_dates(spark):
     assert got == [d(2023, 5, 7, 7, 49, 31), d(2023, 5, 7), d(2023, 5, 7, 7, 49, 31), d(2023, 5, 7, 7, 49, 31),
                    d(2023, 5, 7, 7, 49, 31), d(2023, 5, 7), None, None, None, None, None, None,
                    d(2024, 2, 29, 23, 59, 59, 123456), None, None]
+
+
+def _python_valid(text):
+    import json
+
+    def reject(_):
+        raise ValueError("not JSON")
+    try:
+        json.loads(text, parse_constant=reject)
+        return True
+    except ValueError:
+        return False
+
+
+def test_strict_json_matches_python_parser(spark):
+    import json
+    import random
+    rnd = random.Random(11)
+    docs = []
+    for i in range(300):
+        # Made-up purchase-like documents and damaged variants of them.
+        doc = {"order_no": f"PO{i}", "avg_price": rnd.choice([1, 2.5, None, "x"]),
+               "items": [{"id": rnd.randint(1, 9)} for _ in range(rnd.randint(0, 3))],
+               "notes": rnd.choice(["", "a\"b", "中文", "\\n"])}
+        text = json.dumps(doc, ensure_ascii=rnd.random() < 0.5)
+        kind = rnd.randrange(6)
+        if kind == 1:
+            text = text[:-1]
+        elif kind == 2:
+            text = text.replace('"', "'")
+        elif kind == 3:
+            text = text + " x"
+        elif kind == 4:
+            text = "  " + text + "\n"
+        elif kind == 5:
+            text = rnd.choice(["", "null", "[]", "3", "NaN", "[1,]", "{}", '"s"', "tru"])
+        docs.append((text,))
+    df = spark.createDataFrame(docs, "j string")
+    got = [r.v for r in df.select(json_valid("j").alias("v")).collect()]
+    assert got == [_python_valid(t) for (t,) in docs]
