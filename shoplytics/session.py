@@ -8,8 +8,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every query in this package assumes. Duplicate JSON keys are
-# legal JSON (the last one wins), so variant parsing must accept them.
+# Settings every query in this package assumes; readers apply them to the
+# session they are given. Duplicate JSON keys are legal JSON (the last one
+# wins), so variant parsing must accept them.
 REQUIRED_CONF = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.enabled": "true",

@@ -18,6 +18,7 @@ from shoplytics.functions.dates import parse_wallclock
 from shoplytics.functions.json import (as_array, as_integer, as_number, as_text,
                                        object_fields, strict_json, variant_is_null)
 from shoplytics.functions.stats import nan_to_null
+from shoplytics.session import configure
 
 UNKNOWN = "未知"  # default category, payment method and status: "unknown"
 
@@ -34,6 +35,7 @@ def scan_parquet(spark: SparkSession, path: str, tolerant: bool = True) -> DataF
     Adds ``file_path`` and ``row_index`` (position inside the file). With
     ``tolerant`` an unreadable file is skipped and the others are read.
     """
+    configure(spark)
     reader = spark.read.option("pathGlobFilter", "*.parquet")
     if tolerant:
         reader = reader.option("ignoreCorruptFiles", "true")

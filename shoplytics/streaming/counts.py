@@ -18,10 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplytics.operators import purchases as P
+from shoplytics.session import configure
 
 
 def export_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Stream the Parquet files of an export folder (or one export file)."""
+    configure(spark)
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
     if os.path.isdir(path):
