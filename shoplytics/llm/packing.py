@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .storage import store
-from .tokens import TextEncoder, row_slices
+from .tokens import row_slices, text_encoder
 
 #: Pieces packed together. Each group leaves about one sequence partly filled.
 GROUP_PIECES = 50_000
@@ -78,7 +78,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
     texts have the end id only. Rows that repeat are separate documents.
     """
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer_path)
+        encoder = text_encoder(tokenizer_path)
         end = np.array([end_id], "<u4").tobytes()
         for part in (s for batch in batches for s in row_slices(batch, "text")):
             ids, bounds = encoder.encode(part.column("text"))

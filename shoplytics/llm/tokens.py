@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -60,12 +61,12 @@ class _Recent:
 
 
 class TextEncoder:
-    """Encodes texts with a byte-level BPE tokenizer file; make one per task.
+    """Encodes texts with a byte-level BPE tokenizer file.
 
     ``remember`` bounds the words kept between batches, and with them the memory.
     """
 
-    def __init__(self, tokenizer_path: str, remember: int = 400_000):
+    def __init__(self, tokenizer_path: str, remember: int = 250_000):
         tokenizer = Tokenizer.from_file(tokenizer_path)
         with open(tokenizer_path, encoding="utf-8") as file:
             split = json.load(file)["pre_tokenizer"].get("pretokenizers", [{}])[0]
@@ -115,3 +116,9 @@ class TextEncoder:
         total = int(ends[-1]) if len(ends) else 0
         ids = pool[np.repeat(begins[codes] - (ends - per_word), per_word) + np.arange(total)]
         return ids, np.append((ends - per_word)[first], total)
+
+
+@lru_cache(maxsize=1)
+def text_encoder(tokenizer_path: str) -> TextEncoder:
+    """The encoder of this Python worker, which keeps its words from task to task."""
+    return TextEncoder(tokenizer_path)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..session import scratch_root
 from .storage import as_uri, new_file, store
-from .tokens import TextEncoder, row_slices
+from .tokens import row_slices, text_encoder
 
 MAGIC = b"WVLTMTX1"
 HEADER = struct.Struct("<8sQII")  # magic, number of ids, bit-planes, documents
@@ -144,7 +144,7 @@ def write_token_shards(docs: DataFrame, folder: str, tokenizer_path: str, end_id
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoder, task = TextEncoder(tokenizer_path), TaskContext.get().partitionId()
+        encoder, task = text_encoder(tokenizer_path), TaskContext.get().partitionId()
         parts, docs_of, ends_of, size, number = [], [], [], 0, 0
 
         def flush() -> pa.RecordBatch:
