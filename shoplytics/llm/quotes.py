@@ -53,19 +53,18 @@ def link_quotations(messages: DataFrame, group_col: str = "conv_id", order_col:
     answers = sizes.groupBy("g", "n").agg(F.max(F.struct(-F.col("level"), "size", "original")).alias("best")).select(
         "g", "n", F.col("best.original").alias("reply_to"))
 
-    # Each pass doubles the distance to the message that a row points at.
-    paths = store(answers.select("g", "n", "reply_to", F.col("reply_to").alias("thread"), F.lit(1).cast("bigint").alias("depth")), "reply-paths")
-    while True:
+    # Each pass doubles the distance to the message that an open row points at.
+    paths = store(answers.select("g", "n", "reply_to", F.col("reply_to").alias("thread"), F.lit(1).cast("bigint").alias("depth"),
+                                 F.lit(True).alias("open")), "reply-paths")
+    while not paths.where("open").isEmpty():
         above = paths.select("g", F.col("n").alias("thread"), F.col("thread").alias("up"), F.col("depth").alias("more"))
-        paths = store(paths.join(above, ["g", "thread"], "left").select(
+        moved = paths.where("open").join(above, ["g", "thread"], "left").select(
             "g", "n", "reply_to", F.coalesce("up", "thread").alias("thread"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-            F.col("up").isNotNull().alias("moved")), "reply-paths")
-        if paths.where("moved").isEmpty():
-            break
-        paths = paths.drop("moved")
+            F.col("up").isNotNull().alias("open"))
+        paths = store(paths.where("NOT open").union(moved), "reply-paths")
 
     kept = F.array_join(F.transform(F.filter(_lines(F.col(text_col)), lambda line: line["level"] == 0), lambda line: line["text"]), "\n")
-    found = paths.drop("moved")
+    found = paths.drop("open")
     joined = rows.join(found, (F.col(group_col) == F.col("g")) & (F.col(order_col) == F.col("n")), "left")
     return joined.withColumns({text_col: F.rtrim(kept), "thread": F.coalesce("thread", order_col), "depth": F.coalesce("depth", F.lit(0).cast("bigint"))}).select(
         *rows.columns, "reply_to", "thread", "depth")
