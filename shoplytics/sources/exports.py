@@ -10,8 +10,13 @@ of files rather than the number of rows.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import (ArrayType, DataType, DoubleType, IntegralType, LongType, MapType,
+                               NumericType, StringType, StructType)
 
 from shoplytics.functions.bind import let, select_once
 from shoplytics.functions.dates import parse_wallclock
@@ -29,19 +34,81 @@ SHOPPER_COLUMNS = [
 ]
 
 
+def _position() -> list[Column]:
+    return [F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.row_index").alias("row_index")]
+
+
+def _file_names(spark: SparkSession, path: str) -> list[str]:
+    """The Parquet files at ``path``, a file or a folder, without opening them."""
+    return (spark.read.schema("id bigint").option("pathGlobFilter", "*.parquet")
+            .parquet(path).inputFiles())
+
+
+def _file_schemas(spark: SparkSession, path: str, tolerant: bool) -> dict[str, StructType]:
+    """Each file's own schema; with ``tolerant`` an unreadable file is left out."""
+    def schema(name: str) -> StructType | None:
+        try:
+            return spark.read.parquet(name).schema
+        except Exception:
+            if tolerant:
+                return None
+            raise
+
+    names = _file_names(spark, path)
+    with ThreadPoolExecutor(16) as pool:
+        return {n: found for n, found in zip(names, pool.map(schema, names)) if found is not None}
+
+
+def _common_type(types: set[DataType]) -> DataType:
+    """The type that holds a column's values from all files: as stored, a number, or text."""
+    if len(types) == 1:
+        return next(iter(types))
+    if all(isinstance(t, IntegralType) for t in types):
+        return LongType()
+    return DoubleType() if all(isinstance(t, NumericType) for t in types) else StringType()
+
+
+def _as_type(name: str, stored: DataType, wanted: DataType) -> Column:
+    if stored == wanted:
+        return F.col(name)
+    nested = isinstance(stored, (ArrayType, MapType, StructType))
+    return (F.to_json(name) if nested else F.col(name).cast(wanted)).alias(name)
+
+
+def _read_differing(spark: SparkSession, path: str, tolerant: bool) -> DataFrame:
+    """Read files whose columns have different types: those of one schema together, then by name."""
+    groups: dict[str, list[str]] = {}
+    schemas: dict[str, StructType] = {}
+    types: dict[str, set[DataType]] = {}
+    for name, schema in _file_schemas(spark, path, tolerant).items():
+        groups.setdefault(schema.json(), []).append(name)
+        schemas[schema.json()] = schema
+        for field in schema:
+            types.setdefault(field.name, set()).add(field.dataType)
+    parts = [spark.read.option("ignoreCorruptFiles", str(tolerant).lower()).schema(schemas[key]).parquet(*names)
+             .select(*[_as_type(f.name, f.dataType, _common_type(types[f.name])) for f in schemas[key]],
+                     *_position())
+             for key, names in groups.items()]
+    return reduce(lambda one, two: one.unionByName(two, allowMissingColumns=True), parts)
+
+
 def scan_parquet(spark: SparkSession, path: str, tolerant: bool = True) -> DataFrame:
-    """Read one Parquet file or the ``*.parquet`` files of a directory.
+    """Read one Parquet file or the ``*.parquet`` files of a directory, matched by column name.
 
-    Adds ``file_path`` and ``row_index`` (position inside the file). With
+    The result has every column that any file has, null where a file lacks it. A
+    column stored with several types becomes a number if all are numbers, else
+    text. Adds ``file_path`` and ``row_index`` (position inside the file). With
     ``tolerant`` an unreadable file is skipped and the others are read.
     """
     configure(spark)
-    reader = spark.read.option("pathGlobFilter", "*.parquet")
-    if tolerant:
-        reader = reader.option("ignoreCorruptFiles", "true")
-    df = reader.parquet(path)
-    df = df.select("*", F.col("_metadata.file_path").alias("file_path"),
-                   F.col("_metadata.row_index").alias("row_index"))
+    reader = (spark.read.option("pathGlobFilter", "*.parquet").option("mergeSchema", "true")
+              .option("ignoreCorruptFiles", str(tolerant).lower()))
+    try:
+        df = reader.parquet(path).select("*", *_position())
+    except Exception as error:
+        if "CANNOT_MERGE" not in str(error):
+            raise
+        df = _read_differing(spark, path, tolerant)
     return spread(df)
 
 
@@ -84,22 +151,21 @@ def shopper_columns(df: DataFrame) -> list[str]:
 def file_manifest(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """One row per Parquet file of each named export: rows and column names.
 
-    Files without rows are kept: the file list comes from ``inputFiles()``
-    and is left-joined to the per-file counts.
+    Files without rows are kept: the file list comes from the files' own
+    schemas and is left-joined to the per-file counts.
     """
     out = None
     for table, path in paths.items():
         df = scan_parquet(spark, path, tolerant=False)
-        files = df.inputFiles()
+        files = [(name, schema.names) for name, schema in _file_schemas(spark, path, tolerant=False).items()]
         counts = (df.groupBy(_same_path(F.col("file_path")).alias("file_path"))
                     .agg(F.count(F.lit(1)).alias("row_count")))
-        listing = spark.createDataFrame([(f,) for f in files], "file_path string").select(
-            _same_path(F.col("file_path")).alias("file_path"))
-        columns = shopper_columns(df)
+        listing = spark.createDataFrame(files, "file_path string, columns array<string>").select(
+            _same_path(F.col("file_path")).alias("file_path"), "columns")
         part = (listing.join(counts, "file_path", "left")
                 .select(F.lit(table).alias("table_name"), "file_path",
                         F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"),
-                        F.array(*[F.lit(c) for c in columns]).alias("columns")))
+                        "columns"))
         out = part if out is None else out.unionByName(part)
     return out
 
