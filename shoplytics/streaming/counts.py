@@ -11,8 +11,8 @@ without losing or double-counting files.
 
 from __future__ import annotations
 
-import os
 from typing import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,15 +21,17 @@ from shoplytics.operators import purchases as P
 from shoplytics.session import configure
 
 
-def export_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream the Parquet files of an export folder (or one export file)."""
+def export_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the Parquet files of an export folder (or one export file), however old they are."""
     configure(spark)
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path):
-        return reader.option("pathGlobFilter", "*.parquet").parquet(path)
-    folder, name = os.path.split(path)
-    return reader.option("pathGlobFilter", name).parquet(folder)
+    listed = spark.read.option("pathGlobFilter", "*.parquet").option("mergeSchema", "true").parquet(path)
+    reader = spark.readStream.schema(listed.schema).option("maxFileAge", "36500d")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    folder, _, name = path.rstrip("/").rpartition("/")
+    if [unquote(f.rpartition("/")[2]) for f in listed.inputFiles()] == [name]:
+        return reader.option("pathGlobFilter", name).parquet(folder or "/")
+    return reader.option("pathGlobFilter", "*.parquet").parquet(path)
 
 
 def run_counts(stream: DataFrame, aggregate: Callable[[DataFrame], DataFrame], output: str,
