@@ -24,11 +24,6 @@ RULE_COLUMNS = ["antecedent", "consequent", "antecedent_support", "consequent_su
                 "support", "confidence", "lift", "leverage", "conviction", "zhangs_metric",
                 "jaccard", "certainty", "kulczynski", "representativity"]
 
-# Rule generation makes 2^k - 2 candidates from a k-item set; refuse sets
-# beyond this size instead of exploding silently.
-MAX_ITEMSET_SIZE = 20
-
-
 def frequent_itemsets(baskets: DataFrame, items_col: str, min_support: float,
                       num_partitions: int | None = None) -> tuple[DataFrame, int]:
     """All itemsets with support ``basket_count / n >= min_support``.
@@ -63,16 +58,18 @@ def frequent_itemsets(baskets: DataFrame, items_col: str, min_support: float,
 def association_rules(itemsets: DataFrame, n: int, min_confidence: float) -> DataFrame:
     """Every split of a frequent itemset into antecedent => consequent, with metrics.
 
+    A split is a bit mask over the items. Its high and low half are expanded one
+    after the other, so that large itemsets need no array of all their masks.
     Subsets of a frequent itemset are frequent, so both sides' counts are
     looked up by joining back to the itemsets on the sorted item array.
     """
     frac = Fraction(str(min_confidence))
-    too_big = itemsets.where(F.size("items") > MAX_ITEMSET_SIZE).limit(1).count()
-    if too_big:
-        raise ValueError(f"itemsets larger than {MAX_ITEMSET_SIZE} items; raise min_support")
     cand = (itemsets.where(F.size("items") >= 2)
-            .select("items", F.col("basket_count").alias("n_ac"),
-                    F.explode(F.expr("sequence(1, (1 << size(items)) - 2)")).alias("mask"))
+            .select("items", F.col("basket_count").alias("n_ac"), F.expr("size(items) div 2").cast("int").alias("low"))
+            .select("*", F.explode(F.expr("sequence(0L, (1L << (size(items) - low)) - 1)")).alias("high_mask"))
+            .select("*", F.explode(F.expr("sequence(0L, (1L << low) - 1)")).alias("low_mask"))
+            .withColumn("mask", F.expr("(high_mask << low) | low_mask"))
+            .where("mask > 0 AND mask < (1L << size(items)) - 1")
             .select("n_ac",
                     F.expr("filter(items, (x, i) -> ((mask >> i) & 1) = 1)").alias("antecedent"),
                     F.expr("filter(items, (x, i) -> ((mask >> i) & 1) = 0)").alias("consequent")))
@@ -96,7 +93,7 @@ def rule_metrics(rules: DataFrame, n: int) -> DataFrame:
         "antecedent", "consequent",
         a.alias("antecedent_support"), c.alias("consequent_support"), s.alias("support"),
         conf.alias("confidence"),
-        (conf / c).alias("lift"),
+        (F.col("n_ac") * nn / (F.col("n_a") * F.col("n_c"))).alias("lift"),
         lev.alias("leverage"),
         F.when(F.col("n_ac") != F.col("n_a"), (F.lit(1.0) - c) / (F.lit(1.0) - conf)).alias("conviction"),
         F.when(zden == 0, F.lit(0.0)).otherwise(lev / zden).alias("zhangs_metric"),
