@@ -17,7 +17,7 @@ from shoplytics.functions.bind import let
 
 DATE_TIME_PATTERN = (
     r"^(\d{4})([-/])(\d{2})\2(\d{2})"
-    r"(?:[T ]([01]\d|2[0-3]):([0-5]\d):([0-5]\d)(\.\d+)?(?:Z|[+-]\d{2}:\d{2})?)?$"
+    r"(?:[T ]([01]\d|2[0-3]):([0-5]\d):([0-5]\d)(\.\d+)?(?:Z|[+-]\d{2}:\d{2})?)?\z"
 )
 
 

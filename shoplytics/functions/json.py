@@ -2,7 +2,7 @@
 
 ``try_parse_json`` accepts trailing text after a complete document
 (``{"a": 1} x`` parses), which a strict RFC 8259 reader rejects. Wrapping the
-text as the first element of a two-element array with a sentinel second
+text as the first element of a two-element array with its hash second
 element makes any trailing text a syntax error, so the parse only succeeds for
 exactly one JSON value surrounded by white space.
 """
@@ -14,17 +14,19 @@ from pyspark.sql import functions as F
 
 from shoplytics.functions.bind import let
 
-_SENTINEL = "#end#"
 
 
-def _wrapped(text: Column) -> Column:
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_SENTINEL}"]')))
+def _parsed(text: Column, body) -> Column:
+    """``body(wrapped, complete)`` for a text parsed as the first of two array elements.
 
-
-def _complete(w: Column) -> Column:
-    """The wrapped parse holds exactly the document and the sentinel."""
-    return ((F.try_variant_get(w, "$[1]", "string") == F.lit(_SENTINEL))
-            & F.try_variant_get(w, "$[2]", "variant").isNull())
+    The second element is a hash of the text, which the text itself cannot
+    contain, so the parse is complete exactly when that is what follows the text.
+    """
+    def check(t: Column) -> Column:
+        wrapped = F.try_parse_json(F.concat(F.lit("["), t, F.lit(',"'), F.md5(t), F.lit('"]')))
+        return let(wrapped, lambda w: body(w, (F.try_variant_get(w, "$[1]", "string") == F.md5(t))
+                                           & F.try_variant_get(w, "$[2]", "variant").isNull()))
+    return let(text, check)
 
 
 def strict_json(text: Column | str) -> Column:
@@ -34,13 +36,13 @@ def strict_json(text: Column | str) -> Column:
     :func:`json_valid` to test validity.
     """
     text = F.col(text) if isinstance(text, str) else text
-    return let(_wrapped(text), lambda w: F.when(_complete(w), F.try_variant_get(w, "$[0]", "variant")))
+    return _parsed(text, lambda w, complete: F.when(complete, F.try_variant_get(w, "$[0]", "variant")))
 
 
 def json_valid(text: Column | str) -> Column:
     """True when non-null ``text`` is one strict JSON value, null for null text."""
     text = F.col(text) if isinstance(text, str) else text
-    return let(text, lambda t: F.when(t.isNotNull(), F.coalesce(_complete(_wrapped(t)), F.lit(False))))
+    return F.when(text.isNotNull(), _parsed(text, lambda w, complete: F.coalesce(complete, F.lit(False))))
 
 
 def object_fields(doc: Column, fields: list[str]) -> Column:

@@ -92,7 +92,7 @@ def _text_dates(df: DataFrame) -> DataFrame:
     """Legacy typed dates written as text, as in the current export."""
     out = df
     if "last_login" in df.columns and df.schema["last_login"].dataType.typeName() != "string":
-        out = out.withColumn("last_login", F.date_format("last_login", "yyyy-MM-dd HH:mm:ss"))
+        out = out.withColumn("last_login", F.left(F.col("last_login").cast("timestamp_ntz").cast("string"), F.lit(19)))
     if "registration_date" in df.columns and df.schema["registration_date"].dataType.typeName() != "string":
         out = out.withColumn("registration_date", F.date_format("registration_date", "yyyy-MM-dd"))
     return out
