@@ -43,7 +43,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """The smallest id reachable from each linked id.
 
     ``links`` has two bigint columns, either order, repeats allowed; the result
-    has ``node`` and ``component`` for every id that is linked to another. Each
+    has ``node`` and ``component`` for every id but the smallest of its group. Each
     pass hangs the neighbours of an id onto the smallest of them, first the
     larger neighbours, then the smaller ones, until every group is a star. An
     id with very many neighbours is reduced by partial minima, never gathered.
