@@ -12,7 +12,6 @@ from __future__ import annotations
 import json
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -61,12 +60,12 @@ class _Recent:
 
 
 class TextEncoder:
-    """Encodes texts with a byte-level BPE tokenizer file.
+    """Encodes texts with a byte-level BPE tokenizer file; make one per task.
 
     ``remember`` bounds the words kept between batches, and with them the memory.
     """
 
-    def __init__(self, tokenizer_path: str, remember: int = 250_000):
+    def __init__(self, tokenizer_path: str, remember: int = 400_000):
         tokenizer = Tokenizer.from_file(tokenizer_path)
         with open(tokenizer_path, encoding="utf-8") as file:
             split = json.load(file)["pre_tokenizer"].get("pretokenizers", [{}])[0]
@@ -87,7 +86,10 @@ class TextEncoder:
         return b"".join(map(self._piece_ids, self._split(text)))
 
     def _encode_piece(self, piece: str) -> bytes:
-        symbols = piece.encode().decode("latin-1").translate(self._alphabet)
+        if piece.isascii() and piece.isprintable():  # all but the space stand for themselves
+            symbols = piece.replace(" ", chr(self._alphabet[32]))
+        else:
+            symbols = piece.encode().decode("latin-1").translate(self._alphabet)
         return array("I", [token.id for token in self._model.tokenize(symbols)]).tobytes()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -116,9 +118,3 @@ class TextEncoder:
         total = int(ends[-1]) if len(ends) else 0
         ids = pool[np.repeat(begins[codes] - (ends - per_word), per_word) + np.arange(total)]
         return ids, np.append((ends - per_word)[first], total)
-
-
-@lru_cache(maxsize=1)
-def text_encoder(tokenizer_path: str) -> TextEncoder:
-    """The encoder of this Python worker, which keeps its words from task to task."""
-    return TextEncoder(tokenizer_path)
