@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,14 @@ BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 #: Bytes that byte-level BPE writes as the Latin-1 character of the same number.
 _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 
-#: Texts with a space before other white space or at the end cannot be cut at their spaces.
-_UNEVEN_SPACE = r" (?:[\s\x0b\x{85}\p{Z}]|$)"
+#: Marks that, alone after a word, are a piece of their own.
+_STOPS = frozenset(".,:;!?")
+
+#: Stands between words while they are normalized together.
+_BREAK = "\0"
+
+#: Texts with a space before other white space or at the end cannot be cut at their spaces, nor those with a break.
+_UNEVEN_SPACE = r" (?:[\s\x0b\x{85}\p{Z}]|$)|\x00"
 
 
 def row_slices(batch: pa.RecordBatch, column: str, most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
@@ -40,44 +47,25 @@ def row_slices(batch: pa.RecordBatch, column: str, most_bytes: int = 8 << 20) ->
         start = stop
 
 
-class _Recent:
-    """Remembers the results of ``make`` for the keys used last, at most ``2 * limit`` of them."""
-
-    def __init__(self, make, limit: int):
-        self._make, self._limit = make, limit
-        self._new, self._old = {}, {}
-
-    def __call__(self, key: str) -> bytes:
-        value = self._new.get(key)
-        if value is None:
-            value = self._old.get(key)
-            if value is None:
-                value = self._make(key)
-            if len(self._new) >= self._limit:
-                self._old, self._new = self._new, {}
-            self._new[key] = value
-        return value
-
-
 class TextEncoder:
     """Encodes texts with a byte-level BPE tokenizer file; make one per task.
 
-    ``remember`` bounds the words kept between batches, and with them the memory.
+    ``remember`` bounds the pieces kept between batches, and with them the memory.
     """
 
-    def __init__(self, tokenizer_path: str, remember: int = 400_000):
+    def __init__(self, tokenizer_path: str, remember: int = 1 << 18):
         tokenizer = Tokenizer.from_file(tokenizer_path)
         with open(tokenizer_path, encoding="utf-8") as file:
             split = json.load(file)["pre_tokenizer"].get("pretokenizers", [{}])[0]
         own_pattern = split.get("pattern", {}).get("Regex")
         self._split = regex.compile(own_pattern or BYTE_LEVEL_PATTERN).findall
+        self._space = self._split(" a")[0][:-1]  # what a piece of letters has of the space before it
         self._normalizer = tokenizer.normalizer
         self._model = tokenizer.model
         self.id_bits = max(1, (tokenizer.get_vocab_size() - 1).bit_length())
         others = [b for b in range(256) if b not in set(_PRINTABLE)]
         self._alphabet = {b: 256 + i for i, b in enumerate(others)}
-        self._piece_ids = _Recent(self._encode_piece, remember)
-        self._word_ids = _Recent(lambda word: self.encode_text(" " + word), remember)
+        self._piece_ids = lru_cache(remember)(self._encode_piece)
 
     def encode_text(self, text: str) -> bytes:
         """Ids of one text as little-endian unsigned 32-bit integers."""
@@ -85,6 +73,15 @@ class TextEncoder:
             text = self._normalizer.normalize_str(text)
         return b"".join(map(self._piece_ids, self._split(text)))
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of words without spaces, each as it is after a space."""
+        if self._normalizer is not None:
+            words = self._normalizer.normalize_str(_BREAK.join(words)).split(_BREAK)
+        ids, space = self._piece_ids, self._space
+        return [ids(space + word) if word.isalpha()
+                else ids(space + word[:-1]) + ids(word[-1]) if word[-1:] in _STOPS and word[:-1].isalpha()
+                else b"".join(map(ids, self._split(" " + word))) for word in words]
+
     def _encode_piece(self, piece: str) -> bytes:
         if piece.isascii() and piece.isprintable():  # all but the space stand for themselves
             symbols = piece.replace(" ", chr(self._alphabet[32]))
@@ -106,15 +103,10 @@ class TextEncoder:
         leads = pc.if_else(uneven, texts, flat.take(pa.array(first))).to_pylist()
         coded = flat.dictionary_encode()
         codes = coded.indices.to_numpy().astype(np.int64)
-        known = [self._word_ids(word) for word in coded.dictionary.to_pylist()]
+        known = self._encode_words(coded.dictionary.to_numpy(zero_copy_only=False))
         codes[first] = len(known) + np.arange(len(leads))
         known += map(self.encode_text, leads)
 
-        lengths = np.fromiter(map(len, known), np.int64, len(known)) // 4
-        begins = np.cumsum(lengths) - lengths
-        pool = np.frombuffer(b"".join(known), "<u4")
-        per_word = lengths[codes]
-        ends = np.cumsum(per_word)
-        total = int(ends[-1]) if len(ends) else 0
-        ids = pool[np.repeat(begins[codes] - (ends - per_word), per_word) + np.arange(total)]
-        return ids, np.append((ends - per_word)[first], total)
+        whole = pa.array(known, pa.large_binary()).take(pa.array(codes))
+        ends = np.frombuffer(whole.buffers()[1], np.int64, len(whole) + 1) // 4
+        return np.frombuffer(whole.buffers()[2], "<u4", ends[-1]), np.append(ends[first], ends[-1])

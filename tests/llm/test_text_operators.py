@@ -21,7 +21,8 @@ from shoplytics.llm.vectors import near_duplicate_vectors
 from shoplytics.llm.warc import read_bundles, write_bundles
 from shoplytics.llm.wavelet import WaveletMatrix, read_token_shards, write_token_shards
 
-ODD = ["", None, "a", "  x  y ", "It's  \n\n odd\t text ", "Éa ß Σας　x", "x\x1cy \x0bz", "word " * 3000, "<|endoftext|> 12345"]
+ODD = ["", None, "a", "  x  y ", "It's  \n\n odd\t text ", "Éa ß Σας　x", "x\x1cy \x0bz", "word " * 3000, "<|endoftext|> 12345",
+       "a\0b cd e\0", "ab, .x . 1. a1. we'll stop! \u0301x e\u0301", "ΑΣ ΑΣ. İx ﬁ ½. ²"]
 
 
 def groups_of(ids, links):
