@@ -48,7 +48,7 @@ def row_slices(batch: pa.RecordBatch, column: str, most_bytes: int = 8 << 20) ->
 
 
 class TextEncoder:
-    """Encodes texts with a byte-level BPE tokenizer file; make one per task.
+    """Encodes texts with a byte-level BPE tokenizer file; ``text_encoder`` gives tasks theirs.
 
     ``remember`` bounds the pieces kept between batches, and with them the memory.
     """
@@ -110,3 +110,9 @@ class TextEncoder:
         whole = pa.array(known, pa.large_binary()).take(pa.array(codes))
         ends = np.frombuffer(whole.buffers()[1], np.int64, len(whole) + 1) // 4
         return np.frombuffer(whole.buffers()[2], "<u4", ends[-1]), np.append(ends[first], ends[-1])
+
+
+@lru_cache(1)
+def text_encoder(tokenizer_path: str) -> TextEncoder:
+    """The encoder of a Python worker, which its later tasks use again with the pieces it knows."""
+    return TextEncoder(tokenizer_path)
