@@ -44,3 +44,9 @@ def _parse(text: Column, pattern: str) -> Column:
         F.when(has_time, num(15, 2)).otherwise(F.lit(0)),
         F.when(has_time, second.cast("decimal(16,6)")).otherwise(F.lit(0).cast("decimal(16,6)")))
     return F.when(text.rlike(pattern), ts)
+
+
+def wallclock_seconds(ts: Column) -> Column:
+    """Seconds since 1970-01-01 of a wall-clock time as a double, exact to the microsecond."""
+    return (F.unix_date(F.to_date(ts)).cast("double") * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60
+            + F.extract(F.lit("SECOND"), ts).cast("double"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplytics.operators.purchases import REFUND_STATUSES
+from shoplytics.operators.purchases import REFUND_STATUSES, quarter_key
 
 
 def _as_set(c):
@@ -33,6 +33,30 @@ def refund_baskets(items: DataFrame, statuses=REFUND_STATUSES) -> DataFrame:
     return category_baskets(items.where(F.col("payment_status").isin(*statuses)))
 
 
+def pair_lift_by_quarter(baskets: DataFrame) -> DataFrame:
+    """How much more often two categories share a day's basket than chance, per quarter.
+
+    Equal baskets of a quarter are counted first, so pairs are made once per
+    different set of categories. Lift 1 means independent.
+    """
+    sets = (baskets.groupBy(quarter_key(F.col("day")).alias("quarter"), "categories")
+                   .agg(F.count(F.lit(1)).alias("n")))
+    total = sets.groupBy("quarter").agg(F.sum("n").alias("basket_count"))
+    single = (sets.select("quarter", F.explode("categories").alias("category"), "n")
+                  .groupBy("quarter", "category").agg(F.sum("n").alias("count")))
+    pairs = (sets.select("quarter", "n", "categories", F.posexplode("categories").alias("at", "category_a"))
+                 .select("quarter", "n", "category_a",
+                         F.explode(F.slice("categories", F.col("at") + 2, F.size("categories"))).alias("category_b"))
+                 .groupBy("quarter", "category_a", "category_b").agg(F.sum("n").alias("pair_count")))
+    for side in ("a", "b"):
+        pairs = pairs.join(single.select("quarter", F.col("category").alias(f"category_{side}"),
+                                         F.col("count").alias(f"{side}_count")), ["quarter", f"category_{side}"])
+    lift = (F.col("pair_count").cast("double") * F.col("basket_count")
+            / (F.col("a_count").cast("double") * F.col("b_count")))
+    return pairs.join(total, "quarter").select("quarter", "category_a", "category_b", "basket_count", "a_count",
+                                               "b_count", "pair_count", lift.alias("lift"))
+
+
 def basket_vocabulary(baskets: dict[str, DataFrame]) -> DataFrame:
     """Per basket kind, each distinct item and the number of baskets holding it.
 

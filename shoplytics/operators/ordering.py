@@ -17,8 +17,33 @@ ROW_POSITION = ["file_path", "row_index"]
 BLOCK_ROWS = 1 << 20
 
 
-def _null_safe(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
+def row_fingerprint(cols: list[str]) -> Column:
+    """A checksum that rows share only if equal in all ``cols``; nulls are equal, and so are NaNs.
+
+    Repeated rows are then found without shuffling whole rows.
+    """
+    return F.sha2(F.to_json(F.struct(*cols), {"ignoreNullFields": "false",
+                                              "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}), 256)
+
+
+def late_rows(purchases: DataFrame, least_days: int = 20, most_days: int = 400,
+              block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Purchases dated ``least_days`` to ``most_days`` before a neighbour in input order.
+
+    ``purchases`` has ``row_no``, ``user_id`` and ``ts``. Rows are compared within
+    blocks of input rows; only the first and last purchase of each block are taken
+    to the blocks beside it, so no task sees all rows.
+    """
+    blocks = purchases.select("row_no", "user_id", "ts", F.floor(F.col("row_no") / block_rows).alias("_blk"))
+    order = Window.orderBy("_blk")
+    edges = (blocks.groupBy("_blk").agg(F.min_by("ts", "row_no").alias("_first"), F.max_by("ts", "row_no").alias("_last"))
+                   .select("_blk", F.lag("_last").over(order).alias("_before"), F.lead("_first").over(order).alias("_after")))
+    near = Window.partitionBy("_blk").orderBy("row_no")
+    later = F.greatest(F.coalesce(F.lag("ts").over(near), "_before"), F.coalesce(F.lead("ts").over(near), "_after"))
+    return (blocks.join(edges, "_blk").withColumn("neighbour_ts", later)
+                  .withColumn("days_late", F.extract(F.lit("DAY"), F.col("neighbour_ts") - F.col("ts")).cast("int"))
+                  .where(F.col("days_late").between(least_days, most_days))
+                  .select("row_no", "user_id", "ts", "neighbour_ts", "days_late"))
 
 
 def first_of_key(df: DataFrame, keys: list[str]) -> DataFrame:

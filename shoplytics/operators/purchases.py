@@ -13,7 +13,7 @@ with the catalog, and every count below is a map-side-combined aggregate of it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplytics.functions.bind import select_once
@@ -30,16 +30,19 @@ HIGH_PRICE = 5000.0
 
 
 def purchase_headers(df: DataFrame, col: str = "purchase_history", user_col: str = "id",
-                     unknown: str = UNKNOWN) -> DataFrame:
+                     unknown: str = UNKNOWN, keep: tuple[str, ...] = ("row_no",),
+                     texts: tuple[str, ...] = ()) -> DataFrame:
     """One row per valid purchase with method, status, time and its kept items.
 
     A purchase is a row whose purchase document is a strict JSON object (or a
     decoded struct) with a readable ``purchase_date``; other rows are dropped
     from every purchase analysis. ``items`` keeps the elements that are
     objects with a non-null id, as ``struct<id bigint>`` (null id when the id
-    is not an integer); ``item_slots`` is the raw length of ``items``.
+    is not an integer); ``item_slots`` is the raw length of ``items``. Columns
+    named in ``keep`` are carried along; ``texts`` names further text fields of
+    the purchase document to return.
     """
-    extra = [c for c in ("row_no",) if c in df.columns]
+    extra = [c for c in keep if c in df.columns]
     user = F.col(user_col).cast("bigint").alias("user_id")
     if df.schema[col].dataType.typeName() == "struct":
         s = F.col(col)
@@ -51,24 +54,24 @@ def purchase_headers(df: DataFrame, col: str = "purchase_history", user_col: str
                            s["payment_method"].cast("string").alias("_method"),
                            s["payment_status"].cast("string").alias("_status"),
                            F.coalesce(F.size(raw_items), F.lit(0)).alias("_slots"),
-                           kept.alias("_items"))
+                           kept.alias("_items"), *[s[t].cast("string").alias(t) for t in texts])
     else:
         # Parse once, then read fields from the materialized struct: each
         # stage is a separate projection so the JSON text is decoded once.
         # The validity filter below must not be pushed beneath the decode.
-        doc = select_once(df, [user, *extra], {"_obj": object_fields(strict_json(col), PURCHASE_FIELDS)})
-        fields = doc.select("user_id", *extra,
+        doc = select_once(df, [user, *extra], {"_obj": object_fields(strict_json(col), list(dict.fromkeys([*PURCHASE_FIELDS, *texts])))})
+        fields = doc.select("user_id", *extra, *[as_text(F.col(f"_obj.{t}")).alias(t) for t in texts],
                             as_text(F.col("_obj.purchase_date")).alias("_date"),
                             as_text(F.col("_obj.payment_method")).alias("_method"),
                             as_text(F.col("_obj.payment_status")).alias("_status"),
                             as_array(F.col("_obj.items")).alias("_arr"))
         ids = F.transform("_arr", lambda e: object_fields(e, ["id"])["id"])
         present = F.filter(ids, lambda v: v.isNotNull() & ~variant_is_null(v))
-        staged = fields.select("user_id", *extra, "_date", "_method", "_status",
+        staged = fields.select("user_id", *extra, *texts, "_date", "_method", "_status",
                                F.coalesce(F.size("_arr"), F.lit(0)).alias("_slots"),
                                F.transform(present, lambda v: F.struct(as_integer(v).alias("id")))
                                .alias("_items"))
-    return (staged.select("user_id", *extra, parse_wallclock(F.col("_date")).alias("ts"),
+    return (staged.select("user_id", *extra, *texts, parse_wallclock(F.col("_date")).alias("ts"),
                           F.coalesce("_method", F.lit(unknown)).alias("payment_method"),
                           F.coalesce("_status", F.lit(unknown)).alias("payment_status"),
                           F.col("_slots").cast("int").alias("item_slots"),
@@ -194,6 +197,43 @@ def refund_rates(items: DataFrame, statuses=REFUND_STATUSES, by: list[str] | Non
                       F.col("refund_count").cast("bigint"), F.col("total_count").cast("bigint"))
 
 
+def method_refund_rates(headers: DataFrame, statuses=REFUND_STATUSES) -> DataFrame:
+    """Share of a payment method's items whose purchase was (partly) refunded.
+
+    Counts the items of each purchase where they are, so neither the items nor the
+    catalog are joined. Methods without any refund are omitted.
+    """
+    n = F.size("items").cast("bigint")
+    agg = (headers.groupBy("payment_method")
+                  .agg(F.sum(F.when(F.col("payment_status").isin(*statuses), n).otherwise(0)).alias("refund_count"),
+                       F.sum(n).alias("total_count"))
+                  .where(F.col("refund_count") > 0))
+    return agg.select("payment_method", ratio(F.col("refund_count"), F.col("total_count")).alias("refund_rate"),
+                      "refund_count", "total_count")
+
+
+def bought_together(headers: DataFrame, catalog: DataFrame, top: int = 10) -> DataFrame:
+    """For each catalog product, the ``top`` products most often in one purchase with it.
+
+    A purchase counts a product once. Pairs are made inside each purchase and summed
+    before they are shuffled; ties go to the smaller related id.
+    """
+    basket = F.array_sort(F.array_distinct(F.filter(F.col("items.id"), lambda i: i.isNotNull())))
+    pairs = (headers.select(basket.alias("basket"))
+             .select("basket", F.posexplode("basket").alias("at", "one"))
+             .select("one", F.explode(F.slice("basket", F.col("at") + 2, F.size("basket"))).alias("two"))
+             .groupBy("one", "two").agg(F.count(F.lit(1)).alias("pair_count")))
+    known = catalog.select("id")
+    pairs = (pairs.join(known.withColumnRenamed("id", "one"), "one", "left_semi")
+                  .join(known.withColumnRenamed("id", "two"), "two", "left_semi"))
+    sides = F.array(F.struct(F.col("one").alias("item_id"), F.col("two").alias("related_id")),
+                    F.struct(F.col("two").alias("item_id"), F.col("one").alias("related_id")))
+    best = Window.partitionBy("item_id").orderBy(F.desc("pair_count"), "related_id")
+    return (pairs.select(F.inline(sides), "pair_count")
+                 .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+                 .select("item_id", "rank", "related_id", "pair_count"))
+
+
 def refund_counts(items: DataFrame, statuses=REFUND_STATUSES) -> DataFrame:
     """Refunded and total items per category, zero refunds included."""
     return (items.groupBy("category")

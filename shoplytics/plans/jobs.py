@@ -1,4 +1,4 @@
-"""The four end-to-end jobs.
+"""The end-to-end jobs.
 
 Each ``run_*`` function computes a job's tables from a data folder and writes
 them under ``out_dir``; the same-named query functions return the job's main
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplytics.operators import baskets as B
+from shoplytics.operators import customers as C
 from shoplytics.operators import purchases as P
 from shoplytics.operators import quality as Q
 from shoplytics.operators import rules as R
@@ -22,6 +23,7 @@ from shoplytics.plans import distributions as DP
 from shoplytics.plans import patterns as PP
 from shoplytics.plans import segments as SP
 from shoplytics.plans import tables as T
+from shoplytics.session import materialize
 from shoplytics.sources import sinks
 from shoplytics.sources.exports import shopper_columns, with_row_no
 
@@ -143,3 +145,41 @@ def run_purchase_patterns(spark: SparkSession, data_dir: str, out_dir: str) -> d
                                                  os.path.join(out_dir, "itemset_listing"))
     out["rule_listing"] = sinks.write_listing(R.rule_listing(rules_all), os.path.join(out_dir, "rule_listing"))
     return out
+
+
+# --- customers ---------------------------------------------------------------
+
+def customer_value_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How recently, how often and for how much each customer of both exports bought."""
+    catalog = T.catalog(spark, data_dir)
+    exports = (T.shoppers(spark, data_dir, row_no=True), with_row_no(T.legacy(spark, data_dir)))
+    current, older = (P.purchase_items(C.distinct_purchases(df), catalog) for df in exports)
+    return C.customer_value(current.unionByName(older))
+
+
+def run_customer_value(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
+    """Write the graded customers."""
+    return {"customers": sinks.write_parquet(customer_value_job(spark, data_dir), os.path.join(out_dir, "customers"))}
+
+
+def _main_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = T.shoppers(spark, data_dir, row_no=True)
+    return C.purchase_categories(C.distinct_purchases(rows, texts=("categories",)))
+
+
+def next_category_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted and actual category of the last purchase of each returning customer."""
+    return C.tested_next_categories(materialize(_main_categories(spark, data_dir)))
+
+
+def run_next_category(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
+    """Write the tested predictions, the share of right ones, and every customer's expected next category."""
+    purchases = materialize(_main_categories(spark, data_dir))
+    tested = sinks.write_parquet(C.tested_next_categories(purchases), os.path.join(out_dir, "tested"))
+    right = F.avg((F.col("actual_category") == F.col("predicted_category")).cast("int")).alias("share_right")
+    return {
+        "tested": tested,
+        "quality": sinks.write_json(spark.read.parquet(tested).agg(F.count("*").alias("customers"), right),
+                                    os.path.join(out_dir, "quality")),
+        "expected": sinks.write_parquet(C.next_categories(purchases), os.path.join(out_dir, "expected")),
+    }

@@ -23,6 +23,11 @@ def category_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.category_baskets(T.items(spark, data_dir, row_no=False))
 
 
+def category_pair_lift_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lift of category pairs bought on one day, per calendar quarter."""
+    return B.pair_lift_by_quarter(category_baskets(spark, data_dir))
+
+
 def payment_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.payment_baskets(T.items(spark, data_dir, row_no=False))
 

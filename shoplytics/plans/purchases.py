@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplytics.operators import purchases as P
+from shoplytics.operators.ordering import late_rows as find_late_rows
 from shoplytics.plans import tables as T
 
 
@@ -36,6 +37,22 @@ def refund_rates_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.refund_rates(it, by=["quarter"])
 
 
+def payment_method_refund_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refund rate per payment method, highest first."""
+    return (P.method_refund_rates(T.headers(spark, data_dir))
+            .orderBy(F.desc("refund_rate"), "payment_method"))
+
+
+def late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases dated 20 to 400 days before a neighbour in input order."""
+    return find_late_rows(T.headers(spark, data_dir, row_no=True))
+
+
+def bought_together_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each product, the ten products most often bought with it in one purchase."""
+    return P.bought_together(T.headers(spark, data_dir), T.catalog(spark, data_dir))
+
+
 def quarterly_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.quarterly_categories(T.items(spark, data_dir, row_no=False))
 

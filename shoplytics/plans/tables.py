@@ -44,6 +44,11 @@ def items(spark: SparkSession, data_dir: str, row_no: bool = True) -> DataFrame:
     return purchase_items(headers, catalog(spark, data_dir))
 
 
+def headers(spark: SparkSession, data_dir: str, row_no: bool = False) -> DataFrame:
+    """Purchases of the current export with their items still inside."""
+    return purchase_headers(shoppers(spark, data_dir, row_no=row_no))
+
+
 def category_domain(spark: SparkSession, data_dir: str) -> list[str]:
     """Every category an item can carry: the catalog's categories plus 未知.
 
