@@ -25,7 +25,7 @@ from shoplytics.plans import segments as SP
 from shoplytics.plans import tables as T
 from shoplytics.session import materialize
 from shoplytics.sources import sinks
-from shoplytics.sources.exports import shopper_columns, with_row_no
+from shoplytics.sources.exports import merge_folder, shopper_columns, unreadable_files, with_row_no
 
 
 # --- quality and cleaning -----------------------------------------------------
@@ -183,3 +183,16 @@ def run_next_category(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
                                     os.path.join(out_dir, "quality")),
         "expected": sinks.write_parquet(C.next_categories(purchases), os.path.join(out_dir, "expected")),
     }
+
+
+# --- folders of export files -------------------------------------------------
+
+def run_export_folder(spark: SparkSession, folder: str, out_dir: str) -> dict:
+    """Write the files of a folder as one table, and the names of those that cannot be read."""
+    skipped = spark.createDataFrame([(name,) for name in unreadable_files(spark, folder)], "file string")
+    merged = os.path.join(out_dir, "merged")
+    merge_folder(spark, folder).write.mode("overwrite").parquet(merged)  # every column the files have
+    return {
+        "merged": merged,
+        "skipped": sinks.write_json(skipped, os.path.join(out_dir, "skipped")),
+    }

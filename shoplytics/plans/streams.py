@@ -1,5 +1,9 @@
 """Streaming queries: run the stream over the export until all files present
-are read, then return the published counts."""
+are read, then return the published result.
+
+Each query takes an optional ``state_dir``. A later call with the same folder reads
+only files that arrived since; without one, every call starts anew.
+"""
 
 from __future__ import annotations
 
@@ -10,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplytics.plans import tables as T
 from shoplytics.session import scratch_root
 from shoplytics.streaming import counts as S
+from shoplytics.streaming import intake
 
 
-def _run(spark: SparkSession, data_dir: str, name: str, aggregate) -> DataFrame:
-    root = scratch_root(spark, name)
+def _run(spark: SparkSession, data_dir: str, name: str, aggregate, state_dir: str | None) -> DataFrame:
+    root = state_dir or scratch_root(spark, name)
     stream = S.export_stream(spark, T.table_path(data_dir, T.SHOPPERS))
     out = os.path.join(root, "result")
     q = S.run_counts(stream, aggregate, out, os.path.join(root, "checkpoint"))
@@ -21,20 +26,27 @@ def _run(spark: SparkSession, data_dir: str, name: str, aggregate) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def stream_period_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_period_counts(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     cat = T.catalog(spark, data_dir)
-    return _run(spark, data_dir, "stream_period_counts", lambda s: S.period_counts(s, cat))
+    return _run(spark, data_dir, "stream_period_counts", lambda s: S.period_counts(s, cat), state_dir)
 
 
-def stream_refund_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_refund_counts(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     cat = T.catalog(spark, data_dir)
-    return _run(spark, data_dir, "stream_refund_counts", lambda s: S.refund_counts(s, cat))
+    return _run(spark, data_dir, "stream_refund_counts", lambda s: S.refund_counts(s, cat), state_dir)
 
 
-def stream_high_value_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_high_value_payments(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     cat = T.catalog(spark, data_dir)
-    return _run(spark, data_dir, "stream_high_value_payments", lambda s: S.high_value_payments(s, cat))
+    return _run(spark, data_dir, "stream_high_value_payments", lambda s: S.high_value_payments(s, cat), state_dir)
+
+
+def stream_gender_counts(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    return _run(spark, data_dir, "stream_gender_counts", S.gender_counts, state_dir)
 
 
-def stream_gender_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run(spark, data_dir, "stream_gender_counts", S.gender_counts)
+def purchase_intake_job(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Every purchase that has arrived, each different export row once."""
+    root = state_dir or scratch_root(spark, "purchase_intake")
+    intake.take_in(S.export_stream(spark, T.table_path(data_dir, T.SHOPPERS)), root).awaitTermination()
+    return spark.read.parquet(os.path.join(root, intake.PURCHASES)).drop("batch")

@@ -112,6 +112,23 @@ def scan_parquet(spark: SparkSession, path: str, tolerant: bool = True) -> DataF
     return spread(df)
 
 
+def unreadable_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the ``*.parquet`` files at ``path`` that a tolerant scan skips."""
+    readable = _file_schemas(spark, path, tolerant=True)
+    return [name for name in _file_names(spark, path) if name not in readable]
+
+
+def merge_folder(spark: SparkSession, path: str) -> DataFrame:
+    """The files of an export folder as one table, matched by column name.
+
+    Absent columns are null, differing types widen, NaN becomes null, and files
+    that cannot be read are skipped (:func:`unreadable_files` names them).
+    """
+    df = scan_parquet(spark, path).drop("file_path", "row_index")
+    return df.select(*[nan_to_null(F.col(f.name)).alias(f.name) if isinstance(f.dataType, DoubleType) else F.col(f.name)
+                       for f in df.schema])
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin rows over all cores when the scan yields fewer splits than cores.
 
