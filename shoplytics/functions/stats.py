@@ -1,4 +1,4 @@
-"""Numeric helpers: NaN handling, percentages and quartile fences."""
+"""Numeric helpers: NaN handling, percentages and ratios."""
 
 from __future__ import annotations
 
@@ -29,24 +29,3 @@ def pct(part: Column, whole: Column) -> Column:
 def ratio(part: Column, whole: Column) -> Column:
     """part / whole as double, null when whole is 0."""
     return F.try_divide(part.cast("double"), whole.cast("double"))
-
-
-def exact_quantiles(c: Column, qs: list[float]) -> Column:
-    """Linearly interpolated quantiles at position (n - 1) * q of the non-null values.
-
-    ``percentile`` keeps one counter per distinct value; it is exact and merges
-    partial buffers map-side. For columns with an unbounded number of distinct
-    values use :func:`approx_quantiles` instead.
-    """
-    return F.percentile(c, F.array(*[F.lit(float(q)) for q in qs]))
-
-
-def approx_quantiles(c: Column, qs: list[float], accuracy: int = 10000) -> Column:
-    """Quantiles that are actual column values within rank error n / accuracy."""
-    return F.percentile_approx(c, [float(q) for q in qs], accuracy).cast("array<double>")
-
-
-def fences(q1: Column, q3: Column, k: float = 1.5) -> tuple[Column, Column]:
-    """Interquartile fences (q1 - k*IQR, q3 + k*IQR)."""
-    iqr = q3 - q1
-    return q1 - F.lit(k) * iqr, q3 + F.lit(k) * iqr

@@ -20,7 +20,7 @@ from shoplytics.functions.dates import parse_wallclock
 from shoplytics.functions.stats import is_missing, nan_to_null, pct
 from shoplytics.operators.ordering import first_of_key
 from shoplytics.operators.quality import USER_KEY, quartiles
-from shoplytics.session import checkpoint_dir
+from shoplytics.session import materialize
 from shoplytics.sources.exports import shopper_columns
 
 REQUIRED = ["income", "login_history", "purchase_history"]
@@ -112,13 +112,6 @@ def drop_outliers(df: DataFrame, col: str = "income", k: float = 1.5,
     return df.where(~_outside(col, fences[col]))
 
 
-def _stable(df: DataFrame) -> DataFrame:
-    """Cut the lineage at a step boundary when a shared checkpoint folder is set."""
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df
-
-
 def clean(df: DataFrame, threshold: float = 0.1, k: float = 1.5) -> tuple[DataFrame, DataFrame]:
     """Run the six steps; returns (cleaned rows, audit log).
 
@@ -136,7 +129,7 @@ def clean(df: DataFrame, threshold: float = 0.1, k: float = 1.5) -> tuple[DataFr
     rows_before = df.count()
 
     # 1. dedupe
-    step1 = _stable(dedupe(df))
+    step1 = materialize(dedupe(df))
     n1 = step1.count()
     removed("dedupe", None, rows_before, n1)
 

@@ -126,6 +126,9 @@ def histograms(df: DataFrame, bins: dict[str, int]) -> DataFrame:
                         F.coalesce("count", F.lit(0)).cast("bigint").alias("count")))
 
 
+KERNEL_REACH = 39  # bandwidths beyond which the normal density is 0 in double precision
+
+
 def density_curves(df: DataFrame, bins: dict[str, int], points: int = 200) -> DataFrame:
     """Density curves of several columns from one range pass and one value pass."""
     spark = df.sparkSession
@@ -145,15 +148,20 @@ def density_curves(df: DataFrame, bins: dict[str, int], points: int = 200) -> Da
         params, "column_name string, lo double, step double, h double, norm double, scale double"))
     values = (_stacked(df, [c for c, *_ in params]).groupBy("column_name", "v")
               .agg(F.count(F.lit(1)).alias("m")).join(p, "column_name"))
-    # One generated row per (value, grid point); the kernel is a plain
+    # One generated row per value and grid point near it; the kernel is a plain
     # column expression, so it runs in generated code before the partial sum.
+    reach, offset = F.col("h") * KERNEL_REACH, F.col("v") - F.col("lo")
+    first = F.greatest(F.lit(0), F.ceil((offset - reach) / F.col("step")))
+    last = F.least(F.lit(points - 1), F.floor((offset + reach) / F.col("step")))
+    near = F.when(first <= last, F.sequence(first.cast("int"), last.cast("int")))
     contrib = (values.select("column_name", "v", "m", "lo", "step", "h", "norm", "scale",
-                             F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("p"))
-               .select("column_name", "p", "lo", "step", "norm", "scale",
+                             F.explode(near).alias("p"))
+               .select("column_name", "p", "norm",
                        (F.col("m") * F.exp(F.lit(-0.5) * F.pow(
                            (F.col("lo") + F.col("p") * F.col("step") - F.col("v")) / F.col("h"), 2))).alias("c")))
-    dens = (contrib.groupBy("column_name", "p", "lo", "step", "scale")
-            .agg((F.sum("c") * F.first("norm")).alias("density")))
+    sums = contrib.groupBy("column_name", "p").agg((F.sum("c") * F.first("norm")).alias("density"))
+    grid = p.select("column_name", "lo", "step", "scale", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("p"))
+    dens = grid.join(sums, ["column_name", "p"], "left").fillna(0.0, ["density"])
     return dens.select("column_name", (F.col("p") + 1).cast("int").alias("point"),
                        (F.col("lo") + F.col("p") * F.col("step")).alias("x"), "density",
                        (F.col("density") * F.col("scale")).alias("scaled_count"))

@@ -17,7 +17,6 @@ from shoplytics.operators.quantiles import exact_quantiles_multi
 METRICS = ["income", "avg_session_duration", "login_count", "purchase_items_count", "avg_price"]
 DESCRIBE_COLUMNS = ["age", "income", "avg_session_duration", "login_count",
                     "purchase_items_count", "avg_price"]
-PERSONAL_COLUMNS = ["fullname", "email", "address"]
 STAT_NAMES = ["count", "mean", "stddev", "min", "q25", "q50", "q75", "max"]
 
 

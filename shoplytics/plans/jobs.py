@@ -18,7 +18,7 @@ from shoplytics.operators import purchases as P
 from shoplytics.operators import quality as Q
 from shoplytics.operators import rules as R
 from shoplytics.operators import sequences as S
-from shoplytics.operators.cleaning import _stable, clean
+from shoplytics.operators.cleaning import clean
 from shoplytics.plans import distributions as DP
 from shoplytics.plans import patterns as PP
 from shoplytics.plans import segments as SP
@@ -83,7 +83,7 @@ def run_distributions(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
         m = part if m is None else m.unionByName(part)
         g = df.select("gender")
         genders = g if genders is None else genders.unionByName(g)
-    m = _stable(m)
+    m = materialize(m)
     return {name: sinks.write_csv(fig, os.path.join(out_dir, name), skip_empty=False)
             for name, fig in DP.distribution_figures(m, genders).items()}
 
@@ -114,7 +114,7 @@ def run_purchase_patterns(spark: SparkSession, data_dir: str, out_dir: str) -> d
     The item table is cut from its lineage once (shared checkpoint folder) and
     every output is derived from it.
     """
-    items = _stable(all_items(spark, data_dir))
+    items = materialize(all_items(spark, data_dir))
     out: dict = {}
 
     def csv(name: str, df: DataFrame):

@@ -112,11 +112,6 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned(spark, data_dir)[1]
 
 
-def quality_cleaning_job_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned table the quality and cleaning job writes."""
-    return cleaned(spark, data_dir)[0]
-
-
 def quality_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = Q.quality_report(T.shoppers(spark, data_dir))
     rows, _ = C.clean(T.shoppers(spark, data_dir))

@@ -12,8 +12,6 @@ from shoplytics.plans import tables as T
 from shoplytics.session import materialize
 from shoplytics.sources import exports as E
 
-SUMMARY_COLUMNS = ["purchase_category", "purchase_items_count", "avg_price",
-                   "avg_session_duration", "login_count"]
 JSON_COLUMNS = ["purchase_history", "login_history"]
 
 
@@ -128,7 +126,9 @@ def high_value_selection(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 
 
 def high_value_selection_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return high_value_selection(spark, data_dir)[0]
+    """Users above all five means, over both exports, without name, email and address."""
+    m = both_exports_summarized(spark, data_dir)
+    return G.high_value_users(m, thresholds=G.thresholds_of(m))
 
 
 # --- reference SQL (DuckDB) stating what the segment queries return -------------

@@ -1,3 +1,5 @@
+import math
+
 import pytest
 
 from shoplytics.operators import distributions as D
@@ -99,3 +101,12 @@ def test_fused_figures_equal_single_column(spark):
     assert fd.keys() == sd.keys()
     for k in fd:
         assert fd[k] == pytest.approx(sd[k])
+
+
+def test_density_between_far_values(spark):
+    rows = [(float(i % 7),) for i in range(20000)] + [(1e6,)]
+    df = spark.createDataFrame(rows, "x double")
+    got = {r.point: r.density for r in D.density_curves(df, {"x": 10}, points=40).collect()}
+    direct = {r.point: r.density for r in D.density_curve(df, "x", 10, points=40).collect()}
+    assert len(got) == 40 and got[20] == 0.0
+    assert all(math.isclose(got[p], direct[p], rel_tol=1e-9, abs_tol=1e-300) for p in direct)
