@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from .words import held_out, letter_words, sample_share
 
 HASH_BITS = 18
 STEM_LETTERS = (4, 5, 6)
+TERM_RANGES = 32
 TRAINING_DOCS = 20_000
 TOXIC_SCORE = 0.7
 
@@ -87,13 +89,54 @@ def hashed_terms(texts: pa.Array, known: np.ndarray | None = None) -> tuple[np.n
     return pairs >> HASH_BITS, pairs & (1 << HASH_BITS) - 1
 
 
+def terms_beside(training: DataFrame, leads: dict[int, float], min_docs: int, min_deviation: float) -> DataFrame:
+    """Terms whose toxic share, among the documents with one of the ``leads``, is far from that lead's own share.
+
+    Each group counts one range of terms over all documents, so pairs of terms are never written.
+    """
+    width = (1 << HASH_BITS) // TERM_RANGES
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, docs = batch.column("terms"), np.arange(batch.num_rows)
+            terms = found.flatten()
+            pieces = np.repeat(docs, pc.list_value_length(found)) * TERM_RANGES + terms.to_numpy() // width
+            bounds = np.searchsorted(pieces, np.arange(batch.num_rows * TERM_RANGES + 1)).astype(np.int32)
+            owners = pa.array(np.repeat(docs, TERM_RANGES))
+            yield pa.record_batch([pa.array(np.tile(np.arange(TERM_RANGES), batch.num_rows)), batch.column("toxic").take(owners), batch.column("leads").take(owners),
+                                   pa.ListArray.from_arrays(pa.array(bounds), terms)], ["range", "toxic", "leads", "terms"])
+
+    def counted(pieces: pa.Table) -> pa.Table:
+        found, held = (pieces.column(name).combine_chunks() for name in ("terms", "leads"))
+        sizes, first = pc.list_value_length(found).to_numpy().astype(np.int64), pieces.column("range")[0].as_py() * width
+        begins = np.cumsum(sizes) - sizes
+        codes = (found.flatten().to_numpy() - first) * 2 + np.repeat(pieces.column("toxic").to_numpy(), sizes)
+        holders, held = np.repeat(np.arange(len(held)), pc.list_value_length(held)), held.flatten().to_numpy()
+        order = np.argsort(held, kind="stable")
+        present, starts = np.unique(held[order], return_index=True)
+        telling = np.zeros(width, bool)
+        for lead, docs in zip(present.tolist(), np.split(holders[order], starts[1:])):
+            share, counts = leads[lead], sizes[docs]
+            ends = np.cumsum(counts)
+            at = np.repeat(begins[docs] - (ends - counts), counts) + np.arange(ends[-1])
+            harmless, toxic = np.bincount(codes[at], minlength=2 * width).reshape(width, 2).T
+            n = harmless + toxic
+            telling |= (n >= min_docs) & (np.abs(toxic - n * share) >= min_deviation * np.sqrt(n * share * (1 - share)))
+        return pa.table({"term": first + np.flatnonzero(telling)})
+
+    held = training.select("toxic", "terms", F.array_intersect("terms", F.lit(list(leads))).alias("leads")).where(F.size("leads") > 0)
+    return held.mapInArrow(split, "range bigint, toxic int, leads array<bigint>, terms array<bigint>").groupBy("range").applyInArrow(counted, "term bigint")
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = TRAINING_DOCS, min_docs: int = 5,
-                 min_deviation: float = 3.0, factors: int = 4) -> FactorizationMachine:
+                 min_deviation: float = 3.0, factors: int = 4, min_pair_deviation: float = 4.0) -> FactorizationMachine:
     """Learn from ``text`` of ``docs`` and ``toxic`` (0 or 1) of ``labels``, matched by ``doc_id``.
 
     Training takes the labelled documents, or a sample of about ``max_docs`` of
     them where there are more. The model keeps the terms of at least ``min_docs``
     documents whose toxic share is ``min_deviation`` standard errors from the mean.
+    It also keeps those that tell only beside such a term: among the documents with
+    that term, their toxic share is ``min_pair_deviation`` standard errors from its own.
     """
     usable = labels.where("toxic in (0, 1)").select("doc_id", "toxic").distinct()
     chosen = usable.where(sample_share("doc_id", usable.count(), max_docs))
@@ -109,10 +152,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = TRAINING_DO
     total, toxic = training.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     mean = toxic / max(total, 1)
     deviation = (F.col("toxic") - F.col("n") * mean) / F.sqrt(F.col("n") * mean * (1 - mean))
-    telling = (training.select("toxic", F.explode("terms").alias("term")).groupBy("term")
-               .agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic"))
-               .where((F.col("n") >= min_docs) & (F.abs(deviation) >= min_deviation)) if 0 < mean < 1 else training.selectExpr("0 AS term").limit(0))
-    known = np.sort(np.array([row.term for row in telling.select("term").collect()], np.int64))
+    alone = (training.select("toxic", F.explode("terms").alias("term")).groupBy("term")
+             .agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic"))
+             .where((F.col("n") >= min_docs) & (F.abs(deviation) >= min_deviation)).collect() if 0 < mean < 1 else [])
+    # No part of a term's documents can deviate further than the root of its toxic or of its other documents.
+    leads = {row.term: row.toxic / row.n for row in alone if 0 < row.toxic < row.n and max(row.toxic, row.n - row.toxic) >= min_pair_deviation ** 2}
+    beside = terms_beside(training, leads, min_docs, min_pair_deviation).collect() if leads else []
+    known = np.array(sorted({row.term for row in alone + beside}), np.int64)
     start = np.random.default_rng(7).normal(0, 0.01, (len(known), factors))
     model = FactorizationMachine(known, np.zeros(len(known)), start, 0.0 if 0 < mean < 1 else 500.0 * (2 * mean - 1))
     if len(known):

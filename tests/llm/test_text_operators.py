@@ -168,6 +168,16 @@ def test_toxicity_learns_from_labels(spark):
     assert all(0 <= r.toxicity <= 1 for r in score_toxicity(docs, fit_toxicity(docs, labels.limit(0))).collect())
 
 
+def test_toxicity_learns_words_that_are_toxic_only_together(spark):
+    # Made-up posts: "moron" is toxic alone, "vermin" only beside "martians".
+    marks = {"moron": 5, "martians": 3, "vermin": 19}
+    held = [{word for word, every in marks.items() if i % every == 0} for i in range(2000)]
+    toxic = ["moron" in words or {"martians", "vermin"} <= words for words in held]
+    docs = texts(spark, [" ".join(["some", "post", *sorted(words)]) for words in held])
+    labels = spark.createDataFrame([(i, int(t)) for i, t in enumerate(toxic)], "doc_id bigint, toxic int")
+    assert [r.toxicity >= 0.7 for r in sorted(score_toxicity(docs, fit_toxicity(docs, labels)).collect())] == toxic
+
+
 def test_unknown_words_are_told_by_their_letters(spark):
     known = spark.createDataFrame([(1, "the weather thing", "en"), (2, "über schöne mädchen", "de"), (3, "x", None)], "doc_id bigint, text string, lang string")
     rows = identify_language(texts(spark, ["the", "schönes", "weathering", None, "12 !"]), fit_languages(known)).collect()
