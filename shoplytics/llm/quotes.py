@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from .storage import store
 
 #: Quote marks at the start of a line, and a line that announces a quotation.
 QUOTE_MARKS, ANNOUNCEMENT = r"^(?:[ \t]?>)+", r"(?i)^.{0,200}\b(?:wrote|writes):\s*$"
+BLOCK_NUMBERS = 1000  # message numbers searched together for the writer of a passage
 
 
 def _lines(text: Column) -> Column:
@@ -26,8 +28,8 @@ def link_quotations(messages: DataFrame, group_col: str = "conv_id", order_col:
 
     Messages of a ``group_col`` (a mailing list, an inbox, a conversation) are
     numbered by ``order_col``. A passage is a line, compared without quote marks,
-    case and extra white space; its original is the first message that wrote it
-    unquoted. A message answers the earlier message from which it quotes most
+    case and extra white space; its original is the latest earlier message that
+    wrote it unquoted. A message answers the earlier message from which it quotes most
     characters, counting only passages at the lowest quote level that leads to
     any; of equal ones the latest.
 
@@ -47,8 +49,17 @@ def link_quotations(messages: DataFrame, group_col: str = "conv_id", order_col:
                      .where("level >= 0 AND passage != ''")
                      .select("g", "n", "level", F.sha1("passage").alias("passage"), F.length("passage").alias("size")), "passages")
 
-    originals = passages.where("level = 0").groupBy("g", "passage").agg(F.min("n").alias("original"))
-    quoted = passages.where("level > 0").join(originals, ["g", "passage"]).where("original < n")
+    # The last writer so far, within a block of numbers and then from the blocks before it, so that no task holds a frequent passage.
+    # Of one message, quotations come before what it wrote.
+    block = F.floor(F.col("n") / BLOCK_NUMBERS) if isinstance(passages.schema["n"].dataType, NumericType) else F.lit(0)
+    written = F.max(F.when(F.col("level") == 0, F.col("n")))
+    blocked = passages.groupBy("g", "passage", block.alias("block"), "n", "level").agg(F.sum("size").alias("size"))
+    within = Window.partitionBy("g", "passage", "block").orderBy("n", F.desc("level")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy("g", "passage").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = blocked.groupBy("g", "passage", "block").agg(written.alias("last")).withColumn("carried", F.max("last").over(earlier)).where("carried IS NOT NULL")
+    quoted = (blocked.withColumn("latest", written.over(within)).where("level > 0")
+              .join(carried.select("g", "passage", "block", "carried"), ["g", "passage", "block"], "left")
+              .withColumn("original", F.coalesce("latest", "carried")).where("original IS NOT NULL"))
     sizes = quoted.groupBy("g", "n", "level", "original").agg(F.sum("size").alias("size"))
     answers = sizes.groupBy("g", "n").agg(F.max(F.struct(-F.col("level"), "size", "original")).alias("best")).select(
         "g", "n", F.col("best.original").alias("reply_to"))

@@ -192,3 +192,10 @@ def test_quotations_lead_to_the_message_answered(spark):
     assert len(rows) == 8
     assert got == {(1, mails[0][2], None, 1, 0), (2, "Yes.\n", 1, 1, 1), (3, "Fine", 2, 1, 2), (4, "Which plan?", 1, 1, 1),
                    (5, "", None, 5, 0), (6, "", None, 6, 0), (7, "alone", None, 7, 0)}
+
+
+def test_a_repeated_passage_leads_to_its_latest_writer(spark):
+    # Made-up thread; the last two numbers lie far from the others.
+    mails = [(1, "Today?"), (2, "Yes.\n> Today?"), (3, "Good.\n> Yes."), (4, "Yes.\n> Good."), (5, "Fine.\n> Yes."), (6, "Yes.\n> Yes."), (5000, "Late.\n> Yes."), (9000, "> Good.")]
+    rows = link_quotations(spark.createDataFrame([("c", *mail) for mail in mails], "conv_id string, turn int, text string")).collect()
+    assert {r.turn: r.reply_to for r in rows} == {1: None, 2: 1, 3: 2, 4: 3, 5: 4, 6: 4, 5000: 6, 9000: 3}
