@@ -41,3 +41,26 @@ def new_file(uri: str) -> Iterator[fs.NativeFile]:
     with files.open_output_stream(partial, compression=None) as out:
         yield out
     files.move(partial, place)
+
+
+def store_once(df: DataFrame, purpose: str) -> DataFrame:
+    """``store`` for a step among many: its shuffle files go as soon as it is written, and ``discard`` removes it."""
+    conf, key = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(key, "false")
+    conf.set(key, "true")
+    try:
+        path = scratch_root(df.sparkSession, purpose)
+        df.write.parquet(path)
+    finally:
+        conf.set(key, before)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    table.stored_at = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that ``store_once`` wrote and that nothing reads any more."""
+    for table in tables:
+        spark = table.sparkSession
+        path = spark._jvm.org.apache.hadoop.fs.Path(table.stored_at)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
