@@ -277,7 +277,7 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", length: int = 200, c
 
     def shortened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own = dict(zip(rest.columns, batch.column("row").flatten()))
+            own = dict(zip(columns, batch.column("row").flatten()))
             texts, sizes, removed = [], [], []
             for whole, runs in zip(own[text_col], batch.column("runs")):
                 whole, kept, last, spans_here = whole.as_py(), [], 0, []
