@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -12,12 +13,12 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .storage import store
+from .storage import discard, store_once
 from .tokens import row_slices
 from .words import held_out, letter_words, sample_share
 
 HASH_BITS = 18
-STEM_LETTERS = (4, 5, 6)
+STEM_LETTERS = (4, 5, 6, 7, 8)
 TERM_RANGES = 32
 TRAINING_DOCS = 20_000
 TOXIC_SCORE = 0.7
@@ -89,88 +90,123 @@ def hashed_terms(texts: pa.Array, known: np.ndarray | None = None) -> tuple[np.n
     return pairs >> HASH_BITS, pairs & (1 << HASH_BITS) - 1
 
 
-def terms_beside(training: DataFrame, leads: dict[int, float], min_docs: int, min_deviation: float) -> DataFrame:
-    """Terms whose toxic share, among the documents with one of the ``leads``, is far from that lead's own share.
+def evidence(toxic: np.ndarray, n: np.ndarray, share: float) -> np.ndarray:
+    """How surprising ``toxic`` of ``n`` documents are where ``share`` of them is expected.
+
+    By Chernoff's bound, chance alone gives so uneven a split with a probability of at most exp(-evidence).
+    """
+    with np.errstate(divide="ignore", invalid="ignore"):
+        found = toxic / n
+        parts = (np.where(f > 0, f * np.log(f / s), 0) for f, s in ((found, share), (1 - found, 1 - share)))
+        return np.where(n > 0, n * sum(parts), 0)
+
+
+def terms_beside(training: DataFrame, leads: dict[int, float], least: float) -> DataFrame:
+    """Terms whose toxic share, among the documents with one of the ``leads``, differs from that lead's own with ``least`` evidence.
 
     Each group counts one range of terms over all documents, so pairs of terms are never written.
     """
-    width = (1 << HASH_BITS) // TERM_RANGES
+    width, known = (1 << HASH_BITS) // TERM_RANGES, np.array(sorted(leads), np.int64)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, docs = batch.column("terms"), np.arange(batch.num_rows)
-            terms = found.flatten()
-            pieces = np.repeat(docs, pc.list_value_length(found)) * TERM_RANGES + terms.to_numpy() // width
-            bounds = np.searchsorted(pieces, np.arange(batch.num_rows * TERM_RANGES + 1)).astype(np.int32)
-            owners = pa.array(np.repeat(docs, TERM_RANGES))
-            yield pa.record_batch([pa.array(np.tile(np.arange(TERM_RANGES), batch.num_rows)), batch.column("toxic").take(owners), batch.column("leads").take(owners),
-                                   pa.ListArray.from_arrays(pa.array(bounds), terms)], ["range", "toxic", "leads", "terms"])
+            docs, terms = _flat(batch.column("terms"))
+            telling = np.isin(terms, known)
+            held = np.bincount(docs[telling], minlength=batch.num_rows) > 0
+            kept, numbers = np.flatnonzero(held), np.cumsum(held) - 1
+            leads_of = _listed(numbers[docs[telling]], terms[telling], len(kept))
+            docs, terms = numbers[docs[held[docs]]], terms[held[docs]]
+            owners = pa.array(np.repeat(np.arange(len(kept)), TERM_RANGES))
+            yield pa.record_batch([pa.array(np.tile(np.arange(TERM_RANGES), len(kept))), batch.column("toxic").take(pa.array(kept)).take(owners), leads_of.take(owners),
+                                   _listed(docs * TERM_RANGES + terms // width, terms, len(owners))], ["range", "toxic", "leads", "terms"])
 
     def counted(pieces: pa.Table) -> pa.Table:
-        found, held = (pieces.column(name).combine_chunks() for name in ("terms", "leads"))
-        sizes, first = pc.list_value_length(found).to_numpy().astype(np.int64), pieces.column("range")[0].as_py() * width
+        docs, terms = _flat(pieces.column("terms").combine_chunks())
+        holders, held = _flat(pieces.column("leads").combine_chunks())
+        first, sizes = pieces.column("range")[0].as_py() * width, np.bincount(docs, minlength=len(pieces))
         begins = np.cumsum(sizes) - sizes
-        codes = (found.flatten().to_numpy() - first) * 2 + np.repeat(pieces.column("toxic").to_numpy(), sizes)
-        holders, held = np.repeat(np.arange(len(held)), pc.list_value_length(held)), held.flatten().to_numpy()
+        codes = (terms - first) * 2 + pieces.column("toxic").to_numpy()[docs]
         order = np.argsort(held, kind="stable")
         present, starts = np.unique(held[order], return_index=True)
         telling = np.zeros(width, bool)
         for lead, docs in zip(present.tolist(), np.split(holders[order], starts[1:])):
-            share, counts = leads[lead], sizes[docs]
+            counts = sizes[docs]
             ends = np.cumsum(counts)
             at = np.repeat(begins[docs] - (ends - counts), counts) + np.arange(ends[-1])
             harmless, toxic = np.bincount(codes[at], minlength=2 * width).reshape(width, 2).T
-            n = harmless + toxic
-            telling |= (n >= min_docs) & (np.abs(toxic - n * share) >= min_deviation * np.sqrt(n * share * (1 - share)))
+            telling |= evidence(toxic, harmless + toxic, leads[lead]) >= least
         return pa.table({"term": first + np.flatnonzero(telling)})
 
-    held = training.select("toxic", "terms", F.array_intersect("terms", F.lit(list(leads))).alias("leads")).where(F.size("leads") > 0)
-    return held.mapInArrow(split, "range bigint, toxic int, leads array<bigint>, terms array<bigint>").groupBy("range").applyInArrow(counted, "term bigint")
+    return (training.select("toxic", "terms").mapInArrow(split, "range bigint, toxic int, leads array<int>, terms array<int>")
+            .groupBy("range").applyInArrow(counted, "term bigint"))
+
+
+def _flat(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """Row number and value of every list element."""
+    return np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy()), lists.flatten().to_numpy()
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = TRAINING_DOCS, min_docs: int = 5,
-                 min_deviation: float = 3.0, factors: int = 4, min_pair_deviation: float = 4.0) -> FactorizationMachine:
+def _listed(rows: np.ndarray, values: np.ndarray, size: int) -> pa.ListArray:
+    """Values as lists, by their ascending row numbers."""
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(rows, np.arange(size + 1)).astype(np.int32)), pa.array(values.astype(np.int32)))
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = TRAINING_DOCS, min_docs: int = 3,
+                 min_deviation: float = 4.0, factors: int = 4, chance: float = 0.01) -> FactorizationMachine:
     """Learn from ``text`` of ``docs`` and ``toxic`` (0 or 1) of ``labels``, matched by ``doc_id``.
 
     Training takes the labelled documents, or a sample of about ``max_docs`` of
     them where there are more. The model keeps the terms of at least ``min_docs``
     documents whose toxic share is ``min_deviation`` standard errors from the mean.
     It also keeps those that tell only beside such a term: among the documents with
-    that term, their toxic share is ``min_pair_deviation`` standard errors from its own.
+    that term their toxic share is so far from its own that, over all pairs of terms
+    tried, chance gives one such term with a probability of at most ``chance``.
+
+    Labels that contradict each other both count. Without labels, or with equal ones,
+    every document gets the same score.
     """
     usable = labels.where("toxic in (0, 1)").select("doc_id", "toxic").distinct()
     chosen = usable.where(sample_share("doc_id", usable.count(), max_docs))
 
     def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (s for batch in batches for s in row_slices(batch, "text")):
-            rows, found = hashed_terms(part.column("text"))
-            bounds = np.searchsorted(rows, np.arange(part.num_rows + 1)).astype(np.int32)
-            yield pa.record_batch([part.column("toxic"), pa.ListArray.from_arrays(pa.array(bounds), pa.array(found))], ["toxic", "terms"])
+            yield pa.record_batch([part.column("toxic"), _listed(*hashed_terms(part.column("text")), part.num_rows)], ["toxic", "terms"])
 
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", F.col("toxic").cast("int"))
-    training = store(rows.mapInArrow(terms, "toxic int, terms array<bigint>"), "toxicity-terms")
+    training = store_once(rows.mapInArrow(terms, "toxic int, terms array<int>"), "toxicity-terms")
     total, toxic = training.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     mean = toxic / max(total, 1)
     deviation = (F.col("toxic") - F.col("n") * mean) / F.sqrt(F.col("n") * mean * (1 - mean))
     alone = (training.select("toxic", F.explode("terms").alias("term")).groupBy("term")
              .agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic"))
              .where((F.col("n") >= min_docs) & (F.abs(deviation) >= min_deviation)).collect() if 0 < mean < 1 else [])
-    # No part of a term's documents can deviate further than the root of its toxic or of its other documents.
-    leads = {row.term: row.toxic / row.n for row in alone if 0 < row.toxic < row.n and max(row.toxic, row.n - row.toxic) >= min_pair_deviation ** 2}
-    beside = terms_beside(training, leads, min_docs, min_pair_deviation).collect() if leads else []
+    least = math.log(max(len(alone), 1) * (1 << HASH_BITS) / chance)
+    # No part of a term's documents can differ more from the whole than its toxic ones alone, or its other ones.
+    leads = {row.term: row.toxic / row.n for row in alone if 0 < row.toxic < row.n
+             and max(row.toxic * math.log(row.n / row.toxic), (row.n - row.toxic) * math.log(row.n / (row.n - row.toxic))) >= least}
+    beside = terms_beside(training, leads, least).collect() if leads else []
     known = np.array(sorted({row.term for row in alone + beside}), np.int64)
     start = np.random.default_rng(7).normal(0, 0.01, (len(known), factors))
     model = FactorizationMachine(known, np.zeros(len(known)), start, 0.0 if 0 < mean < 1 else 500.0 * (2 * mean - 1))
+
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            docs, terms = _flat(batch.column("terms"))
+            places = np.searchsorted(known, terms)
+            found = np.append(known, -1)[places] == terms
+            yield pa.record_batch([batch.column("toxic"), _listed(docs[found], places[found], batch.num_rows)], ["toxic", "terms"])
+
     if len(known):
-        kept = training.select("toxic", F.array_intersect("terms", F.lit(known.tolist())).alias("terms")).toPandas()
-        model.fit([np.searchsorted(known, np.sort(t)) for t in kept["terms"]], kept["toxic"].to_numpy())
+        kept = training.select("toxic", "terms").mapInArrow(placed, "toxic int, terms array<int>").toPandas()
+        model.fit([np.asarray(t, np.int64) for t in kept["terms"]], kept["toxic"].to_numpy())
+    discard(training)
     return model
 
 
 def score_toxicity(docs: DataFrame, model: FactorizationMachine, text_col: str = "text", score_col: str = "toxicity") -> DataFrame:
     """Add the probability that a text is toxic, from the whole text; it replaces a column of that name.
 
-    A null text is scored like an empty one.
+    A null text is scored like an empty one, and rows that repeat get equal scores.
     """
     kept = docs.drop(score_col)
     schema = kept.withColumn(score_col, F.lit(0.0)).schema
