@@ -16,7 +16,7 @@ from shoplytics.llm.contamination import find_contamination
 from shoplytics.llm.lines import dedup_lines
 from shoplytics.llm.packing import pack_documents
 from shoplytics.llm.simhash import near_duplicates
-from shoplytics.llm.storage import store
+from shoplytics.llm.storage import discard, store_once
 from shoplytics.llm.toxicity import TOXIC_SCORE, fit_toxicity, score_toxicity
 
 
@@ -32,15 +32,20 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies.
+
+    Rows that repeat an id are one document. Documents without an id all stay.
+    """
     kept = near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    return (docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+            .union(docs.where("doc_id is null")))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Leave out documents that hold an item of the benchmark."""
-    found = find_contamination(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Leave out documents that hold an item of the benchmark, whatever their id."""
+    keyed = docs.withColumn("text_key", F.md5("text"))
+    found = find_contamination(keyed, spark.read.parquet(f"{data_dir}/benchmark.parquet"), id_col="text_key")
+    return keyed.join(found.select("text_key").distinct(), "text_key", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -60,6 +65,10 @@ STAGES = [
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a folder, each result written before the next begins."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    before = None
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, data_dir), f"corpus-{name}")
+        docs = store_once(stage(spark, docs, data_dir), f"corpus-{name}")
+        if before is not None:
+            discard(before)
+        before = docs
     return docs
