@@ -4,21 +4,14 @@ Each user's items are ordered by ``(ts, row_no, pos)``. A pair (i, j) with i
 before j counts when the elapsed time, floored to whole days, is at most 30,
 i.e. ``ts_j < ts_i + 31 days``.
 
-Pairs are counted without enumerating them. Time is cut into chunks of
-``chunk_hours`` (a divisor of 31 * 24). For an item j in chunk d the earlier
-items that pair with it are
-
-* all earlier items of chunk d (in sort order),
-* every item of chunks d - m + 1 .. d - 1 (where m = 31 days / chunk width),
-  which are always less than 31 days before j,
-* the items of chunk d - m that are later than ts_j - 31 days.
-
-The middle term is a product of per-chunk category counts. The first and
-last terms come from one window per (user, chunk) over the chunk's own items
-(weight +1) merged with the items of chunk d - m shifted forward by 31 days
-(weight -1): a signed running count per category gives, for each j, the
-earlier own items minus the shifted items at or before ts_j. Hot users are
-therefore split into many small window partitions, and nothing is quadratic.
+Both are running totals over all items in the order of user and time. The rows
+are dealt to range partitions of that order, so a user with very many items, even
+of one moment, covers several partitions. Totals are run within each partition,
+and what a user has in earlier partitions is added from their sums.
+
+Pairs are never enumerated. Every item adds one to its category when it is
+bought and takes it away 31 days later. The running count of a category at an
+item is then the number of earlier items that pair with it.
 """
 
 from __future__ import annotations
@@ -31,52 +24,35 @@ from shoplytics.session import materialize
 WINDOW_DAYS = 31  # pairs count while the elapsed time is under 31 whole days
 ORDER = ["ts", "row_no", "pos"]
 
+_USER = ["_user", "_no_user"]  # equi-join key in which a null id is one user of its own
 
-def _epoch_seconds(ts: Column) -> Column:
-    """Seconds since 1970-01-01 of a wall-clock timestamp (no zone applied)."""
-    return (F.unix_date(F.to_date(ts)).cast("bigint") * 86400 + F.hour(ts) * 3600
-            + F.minute(ts) * 60 + F.floor(F.second(ts)).cast("bigint"))
 
+def _keyed(items: DataFrame, *columns: str | Column) -> DataFrame:
+    return items.select(F.coalesce("user_id", F.lit(0)).alias("_user"), F.col("user_id").isNull().alias("_no_user"), *columns)
 
-def _chunk(ts: Column, chunk_hours: int) -> Column:
-    return F.floor(_epoch_seconds(ts) / F.lit(chunk_hours * 3600)).cast("bigint")
 
-
-def _check_chunk(chunk_hours: int) -> int:
-    if (WINDOW_DAYS * 24) % chunk_hours:
-        raise ValueError("chunk_hours must divide 31 * 24")
-    return WINDOW_DAYS * 24 // chunk_hours
+def _user_id() -> Column:
+    return F.when(~F.col("_no_user"), F.col("_user")).alias("user_id")
 
 
-def _user_key(df: DataFrame) -> DataFrame:
-    """Equi-join key for user_id in which a null id is one user of its own."""
-    return (df.withColumn("_un", F.col("user_id").isNull())
-              .withColumn("_uk", F.coalesce(F.col("user_id"), F.lit(0).cast("bigint"))))
+def ordered_parts(rows: DataFrame, order: list[str], parts: int | None = None) -> DataFrame:
+    """Deal rows to range partitions of ``order``, whose number each gets as ``_part``; ``parts`` fixes how many."""
+    dealt = rows.repartitionByRange(parts, *order) if parts else rows.repartitionByRange(*order)
+    return materialize(dealt.withColumn("_part", F.spark_partition_id()))
 
 
-_UK = ["_uk", "_un"]
+def _before(order: str, *keys: str):
+    return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _user_id() -> Column:
-    return F.when(~F.col("_un"), F.col("_uk")).alias("user_id")
-
-
-def user_sequence(items: DataFrame, chunk_hours: int = 24) -> DataFrame:
-    """Number each user's items from 1 in (ts, row_no, pos) order.
-
-    Offsets come from per-(user, chunk) counts, so each window partition holds
-    one user's items of one chunk rather than all of a heavy user's items.
-    """
-    it = materialize(_user_key(items).select(*_UK, "ts", "row_no", "pos", "category")
-                     .withColumn("_chunk", _chunk(F.col("ts"), chunk_hours))
-                     .repartition(*_UK, "_chunk"))
-    counts = it.groupBy(*_UK, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*_UK).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*_UK, "_chunk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    w = Window.partitionBy(*_UK, "_chunk").orderBy(*ORDER)
-    return (it.join(offsets, [*_UK, "_chunk"])
-              .select(_user_id(), (F.row_number().over(w) + F.col("_off")).cast("bigint").alias("seq_no"),
-                      "ts", "row_no", "pos", "category"))
+def user_sequence(items: DataFrame, parts: int | None = None) -> DataFrame:
+    """Number each user's items from 1 in (ts, row_no, pos) order."""
+    rows = ordered_parts(_keyed(items, *ORDER, "category"), [*_USER, *ORDER], parts)
+    counts = rows.groupBy(*_USER, "_part").agg(F.count("*").alias("_n"))
+    offsets = counts.select(*_USER, "_part", F.coalesce(F.sum("_n").over(_before("_part", *_USER)), F.lit(0)).alias("_earlier"))
+    within = Window.partitionBy(*_USER, "_part").orderBy(*ORDER)
+    return (rows.join(offsets, [*_USER, "_part"])
+            .select(_user_id(), (F.row_number().over(within) + F.col("_earlier")).cast("bigint").alias("seq_no"), *ORDER, "category"))
 
 
 def _category_index(items: DataFrame) -> list[str]:
@@ -84,80 +60,59 @@ def _category_index(items: DataFrame) -> list[str]:
     return sorted(r[0] for r in items.select("category").distinct().collect())
 
 
-def pair_counts(items: DataFrame, per_user: bool = False, chunk_hours: int = 24,
-                categories: list[str] | None = None) -> DataFrame:
-    """Ordered category pairs within 31 days, summed over users or per user."""
-    m = _check_chunk(chunk_hours)
+def pair_counts(items: DataFrame, per_user: bool = False, categories: list[str] | None = None,
+                order: list[str] = ORDER, parts: int | None = None) -> DataFrame:
+    """Ordered category pairs within 31 days, summed over users or per user.
+
+    ``order`` starts with ``ts`` and puts every two items of a user in order.
+    """
+    spark, group = items.sparkSession, _USER if per_user else []
     cats = categories if categories is not None else _category_index(items)
-    spark = items.sparkSession
     if not cats:
-        schema = ("user_id bigint, " if per_user else "") + \
-            "antecedent string, consequent string, pair_count bigint"
-        return spark.createDataFrame([], schema)
-    k = len(cats)
+        return spark.createDataFrame([], ("user_id bigint, " if per_user else "") + "antecedent string, consequent string, pair_count bigint")
     # One row per category: its size is bounded by the catalog's category list.
-    lookup = spark.createDataFrame(list(enumerate(cats)), "cat_idx int, category string")
-    # The narrow item rows are written once to the checkpoint folder; the
-    # three branches below read them instead of decoding the exports again.
-    base = materialize(_user_key(items.join(F.broadcast(lookup), "category"))
-                       .select(*_UK, "ts", "row_no", "pos", "cat_idx")
-                       .withColumn("_chunk", _chunk(F.col("ts"), chunk_hours))
-                       .repartition(*_UK, "_chunk"))
-    group = _UK if per_user else []
-
-    # Chunk-level terms from per-(user, chunk, category) counts.
-    cc = base.groupBy(*_UK, "_chunk", "cat_idx").agg(F.count(F.lit(1)).alias("n"))
-    chunks = cc.select(*_UK, "_chunk").distinct()
-    user_cats = cc.select(*_UK, F.col("cat_idx").alias("a")).distinct()
-    markers = chunks.join(user_cats, _UK).select(*_UK, "_chunk", "a", F.lit(0).cast("bigint").alias("n"),
-                                                  F.lit(True).alias("marker"))
-    counted = cc.select(*_UK, "_chunk", F.col("cat_idx").alias("a"), "n", F.lit(False).alias("marker"))
-    full = Window.partitionBy(*_UK, "a").orderBy("_chunk").rangeBetween(-(m - 1), -1)
-    prior = (counted.unionByName(markers)
-             .select(*_UK, "_chunk", "a", "marker", F.sum("n").over(full).alias("n_a"))
-             .where(F.col("marker") & (F.col("n_a") > 0)).drop("marker"))
-    boundary = cc.select(*_UK, (F.col("_chunk") + m).alias("_chunk"), F.col("cat_idx").alias("a"),
-                         F.col("n").alias("n_a"))
-    earlier = prior.unionByName(boundary)
-    js = cc.select(*_UK, "_chunk", F.col("cat_idx").alias("b"), F.col("n").alias("n_b"))
-    chunk_terms = (js.join(earlier, [*_UK, "_chunk"])
-                     .select(*group, "a", "b", (F.col("n_b") * F.col("n_a")).alias("cnt")))
-
-    # Item-level terms: own earlier items minus boundary items at or before ts_j.
-    own = base.select(*_UK, "_chunk", "ts", "row_no", "pos", "cat_idx", F.lit(1).alias("w"))
-    shifted = base.select(*_UK, (F.col("_chunk") + m).alias("_chunk"),
-                          (F.col("ts") + F.expr(f"INTERVAL {WINDOW_DAYS} DAYS")).alias("ts"),
-                          "row_no", "pos", "cat_idx", F.lit(-1).alias("w"))
-    # Shifted rows sort before own rows at an equal time, so an item exactly
-    # 31 days earlier is subtracted (it does not pair).
-    order = Window.partitionBy(*_UK, "_chunk").orderBy(
-        "ts", "w", "row_no", "pos").rowsBetween(Window.unboundedPreceding, -1)
-    running = [F.coalesce(F.sum(F.when(F.col("cat_idx") == i, F.col("w"))).over(order), F.lit(0))
-               .alias(f"c{i}") for i in range(k)]
-    merged = own.unionByName(shifted).select(*_UK, "cat_idx", "w", *running).where(F.col("w") == 1)
-    per_item = (merged.groupBy(*group, F.col("cat_idx").alias("b"))
-                      .agg(*[F.sum(f"c{i}").alias(f"c{i}") for i in range(k)]))
-    stack = F.array(*[F.struct(F.lit(i).alias("a"), F.col(f"c{i}").alias("cnt")) for i in range(k)])
-    item_terms = per_item.select(*group, "b", F.inline(stack))
-
-    total = (item_terms.unionByName(chunk_terms)
-             .groupBy(*group, "a", "b").agg(F.sum("cnt").cast("bigint").alias("pair_count"))
-             .where(F.col("pair_count") > 0))
-    ant = F.broadcast(lookup.select(F.col("cat_idx").alias("a"), F.col("category").alias("antecedent")))
-    con = F.broadcast(lookup.select(F.col("cat_idx").alias("b"), F.col("category").alias("consequent")))
-    out = total.join(ant, "a").join(con, "b")
-    head = [_user_id()] if per_user else []
-    return out.select(*head, "antecedent", "consequent", "pair_count")
-
-
-def sequential_patterns(items: DataFrame, chunk_hours: int = 24) -> DataFrame:
+    lookup = spark.createDataFrame(list(enumerate(cats)), "category_no int, category string")
+    named = _keyed(items, *order, "category").join(F.broadcast(lookup), "category").drop("category")
+    # An item ends before another is bought in the same moment: exactly 31 days apart is no pair.
+    changes = named.withColumn("_change", F.lit(1)).unionByName(
+        named.withColumns({"_change": F.lit(-1), "ts": F.col("ts") + F.expr(f"INTERVAL {WINDOW_DAYS} DAYS")}))
+    in_time = ["ts", "_change", *order[1:]]
+    rows = ordered_parts(changes, [*_USER, *in_time], parts)
+
+    def per_category(value, name: str) -> list[Column]:
+        return [value(F.when(F.col("category_no") == i, F.col("_change"))).alias(f"{name}{i}") for i in range(len(cats))]
+
+    def summed(counted: DataFrame, value) -> DataFrame:
+        return counted.groupBy(*group, "category_no").agg(*[F.sum(value(f"n{i}")).alias(f"n{i}") for i in range(len(cats))])
+
+    earlier = Window.partitionBy(*_USER, "_part").orderBy(*in_time).rowsBetween(Window.unboundedPreceding, -1)
+    running = rows.select(*_USER, "category_no", "_change", *per_category(lambda x: F.sum(x).over(earlier), "n"))
+    within = summed(running.where("_change = 1"), F.col)
+
+    # A user's partitions are few; what is open from earlier ones meets each item of a later one.
+    bought = [F.count_if((F.col("category_no") == i) & (F.col("_change") == 1)).alias(f"b{i}") for i in range(len(cats))]
+    totals = rows.groupBy(*_USER, "_part").agg(*per_category(F.sum, "t"), *bought)
+    before = _before("_part", *_USER)
+    carried = totals.select("*", F.count("*").over(before).alias("_earlier"), *[F.sum(f"t{i}").over(before).alias(f"n{i}") for i in range(len(cats))])
+    met = carried.where("_earlier > 0").select(*_USER, *[f"n{i}" for i in range(len(cats))], F.inline(F.array(
+        *[F.struct(F.lit(i).alias("category_no"), F.col(f"b{i}").alias("_bought")) for i in range(len(cats))])))
+    across = summed(met.where("_bought > 0"), lambda name: F.col(name) * F.col("_bought"))
+
+    pairs = within.unionByName(across).select(*group, F.col("category_no").alias("b"), F.inline(F.array(
+        *[F.struct(F.lit(i).alias("a"), F.col(f"n{i}").alias("n")) for i in range(len(cats))])))
+    total = pairs.groupBy(*group, "a", "b").agg(F.sum("n").cast("bigint").alias("pair_count")).where("pair_count > 0")
+    first, second = (F.broadcast(lookup.toDF(number, name)) for number, name in (("a", "antecedent"), ("b", "consequent")))
+    return total.join(first, "a").join(second, "b").select(*([_user_id()] if per_user else []), "antecedent", "consequent", "pair_count")
+
+
+def sequential_patterns(items: DataFrame) -> DataFrame:
     """(antecedent, consequent, pair_count) over all users."""
-    return pair_counts(items, per_user=False, chunk_hours=chunk_hours)
+    return pair_counts(items)
 
 
-def per_user_sequence_counts(items: DataFrame, chunk_hours: int = 24) -> DataFrame:
+def per_user_sequence_counts(items: DataFrame) -> DataFrame:
     """(user_id, antecedent, consequent, pair_count)."""
-    return pair_counts(items, per_user=True, chunk_hours=chunk_hours)
+    return pair_counts(items, per_user=True)
 
 
 def top_sequences(patterns: DataFrame, n: int = 10) -> DataFrame:

@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from shoplytics.operators.sequences import pair_counts, user_sequence
+from shoplytics.operators.sequences import ORDER, ordered_parts, pair_counts, top_sequences, user_sequence
 
 SCHEMA = "user_id bigint, row_no bigint, pos int, ts timestamp_ntz, category string"
 
@@ -43,15 +43,15 @@ def brute(rows, per_user):
     return out
 
 
-@pytest.mark.parametrize("chunk_hours", [24, 6])
-def test_pairs_match_brute_force(spark, chunk_hours):
+@pytest.mark.parametrize("parts", [None, 7])
+def test_pairs_match_brute_force(spark, parts):
     rows = make_items(3)
     df = spark.createDataFrame(rows, SCHEMA)
-    got = {(r.antecedent, r.consequent): r.pair_count for r in pair_counts(df, chunk_hours=chunk_hours).collect()}
+    got = {(r.antecedent, r.consequent): r.pair_count for r in pair_counts(df, parts=parts).collect()}
     assert got == brute(rows, False)
     assert ("x", "y") in got and got[("x", "y")] == 1
     got_u = {(r.user_id, r.antecedent, r.consequent): r.pair_count
-             for r in pair_counts(df, per_user=True, chunk_hours=chunk_hours).collect()}
+             for r in pair_counts(df, per_user=True, parts=parts).collect()}
     assert got_u == brute(rows, True)
 
 
@@ -68,3 +68,20 @@ def test_user_sequence(spark):
         for i, r in enumerate(its, 1):
             exp[(r[1], r[2])] = i
     assert got == exp
+
+
+def test_one_user_of_one_moment_covers_several_parts(spark):
+    midnight = dt.datetime(2023, 5, 1)
+    rows = [(1, n, pos, midnight, "abc"[(n + pos) % 3]) for n in range(200) for pos in range(2)] + [(2, 900, 0, midnight, "a")]
+    df = spark.createDataFrame(rows, SCHEMA)
+    sizes = [r["count"] for r in ordered_parts(df, ["user_id", *ORDER], 6).groupBy("_part").count().collect()]
+    assert len(sizes) >= 5 and max(sizes) < 150
+    assert {(r.antecedent, r.consequent): r.pair_count for r in pair_counts(df, parts=6).collect()} == brute(rows, False)
+    numbers = {(r.row_no, r.pos): r.seq_no for r in user_sequence(df, parts=6).collect()}
+    assert numbers == {(900, 0): 1} | {(n, pos): 2 * n + pos + 1 for n in range(200) for pos in range(2)}
+
+
+def test_top_sequences_break_ties_by_name(spark):
+    pairs = spark.createDataFrame([("b", "a", 5), ("a", "c", 5), ("a", "b", 5), ("c", "c", 9), ("d", "d", 1)],
+                                  "antecedent string, consequent string, pair_count bigint")
+    assert [tuple(r) for r in top_sequences(pairs, 3).collect()] == [(1, "c", "c", 9), (2, "a", "b", 5), (3, "a", "c", 5)]
