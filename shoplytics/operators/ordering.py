@@ -20,10 +20,11 @@ BLOCK_ROWS = 1 << 20
 def row_fingerprint(cols: list[str]) -> Column:
     """A checksum that rows share only if equal in all ``cols``; nulls are equal, and so are NaNs.
 
-    Repeated rows are then found without shuffling whole rows.
+    Repeated rows are then found without shuffling whole rows. Neither the order of the
+    columns nor a column without a value changes it, so rows of files that differ in these still match.
     """
-    return F.sha2(F.to_json(F.struct(*cols), {"ignoreNullFields": "false",
-                                              "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}), 256)
+    return F.sha2(F.to_json(F.struct(*sorted(cols)), {"ignoreNullFields": "true",
+                                                      "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}), 256)
 
 
 def late_rows(purchases: DataFrame, least_days: int = 20, most_days: int = 400,

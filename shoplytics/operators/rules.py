@@ -55,6 +55,28 @@ def frequent_itemsets(baskets: DataFrame, items_col: str, min_support: float,
     return sets, n
 
 
+def itemsets_of_counted_sets(sets: DataFrame, items_col: str, count_col: str, min_support: float) -> DataFrame:
+    """Frequent itemsets where each different basket comes once, as a sorted array, with its number.
+
+    Itemsets grow by one item a round, and only within baskets that hold a frequent one.
+    """
+    n = sets.agg(F.coalesce(F.sum(count_col), F.lit(0))).first()[0]
+    found = sets.sparkSession.createDataFrame([], ITEMSET_SCHEMA)
+    held = sets.select(F.col(items_col).alias("basket"), F.col(count_col).alias("n"), F.array().cast("array<string>").alias("items"))
+    while n:
+        last = F.element_at("items", -1)
+        later = F.when(F.size("items") == 0, F.col("basket")).otherwise(F.filter("basket", lambda item: item > last))
+        grown = (held.select("basket", "n", "items", F.explode(later).alias("item"))
+                 .select("basket", "n", F.concat("items", F.array("item")).alias("items")))
+        frequent = materialize(grown.groupBy("items").agg(F.sum("n").cast("bigint").alias("basket_count"))
+                               .withColumn("support", F.col("basket_count") / F.lit(float(n))).where(F.col("support") >= F.lit(float(min_support))))
+        if frequent.isEmpty():
+            break
+        found = found.union(frequent)
+        held = materialize(grown.join(frequent.select("items"), "items", "left_semi").select("basket", "n", "items"))
+    return found
+
+
 def association_rules(itemsets: DataFrame, n: int, min_confidence: float) -> DataFrame:
     """Every split of a frequent itemset into antecedent => consequent, with metrics.
 

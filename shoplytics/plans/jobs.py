@@ -25,7 +25,7 @@ from shoplytics.plans import segments as SP
 from shoplytics.plans import tables as T
 from shoplytics.session import materialize
 from shoplytics.sources import sinks
-from shoplytics.sources.exports import merge_folder, shopper_columns, unreadable_files, with_row_no
+from shoplytics.sources.exports import check_files, merge_folder, shopper_columns, with_row_no
 
 
 # --- quality and cleaning -----------------------------------------------------
@@ -188,11 +188,14 @@ def run_next_category(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
 # --- folders of export files -------------------------------------------------
 
 def run_export_folder(spark: SparkSession, folder: str, out_dir: str) -> dict:
-    """Write the files of a folder as one table, and the names of those that cannot be read."""
-    skipped = spark.createDataFrame([(name,) for name in unreadable_files(spark, folder)], "file string")
+    """Write the files of a folder as one table, and the name of each file that is damaged with the reason.
+
+    A damaged file is left out whole, wherever the damage is.
+    """
+    files = materialize(check_files(spark, folder, whole=True))
     merged = os.path.join(out_dir, "merged")
-    merge_folder(spark, folder).write.mode("overwrite").parquet(merged)  # every column the files have
+    merge_folder(spark, files).write.mode("overwrite").parquet(merged)  # every column the files have
     return {
         "merged": merged,
-        "skipped": sinks.write_json(skipped, os.path.join(out_dir, "skipped")),
+        "skipped": sinks.write_json(files.where("reason IS NOT NULL").select("file", "reason"), os.path.join(out_dir, "skipped")),
     }

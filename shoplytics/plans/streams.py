@@ -12,9 +12,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplytics.plans import tables as T
+from shoplytics.plans.patterns import RULE_SETTINGS
 from shoplytics.session import scratch_root
 from shoplytics.streaming import counts as S
 from shoplytics.streaming import intake
+from shoplytics.streaming import patterns as SP
 
 
 def _run(spark: SparkSession, data_dir: str, name: str, aggregate, state_dir: str | None) -> DataFrame:
@@ -23,7 +25,7 @@ def _run(spark: SparkSession, data_dir: str, name: str, aggregate, state_dir: st
     out = os.path.join(root, "result")
     q = S.run_counts(stream, aggregate, out, os.path.join(root, "checkpoint"))
     q.awaitTermination()
-    return spark.read.parquet(out)
+    return S.published(spark, out)
 
 
 def stream_period_counts(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -50,3 +52,19 @@ def purchase_intake_job(spark: SparkSession, data_dir: str, state_dir: str | Non
     root = state_dir or scratch_root(spark, "purchase_intake")
     intake.take_in(S.export_stream(spark, T.table_path(data_dir, T.SHOPPERS)), root).awaitTermination()
     return spark.read.parquet(os.path.join(root, intake.PURCHASES)).drop("batch")
+
+
+def stream_sequential_patterns(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Ordered category pairs within 30 days over all files that have arrived."""
+    root = state_dir or scratch_root(spark, "stream_sequential_patterns")
+    stream = S.export_stream(spark, T.table_path(data_dir, T.SHOPPERS))
+    SP.keep_sequential_patterns(stream, T.catalog(spark, data_dir), T.category_domain(spark, data_dir), root).awaitTermination()
+    return S.published(spark, os.path.join(root, SP.RESULT))
+
+
+def stream_category_itemsets(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Frequent sets of categories of one user's day over all files that have arrived."""
+    root = state_dir or scratch_root(spark, "stream_category_itemsets")
+    stream = S.export_stream(spark, T.table_path(data_dir, T.SHOPPERS))
+    SP.keep_category_itemsets(stream, T.catalog(spark, data_dir), RULE_SETTINGS["category"][2], root).awaitTermination()
+    return S.published(spark, os.path.join(root, SP.RESULT))

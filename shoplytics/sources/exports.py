@@ -10,13 +10,18 @@ of files rather than the number of rows.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+import json
+from collections.abc import Iterator
 from functools import reduce
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, DataType, DoubleType, IntegralType, LongType, MapType,
                                NumericType, StringType, StructType)
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from shoplytics.functions.bind import let, select_once
 from shoplytics.functions.dates import parse_wallclock
@@ -44,28 +49,58 @@ def _file_names(spark: SparkSession, path: str) -> list[str]:
             .parquet(path).inputFiles())
 
 
-def _file_schemas(spark: SparkSession, path: str, tolerant: bool) -> dict[str, StructType]:
-    """Each file's own schema; with ``tolerant`` an unreadable file is left out."""
-    def schema(name: str) -> StructType | None:
-        try:
-            return spark.read.parquet(name).schema
-        except Exception:
-            if tolerant:
-                return None
-            raise
+def _inexact_numbers(footer: pq.FileMetaData) -> list[str]:
+    """Columns of whole numbers that a double may not hold, by the footer's smallest and largest values."""
+    found = set()
+    for group in range(footer.num_row_groups):
+        for at in range(footer.num_columns):
+            column = footer.row_group(group).column(at)
+            if column.physical_type == "INT64":
+                known = column.statistics
+                if known is None or not known.has_min_max and known.null_count != column.num_values or known.has_min_max and isinstance(
+                        known.max, int) and max(abs(known.min), abs(known.max)) > 2**53:
+                    found.add(column.path_in_schema)
+    return sorted(found)
 
-    names = _file_names(spark, path)
-    with ThreadPoolExecutor(16) as pool:
-        return {n: found for n, found in zip(names, pool.map(schema, names)) if found is not None}
 
+def check_files(spark: SparkSession, path: str, whole: bool = False) -> DataFrame:
+    """What the ``*.parquet`` files at ``path`` hold by their footers, each read in a task.
 
-def _common_type(types: set[DataType]) -> DataType:
+    Returns ``file``, ``row_count``, ``columns``, ``schema`` (as JSON), ``inexact``
+    (columns of whole numbers too large for a double) and ``reason``, which says why a
+    file cannot be read and is null for the others. With ``whole`` all data is read too,
+    so damage behind a good footer is found.
+    """
+    def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for name in batch.column("file").to_pylist():
+                try:
+                    files, place = fs.FileSystem.from_uri(name)
+                    with files.open_input_file(place) as source:
+                        table = pq.ParquetFile(source, page_checksum_verification=True)
+                        stored = from_arrow_schema(table.schema_arrow, prefer_timestamp_ntz=True)
+                        rows.append({"file": name, "row_count": table.metadata.num_rows, "columns": stored.names, "schema": stored.json(), "inexact": _inexact_numbers(table.metadata)})
+                        if whole and sum(part.num_rows for part in table.iter_batches()) != table.metadata.num_rows:
+                            raise OSError("holds fewer rows than its footer says")
+                except (OSError, ValueError, pa.ArrowException) as error:
+                    rows = [row for row in rows if row["file"] != name] + [{"file": name, "reason": str(error).strip() or type(error).__name__}]
+            yield pa.RecordBatch.from_pylist(rows, schema)
+
+    schema = pa.schema([("file", pa.string()), ("row_count", pa.int64()), ("columns", pa.list_(pa.string())), ("schema", pa.string()),
+                        ("inexact", pa.list_(pa.string())), ("reason", pa.string())])
+    names = [(name,) for name in _file_names(spark, path)]
+    listed = spark.createDataFrame(names, "file string").repartition(max(1, min(len(names), 10_000)), "file")
+    return listed.mapInArrow(described, "file string, row_count bigint, columns array<string>, schema string, inexact array<string>, reason string")
+
+
+def _common_type(types: set[DataType], inexact: bool) -> DataType:
     """The type that holds a column's values from all files: as stored, a number, or text."""
     if len(types) == 1:
         return next(iter(types))
     if all(isinstance(t, IntegralType) for t in types):
         return LongType()
-    return DoubleType() if all(isinstance(t, NumericType) for t in types) else StringType()
+    return DoubleType() if all(isinstance(t, NumericType) for t in types) and not inexact else StringType()
 
 
 def _as_type(name: str, stored: DataType, wanted: DataType) -> Column:
@@ -75,56 +110,55 @@ def _as_type(name: str, stored: DataType, wanted: DataType) -> Column:
     return (F.to_json(name) if nested else F.col(name).cast(wanted)).alias(name)
 
 
-def _read_differing(spark: SparkSession, path: str, tolerant: bool) -> DataFrame:
-    """Read files whose columns have different types: those of one schema together, then by name."""
-    groups: dict[str, list[str]] = {}
-    schemas: dict[str, StructType] = {}
+def read_sound_files(spark: SparkSession, files: DataFrame) -> DataFrame:
+    """The files that :func:`check_files` found readable as one table, matched by column name.
+
+    Files of one schema are read together. A column stored with several types becomes
+    a number if all are numbers that a double holds exactly, else text. Adds ``file_path`` and ``row_index``.
+    """
+    groups = (files.where("reason IS NULL").groupBy("schema")
+              .agg(F.sort_array(F.collect_list("file")).alias("names"), F.array_distinct(F.flatten(F.collect_list("inexact"))).alias("inexact"))
+              .orderBy("schema").collect())  # the names of all files, which the reader lists on the driver anyway
+    if not groups:
+        raise FileNotFoundError("none of the files can be read")
+    schemas = [StructType.fromJson(json.loads(group.schema)) for group in groups]
+    inexact = {name for group in groups for name in group.inexact}
     types: dict[str, set[DataType]] = {}
-    for name, schema in _file_schemas(spark, path, tolerant).items():
-        groups.setdefault(schema.json(), []).append(name)
-        schemas[schema.json()] = schema
-        for field in schema:
-            types.setdefault(field.name, set()).add(field.dataType)
-    parts = [spark.read.option("ignoreCorruptFiles", str(tolerant).lower()).schema(schemas[key]).parquet(*names)
-             .select(*[_as_type(f.name, f.dataType, _common_type(types[f.name])) for f in schemas[key]],
-                     *_position())
-             for key, names in groups.items()]
+    for field in (field for schema in schemas for field in schema):
+        types.setdefault(field.name, set()).add(field.dataType)
+    parts = [spark.read.schema(schema).parquet(*group.names)
+             .select(*[_as_type(f.name, f.dataType, _common_type(types[f.name], f.name in inexact)) for f in schema], *_position())
+             for schema, group in zip(schemas, groups)]
     return reduce(lambda one, two: one.unionByName(two, allowMissingColumns=True), parts)
 
 
 def scan_parquet(spark: SparkSession, path: str, tolerant: bool = True) -> DataFrame:
     """Read one Parquet file or the ``*.parquet`` files of a directory, matched by column name.
 
-    The result has every column that any file has, null where a file lacks it. A
-    column stored with several types becomes a number if all are numbers, else
-    text. Adds ``file_path`` and ``row_index`` (position inside the file). With
-    ``tolerant`` an unreadable file is skipped and the others are read.
+    The result has every column that any file has, null where a file lacks it. Adds
+    ``file_path`` and ``row_index`` (position inside the file). With ``tolerant`` a file
+    without a readable footer is skipped whole. Damage behind a good footer ends the
+    query with an error, never with a part of the file; :func:`check_files` finds it beforehand.
     """
     configure(spark)
     reader = (spark.read.option("pathGlobFilter", "*.parquet").option("mergeSchema", "true")
-              .option("ignoreCorruptFiles", str(tolerant).lower()))
+              .option("ignoreCorruptFiles", "false"))
     try:
         df = reader.parquet(path).select("*", *_position())
     except Exception as error:
-        if "CANNOT_MERGE" not in str(error):
+        if "CANNOT_MERGE" not in str(error) and not (tolerant and "CANNOT_READ_FILE_FOOTER" in str(error)):
             raise
-        df = _read_differing(spark, path, tolerant)
+        df = read_sound_files(spark, check_files(spark, path))
     return spread(df)
 
 
-def unreadable_files(spark: SparkSession, path: str) -> list[str]:
-    """Names of the ``*.parquet`` files at ``path`` that a tolerant scan skips."""
-    readable = _file_schemas(spark, path, tolerant=True)
-    return [name for name in _file_names(spark, path) if name not in readable]
-
-
-def merge_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The files of an export folder as one table, matched by column name.
+def merge_folder(spark: SparkSession, files: DataFrame) -> DataFrame:
+    """The sound files of an export folder as one table, matched by column name.
 
-    Absent columns are null, differing types widen, NaN becomes null, and files
-    that cannot be read are skipped (:func:`unreadable_files` names them).
+    ``files`` comes from :func:`check_files`. Absent columns are null, differing types
+    widen, and NaN becomes null.
     """
-    df = scan_parquet(spark, path).drop("file_path", "row_index")
+    df = spread(read_sound_files(spark, files)).drop("file_path", "row_index")
     return df.select(*[nan_to_null(F.col(f.name)).alias(f.name) if isinstance(f.dataType, DoubleType) else F.col(f.name)
                        for f in df.schema])
 
@@ -166,25 +200,10 @@ def shopper_columns(df: DataFrame) -> list[str]:
 
 
 def file_manifest(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
-    """One row per Parquet file of each named export: rows and column names.
-
-    Files without rows are kept: the file list comes from the files' own
-    schemas and is left-joined to the per-file counts.
-    """
-    out = None
-    for table, path in paths.items():
-        df = scan_parquet(spark, path, tolerant=False)
-        files = [(name, schema.names) for name, schema in _file_schemas(spark, path, tolerant=False).items()]
-        counts = (df.groupBy(_same_path(F.col("file_path")).alias("file_path"))
-                    .agg(F.count(F.lit(1)).alias("row_count")))
-        listing = spark.createDataFrame(files, "file_path string, columns array<string>").select(
-            _same_path(F.col("file_path")).alias("file_path"), "columns")
-        part = (listing.join(counts, "file_path", "left")
-                .select(F.lit(table).alias("table_name"), "file_path",
-                        F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"),
-                        "columns"))
-        out = part if out is None else out.unionByName(part)
-    return out
+    """One row per Parquet file of each named export: rows and column names, null if it cannot be read."""
+    parts = [check_files(spark, path).select(F.lit(table).alias("table_name"), _same_path(F.col("file")).alias("file_path"), "row_count", "columns")
+             for table, path in paths.items()]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def _same_path(p):

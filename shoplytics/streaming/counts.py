@@ -3,7 +3,7 @@
 A file stream over the export folder feeds the same item transforms as the
 batch queries; a streaming aggregation keeps the counts in its state store,
 and every micro-batch replaces the published table with the complete current
-result. Counts are keyed by category, period, method or gender, so the state
+result (see :mod:`shoplytics.streaming.snapshots`). Counts are keyed by category, period, method or gender, so the state
 is bounded by those domains and needs no watermark: late rows, whatever their
 time, are counted in full. The checkpoint makes a stop and restart resume
 without losing or double-counting files.
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from shoplytics.operators import purchases as P
 from shoplytics.session import configure
+from shoplytics.streaming.snapshots import Snapshots
 
 
 def export_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -36,13 +37,15 @@ def export_stream(spark: SparkSession, path: str, max_files_per_trigger: int | N
 
 def run_counts(stream: DataFrame, aggregate: Callable[[DataFrame], DataFrame], output: str,
                checkpoint: str, available_now: bool = True):
-    """Run ``aggregate`` over ``stream`` in complete mode, publishing to ``output``.
+    """Run ``aggregate`` over ``stream`` in complete mode, publishing snapshots below ``output``.
 
-    Each micro-batch overwrites ``output`` with the full current result, so
-    replaying a batch after a failure writes the same table again.
+    Each micro-batch adds the full current result, so replaying a batch after a
+    failure publishes the same table again. :func:`published` reads the latest.
     """
+    snapshots = Snapshots(stream.sparkSession, output)
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
+        snapshots.write(batch)
 
     writer = (aggregate(stream).writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint).foreachBatch(publish))
@@ -50,6 +53,14 @@ def run_counts(stream: DataFrame, aggregate: Callable[[DataFrame], DataFrame], o
     return writer.start()
 
 
+def published(spark: SparkSession, output: str) -> DataFrame:
+    """The latest complete result of a stream."""
+    result = Snapshots(spark, output).read()
+    if result is None:
+        raise FileNotFoundError(f"no result was published below {output}")
+    return result
+
+
 def stream_items(stream: DataFrame, catalog: DataFrame) -> DataFrame:
     """Catalog-enriched items of a stream of export rows (stream-static join)."""
     return P.purchase_items(P.purchase_headers(stream), catalog)

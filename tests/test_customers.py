@@ -108,3 +108,8 @@ def test_late_rows_across_blocks(spark):
             expected.add((n, user, ts, later, (later - ts).days))
     df = spark.createDataFrame(rows, "row_no bigint, user_id bigint, ts timestamp_ntz")
     assert {tuple(r) for r in late_rows(df, block_rows=7).collect()} == expected
+
+
+def test_an_empty_column_or_another_order_makes_no_new_row(spark):
+    rows = spark.createDataFrame([(1, "x", None)], "a int, b string, c string")
+    assert rows.select(row_fingerprint(["a", "b"])).union(rows.select(row_fingerprint(["c", "b", "a"]))).distinct().count() == 1

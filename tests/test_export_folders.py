@@ -1,21 +1,21 @@
 """Export folders whose files differ, and streams over old files. All rows are made up for the tests."""
 import os
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from shoplytics.functions.dates import parse_wallclock
 from shoplytics.functions.json import json_valid
 from shoplytics.operators.rules import association_rules
-from shoplytics.sources.exports import file_manifest, read_user_exports, scan_parquet, with_row_no
+from shoplytics.sources.exports import check_files, file_manifest, merge_folder, read_user_exports, scan_parquet, with_row_no
 from shoplytics.streaming import counts as S
 
 
 @pytest.fixture
 def folder(spark, scratch):
     """Two good files with other columns and types, and one that is no Parquet."""
-    import pyarrow as pa
-    import pyarrow.parquet as pq
     path = os.path.join(scratch, "export")
     os.makedirs(path)
     pq.write_table(pa.table({"id": [1, 2], "income": [10, 20], "gender": ["男", None]}), f"{path}/a.parquet")
@@ -32,6 +32,32 @@ def test_differing_files_keep_every_row_and_value(spark, folder):
     assert {r.id: r.row_no for r in numbered} == {1: 0, 2: 1, 3: 2}
 
 
+def test_damage_behind_a_good_footer_is_found(spark, scratch):
+    path = os.path.join(scratch, "damaged")
+    os.makedirs(path)
+    for name in "ab":
+        pq.write_table(pa.table({"id": range(20_000), "text": [f"{name}{i}" for i in range(20_000)]}), f"{path}/{name}.parquet", row_group_size=10_000, use_dictionary=False)
+    with open(f"{path}/b.parquet", "r+b") as file:
+        footer = os.path.getsize(file.name) - 20_000
+        file.seek(footer // 2)
+        file.write(bytes(footer // 4))
+    files = {os.path.basename(r.file): (r.row_count, r.reason is None) for r in check_files(spark, path, whole=True).collect()}
+    assert files == {"a.parquet": (20_000, True), "b.parquet": (None, False)}
+    merged = merge_folder(spark, check_files(spark, path, whole=True))
+    assert (merged.count(), merged.where("text LIKE 'b%'").count()) == (20_000, 0)
+    with pytest.raises(Exception):  # never a part of the file
+        scan_parquet(spark, path).collect()
+
+
+def test_large_whole_numbers_beside_doubles_keep_every_digit(spark, scratch):
+    path = os.path.join(scratch, "numbers")
+    os.makedirs(path)
+    pq.write_table(pa.table({"large": [2**53 + 1, None], "small": [7, 8]}), f"{path}/a.parquet")
+    pq.write_table(pa.table({"large": [0.1], "small": [1.5]}), f"{path}/b.parquet")
+    rows = merge_folder(spark, check_files(spark, path)).collect()
+    assert {(r.large, r.small) for r in rows} == {("9007199254740993", 7.0), (None, 8.0), ("0.1", 1.5)}
+
+
 def test_manifest_lists_own_columns(spark, folder, scratch):
     good = os.path.join(scratch, "good")
     os.makedirs(good)
@@ -50,7 +76,7 @@ def test_stream_counts_old_files(spark, scratch, prefix):
         os.utime(f"{path}/{name}", (1e9 + number * 864000 * 3,) * 2)
     query = S.run_counts(S.export_stream(spark, prefix + path), S.gender_counts, f"{scratch}/out", f"{scratch}/state")
     query.awaitTermination()
-    assert {(r.gender, r.row_count) for r in spark.read.parquet(f"{scratch}/out").collect()} == {("男", 1), ("女", 1)}
+    assert {(r.gender, r.row_count) for r in S.published(spark, f"{scratch}/out").collect()} == {("男", 1), ("女", 1)}
 
 
 def test_trailing_text_is_refused(spark):

@@ -35,7 +35,7 @@ def test_stream_equals_batch_after_restart(spark, data_root, scratch):
         shutil.copy(os.path.join(scratch, "all", f), folder)
     # A new query on the same checkpoint resumes after the files already read.
     S.run_counts(S.export_stream(spark, folder), lambda s: S.refund_counts(s, catalog), out, ck).awaitTermination()
-    got = {r.category: (r.refund_count, r.total_count) for r in spark.read.parquet(out).collect()}
+    got = {r.category: (r.refund_count, r.total_count) for r in S.published(spark, out).collect()}
     batch = P.refund_counts(T.items(spark, data))
     exp = {r.category: (r.refund_count, r.total_count) for r in batch.collect()}
     assert got == exp
@@ -47,7 +47,7 @@ def test_gender_stream_equals_batch(spark, data_root, scratch):
     _split_export(T.table_path(data, T.SHOPPERS), folder, 3)
     out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
     S.run_counts(S.export_stream(spark, folder), S.gender_counts, out, ck).awaitTermination()
-    got = {r.gender: r.row_count for r in spark.read.parquet(out).collect()}
+    got = {r.gender: r.row_count for r in S.published(spark, out).collect()}
     exp = {r.gender: r["count"] for r in T.shoppers(spark, data).where("gender is not null")
            .groupBy("gender").count().collect()}
     assert got == exp
