@@ -198,16 +198,18 @@ def repeated_strings(docs: DataFrame, text_col: str = "text", length: int = 200,
                                   ["home", "stretch", "text_key", "first", "size", "n"])
 
     every = store_once(keyed.mapInArrow(cut, "home bigint, stretch bigint, text_key binary, first int, size int, n bigint"), "stretches")
-    again = every.groupBy("home").agg(F.sum("n").alias("n")).where("n > 1").select("home")
+    # Written first, so that the join can split a home that very many stretches have.
+    again = store_once(every.groupBy("home").agg(F.sum("n").alias("n")).where("n > 1").select("home"), "repeated-homes")
     shared = store_once(every.join(again, "home"), "shared-stretches")
-    discard(every)
+    discard(every, again)
 
     # One place of each different stretch, to take its bytes from.
     single = shared.groupBy("home", "stretch").agg(F.sum("n").alias("n"), F.min(F.struct("text_key", "first", "size")).alias("at"))
     single = store_once(single.select("home", "stretch", "n", "at.*"), "different-stretches")
     crowds = single.groupBy("home").count().where(F.col("count") > crowd).select("home", F.ceil(F.col("count") / crowd).alias("parts"))
     dealt = single.join(crowds, "home", "left").withColumn("part", F.coalesce(F.pmod("stretch", "parts"), F.lit(0).cast("bigint")))
-    asked = dealt.groupBy("text_key").agg(F.collect_list(F.struct("home", "stretch", "n", "size", F.col("parts").isNotNull().alias("spread"), "part", "first")).alias("asked"))
+    asked = store_once(dealt.groupBy("text_key").agg(F.collect_list(F.struct(
+        "home", "stretch", "n", "size", F.col("parts").isNotNull().alias("spread"), "part", "first")).alias("asked")), "asked-stretches")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = None
@@ -253,7 +255,7 @@ def repeated_strings(docs: DataFrame, text_col: str = "text", length: int = 200,
             .union(listed.where("not known").join(across, "string").select("home", "stretch", "first", "stop")))
     spans = shared.join(runs, ["home", "stretch"]).select("text_key", (F.col("first") + F.col("a")).alias("first"), (F.col("first") + F.col("b")).alias("stop"))
     result = store_once(spans.groupBy("text_key").agg(F.collect_set(F.struct("first", "stop")).alias("runs")), "repeats")
-    discard(shared, single, found)
+    discard(shared, single, asked, found)
     return result
 
 
