@@ -21,6 +21,7 @@ HASH_BITS = 18
 STEM_LETTERS = (4, 5, 6, 7, 8)
 TERM_RANGES = 32
 TRAINING_DOCS = 20_000
+SLICE_BYTES = 2 << 20  # text whose terms are found at once
 TOXIC_SCORE = 0.7
 
 
@@ -43,17 +44,20 @@ class FactorizationMachine:
     def scores(self, rows: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.margins(rows, at, size)[0], -500, 500)))
 
-    def fit(self, docs: list[np.ndarray], labels: np.ndarray, epochs: int = 12, rate: float = 0.3,
+    def fit(self, terms: np.ndarray, bounds: np.ndarray, labels: np.ndarray, epochs: int = 12, rate: float = 0.3,
             batch: int = 256, decay: float = 1e-4) -> None:
-        """Stochastic gradient descent with a step for each weight that shrinks as it moves."""
+        """Stochastic gradient descent with a step for each weight that shrinks as it moves.
+
+        Document i has the terms from ``bounds[i]`` to ``bounds[i + 1]``.
+        """
         order = np.random.default_rng(7)
         moved, moved_vectors = np.full(self.weights.shape, 1e-6), np.full(self.vectors.shape, 1e-6)
         for _ in range(epochs):
-            for chosen in np.array_split(order.permutation(len(docs)), len(docs) // batch + 1):
+            for chosen in np.array_split(order.permutation(len(labels)), len(labels) // batch + 1):
                 if not len(chosen):
                     continue
-                at = np.concatenate([docs[i] for i in chosen])
-                rows = np.repeat(np.arange(len(chosen)), [len(docs[i]) for i in chosen])
+                at = np.concatenate([terms[bounds[i]: bounds[i + 1]] for i in chosen])
+                rows = np.repeat(np.arange(len(chosen)), bounds[chosen + 1] - bounds[chosen])
                 margins, sums = self.margins(rows, at, len(chosen))
                 errors = (1 / (1 + np.exp(-np.clip(margins, -500, 500))) - labels[chosen]) / len(chosen)
                 used, place = np.unique(at, return_inverse=True)
@@ -74,6 +78,7 @@ def hashed_terms(texts: pa.Array, known: np.ndarray | None = None) -> tuple[np.n
     ``known`` terms, only those are returned, as places in that sorted array.
     """
     words, codes, rows = letter_words(texts)
+    rows, codes = np.divmod(np.unique(rows * len(words) + codes), max(len(words), 1))
     forms = [[word, *(word[:n] + "-" for n in STEM_LETTERS if len(word) > n)] for word in words]
     counts = np.fromiter(map(len, forms), np.int64, len(forms))
     terms = np.array([xxhash.xxh32_intdigest(form) for word in forms for form in word], np.int64) & (1 << HASH_BITS) - 1
@@ -169,7 +174,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = TRAINING_DO
     chosen = usable.where(sample_share("doc_id", usable.count(), max_docs))
 
     def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (s for batch in batches for s in row_slices(batch, "text")):
+        for part in (s for batch in batches for s in row_slices(batch, "text", SLICE_BYTES)):
             yield pa.record_batch([part.column("toxic"), _listed(*hashed_terms(part.column("text")), part.num_rows)], ["toxic", "terms"])
 
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", F.col("toxic").cast("int"))
@@ -197,8 +202,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = TRAINING_DO
             yield pa.record_batch([batch.column("toxic"), _listed(docs[found], places[found], batch.num_rows)], ["toxic", "terms"])
 
     if len(known):
-        kept = training.select("toxic", "terms").mapInArrow(placed, "toxic int, terms array<int>").toPandas()
-        model.fit([np.asarray(t, np.int64) for t in kept["terms"]], kept["toxic"].to_numpy())
+        kept = training.select("toxic", "terms").mapInArrow(placed, "toxic int, terms array<int>").toArrow()
+        held = kept.column("terms").combine_chunks()
+        model.fit(held.flatten().to_numpy(), np.cumsum(np.append(0, pc.list_value_length(held))), kept.column("toxic").to_numpy())
     discard(training)
     return model
 
@@ -212,7 +218,7 @@ def score_toxicity(docs: DataFrame, model: FactorizationMachine, text_col: str =
     schema = kept.withColumn(score_col, F.lit(0.0)).schema
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (s for batch in batches for s in row_slices(batch, text_col)):
+        for part in (s for batch in batches for s in row_slices(batch, text_col, SLICE_BYTES)):
             scores = model.scores(*hashed_terms(part.column(text_col), model.terms), part.num_rows)
             yield pa.record_batch([*part.columns, pa.array(scores)], schema.names)
 
