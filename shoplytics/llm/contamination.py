@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 SEED_WORDS = 3
 KEPT_WORDS = 0.8  # share of an item's words that a copy must keep
@@ -157,7 +158,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
             for batch in batches:
                 found = [(row, *match) for row, text in enumerate(batch.column("text")) for match in _matches(rare.value, text.as_py(), min_score)]
                 row, item, score, first, last = zip(*found) if found else ((),) * 5
-                yield pa.record_batch([batch.column("id").take(pa.array(row, pa.int64())), pa.array([rows[i].item_id for i in item], pa.from_numpy_dtype(np.int64) if item_type.simpleString() == "bigint" else None),
+                yield pa.record_batch([batch.column("id").take(pa.array(row, pa.int64())), pa.array([rows[i].item_id for i in item], to_arrow_type(item_type)),
                                        pa.array(score, pa.float64()), pa.array(first, pa.int64()), pa.array(last, pa.int64())],
                                       [id_col, "item_id", "score", "first_word", "last_word"])
 

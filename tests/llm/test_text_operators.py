@@ -157,6 +157,9 @@ def test_copied_and_edited_items_are_found(spark):
     assert set(found) == {0, 1}
     assert (found[0].item_id, found[0].score, found[0].first_word, found[0].last_word) == (7, 1.0, 100, 139)
     assert find_contamination(texts(spark, ["a b c"]), benchmark.limit(0)).count() == 0
+    for kind in ("int", "string"):
+        other = benchmark.withColumn("item_id", benchmark["item_id"].cast(kind))
+        assert {str(r.item_id) for r in find_contamination(texts(spark, [" ".join(docs[0])]), other).collect()} == {"7"}
 
 
 def test_toxicity_learns_from_labels(spark):
