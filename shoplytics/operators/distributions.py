@@ -127,16 +127,25 @@ def histograms(df: DataFrame, bins: dict[str, int]) -> DataFrame:
 
 
 KERNEL_REACH = 39  # bandwidths beyond which the normal density is 0 in double precision
+BOXES_PER_BANDWIDTH = 16
+MOMENTS = 15  # terms that give every density to ten digits with boxes of this size
 
 
 def density_curves(df: DataFrame, bins: dict[str, int], points: int = 200) -> DataFrame:
-    """Density curves of several columns from one range pass and one value pass."""
+    """Gaussian density curves (Scott's bandwidth) of several columns, scaled to bin counts.
+
+    A fast Gauss transform: values are summed into boxes of a sixteenth of the
+    bandwidth, each box as a few moments around its middle, and the moments give the
+    box's share of the density at every point in reach. What is shuffled depends on
+    the number of boxes, not on that of the values. Columns with under two values or
+    without spread have no curve.
+    """
     spark = df.sparkSession
     ranges = column_ranges(df, list(bins))
     params = []
     for c, b in bins.items():
         lo, hi, n, s = ranges[c]
-        if n and n >= 2 and s:
+        if n and n >= 2 and s and lo < hi:
             h = s * n ** (-0.2)
             _, width = bin_edges(lo, hi, b)
             params.append((c, lo, (hi - lo) / (points - 1), h, 1.0 / (n * h * math.sqrt(2 * math.pi)),
@@ -144,22 +153,27 @@ def density_curves(df: DataFrame, bins: dict[str, int], points: int = 200) -> Da
     schema = "column_name string, point int, x double, density double, scaled_count double"
     if not params:
         return spark.createDataFrame([], schema)
+    # One row per column: bounded by the number of curves.
     p = F.broadcast(spark.createDataFrame(
         params, "column_name string, lo double, step double, h double, norm double, scale double"))
-    values = (_stacked(df, [c for c, *_ in params]).groupBy("column_name", "v")
-              .agg(F.count(F.lit(1)).alias("m")).join(p, "column_name"))
-    # One generated row per value and grid point near it; the kernel is a plain
-    # column expression, so it runs in generated code before the partial sum.
-    reach, offset = F.col("h") * KERNEL_REACH, F.col("v") - F.col("lo")
-    first = F.greatest(F.lit(0), F.ceil((offset - reach) / F.col("step")))
-    last = F.least(F.lit(points - 1), F.floor((offset + reach) / F.col("step")))
+    place = (F.col("v") - F.col("lo")) / F.col("h") * BOXES_PER_BANDWIDTH
+    boxed = (_stacked(df, [c for c, *_ in params]).join(p, "column_name")
+             .select("column_name", F.floor(place).alias("box"), ((place - F.floor(place) - 0.5) / BOXES_PER_BANDWIDTH).alias("u")))
+    # exp(-(t - u)^2 / 2) = exp(-t^2 / 2) * sum over k of t^k * (exp(-u^2 / 2) * u^k / k!)
+    weight = F.exp(F.col("u") * F.col("u") * -0.5)
+    moments = [F.sum(math.prod([F.col("u")] * k, start=weight)) / float(math.factorial(k)) for k in range(MOMENTS)]
+    boxes = boxed.groupBy("column_name", "box").agg(*[m.alias(f"m{k}") for k, m in enumerate(moments)]).join(p, "column_name")
+    middle, reach = (F.col("box") + 0.5) / BOXES_PER_BANDWIDTH * F.col("h"), F.col("h") * KERNEL_REACH
+    first = F.greatest(F.lit(0), F.ceil((middle - reach) / F.col("step")))
+    last = F.least(F.lit(points - 1), F.floor((middle + reach) / F.col("step")))
     near = F.when(first <= last, F.sequence(first.cast("int"), last.cast("int")))
-    contrib = (values.select("column_name", "v", "m", "lo", "step", "h", "norm", "scale",
-                             F.explode(near).alias("p"))
-               .select("column_name", "p", "norm",
-                       (F.col("m") * F.exp(F.lit(-0.5) * F.pow(
-                           (F.col("lo") + F.col("p") * F.col("step") - F.col("v")) / F.col("h"), 2))).alias("c")))
-    sums = contrib.groupBy("column_name", "p").agg((F.sum("c") * F.first("norm")).alias("density"))
+    reached = (boxes.withColumn("p", F.explode(near))
+               .withColumn("t", F.col("p") * F.col("step") / F.col("h") - (F.col("box") + 0.5) / BOXES_PER_BANDWIDTH))
+    series = F.lit(0.0)
+    for k in reversed(range(MOMENTS)):
+        series = series * F.col("t") + F.col(f"m{k}")
+    sums = (reached.select("column_name", "p", (F.exp(F.col("t") * F.col("t") * -0.5) * series * F.col("norm")).alias("share"))
+            .groupBy("column_name", "p").agg(F.sum("share").alias("density")))
     grid = p.select("column_name", "lo", "step", "scale", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("p"))
     dens = grid.join(sums, ["column_name", "p"], "left").fillna(0.0, ["density"])
     return dens.select("column_name", (F.col("p") + 1).cast("int").alias("point"),
@@ -167,35 +181,6 @@ def density_curves(df: DataFrame, bins: dict[str, int], points: int = 200) -> Da
                        (F.col("density") * F.col("scale")).alias("scaled_count"))
 
 
-def density_curve(df: DataFrame, col: str, bins: int, points: int = 200) -> DataFrame:
-    """Gaussian KDE (Scott's bandwidth) at ``points`` grid points, scaled to bin counts.
-
-    Values are first reduced to (value, multiplicity); then one aggregate with
-    one kernel sum per grid point evaluates the whole curve in a single
-    map-side-combined pass.
-    """
-    spark = df.sparkSession
-    schema = "column_name string, point int, x double, density double, scaled_count double"
-    lo, hi, n, s = _range(df, col)
-    if not n or n < 2 or not s:
-        return spark.createDataFrame([], schema)
-    h = s * n ** (-0.2)
-    _, width = bin_edges(lo, hi, bins)
-    step = (hi - lo) / (points - 1)
-    values = (df.where(F.col(col).isNotNull()).groupBy(F.col(col).cast("double").alias("v"))
-                .agg(F.count(F.lit(1)).alias("m")))
-    norm = 1.0 / (n * h * math.sqrt(2 * math.pi))
-    # Each distinct value contributes to every grid point; the contributions
-    # are generated per value row and summed per point with a map-side combine.
-    contrib = (values.select("v", "m", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("p"))
-               .select("p", (F.col("m") * F.exp(F.lit(-0.5) * F.pow(
-                   (F.lit(lo) + F.col("p") * F.lit(step) - F.col("v")) / F.lit(h), 2))).alias("c")))
-    dens = contrib.groupBy("p").agg((F.sum("c") * F.lit(norm)).alias("density"))
-    return dens.select(F.lit(col).alias("column_name"), (F.col("p") + 1).cast("int").alias("point"),
-                       (F.lit(lo) + F.col("p") * F.lit(step)).alias("x"), "density",
-                       (F.col("density") * F.lit(n * width)).alias("scaled_count"))
-
-
 def box_stats(df: DataFrame, col: str, k: float = 1.5) -> DataFrame:
     v = F.col(col).cast("double")
     q = exact_quantiles_of(df, col, [0.25, 0.5, 0.75])

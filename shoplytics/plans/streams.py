@@ -17,6 +17,7 @@ from shoplytics.session import scratch_root
 from shoplytics.streaming import counts as S
 from shoplytics.streaming import intake
 from shoplytics.streaming import patterns as SP
+from shoplytics.streaming import profile
 
 
 def _run(spark: SparkSession, data_dir: str, name: str, aggregate, state_dir: str | None) -> DataFrame:
@@ -68,3 +69,10 @@ def stream_category_itemsets(spark: SparkSession, data_dir: str, state_dir: str
     stream = S.export_stream(spark, T.table_path(data_dir, T.SHOPPERS))
     SP.keep_category_itemsets(stream, T.catalog(spark, data_dir), RULE_SETTINGS["category"][2], root).awaitTermination()
     return S.published(spark, os.path.join(root, SP.RESULT))
+
+
+def incremental_quality_profile(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Nulls, invalid and different values and quartiles of every column over all files that have arrived."""
+    root = state_dir or scratch_root(spark, "incremental_quality_profile")
+    profile.keep_profile(S.export_stream(spark, T.table_path(data_dir, T.SHOPPERS)), root).awaitTermination()
+    return profile.profile(spark, root)

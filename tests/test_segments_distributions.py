@@ -1,4 +1,5 @@
 import math
+import statistics
 
 import pytest
 
@@ -41,19 +42,31 @@ def test_tiers_examples(spark):
     assert chart == [1, 2, 3] and console == [2, 3, 1]
 
 
-def test_density_matches_direct_sum(spark):
-    import math
-    vals = [1.0, 2.0, 2.0, 5.0, 9.0]
-    df = spark.createDataFrame([(v,) for v in vals], "x double")
-    rows = D.density_curve(df, "x", 4, points=5).orderBy("point").collect()
-    n = len(vals)
-    mean = sum(vals) / n
-    s = math.sqrt(sum((v - mean) ** 2 for v in vals) / (n - 1))
-    h = s * n ** -0.2
-    for r in rows:
-        exp = sum(math.exp(-0.5 * ((r.x - v) / h) ** 2) for v in vals) / (n * h * math.sqrt(2 * math.pi))
-        assert r.density == pytest.approx(exp)
-        assert r.scaled_count == pytest.approx(exp * n * 2.0)
+def direct_curve(values, bins, points):
+    """(x, density, scaled count) by one kernel per value and point."""
+    n, lo, hi = len(values), min(values), max(values)
+    h = statistics.stdev(values) * n ** -0.2
+    for p in range(points):
+        x = lo + p * (hi - lo) / (points - 1)
+        density = math.fsum(math.exp(-0.5 * ((x - v) / h) ** 2) for v in values) / (n * h * math.sqrt(2 * math.pi))
+        yield x, density, density * n * (hi - lo) / bins
+
+
+@pytest.mark.parametrize("values", [[1.0, 2.0, 2.0, 5.0, 9.0],
+                                    [float(i % 7) for i in range(2000)] + [1e6],
+                                    [-1e3 * math.log(1 - i / 3000) for i in range(3000)]])
+def test_density_equals_direct_sum(spark, values):
+    df = spark.createDataFrame([(v, -v) for v in values] + [(None, None)], "x double, y double")
+    rows = D.density_curves(df, {"x": 4, "y": 7}, points=40).orderBy("column_name", "point").collect()
+    expected = [*direct_curve(values, 4, 40), *direct_curve([-v for v in values], 7, 40)]
+    assert len(rows) == len(expected) == 80
+    for r, wanted in zip(rows, expected):
+        assert all(math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-300) for a, b in zip((r.x, r.density, r.scaled_count), wanted)), (r, wanted)
+
+
+def test_no_density_without_spread(spark):
+    df = spark.createDataFrame([(0.1, 1.0, None)] * 3 + [(0.1, None, None)], "same double, few double, none double")
+    assert D.density_curves(df, {"same": 3, "few": 3, "none": 3}).count() == 0
 
 
 def test_box_stats(spark):
@@ -87,7 +100,7 @@ def test_conditional_describe_equals_filtered(spark):
     assert rep[("threshold", "mean", "income")] == pytest.approx(24.5)
 
 
-def test_fused_figures_equal_single_column(spark):
+def test_fused_histograms_equal_single_column(spark):
     rows = [(float(i % 13), float((i * 7) % 31) if i % 5 else None) for i in range(200)]
     df = spark.createDataFrame(rows, "a double, b double")
     bins = {"a": 6, "b": 4}
@@ -95,18 +108,3 @@ def test_fused_figures_equal_single_column(spark):
     single = {(r.column_name, r.bin): (r.lower, r.upper, r["count"])
               for c, k in bins.items() for r in D.histogram(df, c, k).collect()}
     assert fused == single
-    fd = {(r.column_name, r.point): (r.x, r.density, r.scaled_count) for r in D.density_curves(df, bins, 50).collect()}
-    sd = {(r.column_name, r.point): (r.x, r.density, r.scaled_count)
-          for c, k in bins.items() for r in D.density_curve(df, c, k, 50).collect()}
-    assert fd.keys() == sd.keys()
-    for k in fd:
-        assert fd[k] == pytest.approx(sd[k])
-
-
-def test_density_between_far_values(spark):
-    rows = [(float(i % 7),) for i in range(20000)] + [(1e6,)]
-    df = spark.createDataFrame(rows, "x double")
-    got = {r.point: r.density for r in D.density_curves(df, {"x": 10}, points=40).collect()}
-    direct = {r.point: r.density for r in D.density_curve(df, "x", 10, points=40).collect()}
-    assert len(got) == 40 and got[20] == 0.0
-    assert all(math.isclose(got[p], direct[p], rel_tol=1e-9, abs_tol=1e-300) for p in direct)
