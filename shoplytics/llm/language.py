@@ -52,7 +52,8 @@ def fit_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     """Count the words and n-grams of documents whose language is given.
 
     Takes all of them, or a sample of about ``max_docs`` where there are more, and
-    keeps the ``known_terms`` most frequent of each language and length.
+    keeps the ``known_terms`` most frequent of each language and length, with their
+    counts in every language.
     """
     usable = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     chosen = usable.where(sample_share(id_col, usable.count(), max_docs)).select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
@@ -80,7 +81,8 @@ def fit_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     model = LanguageModel(sorted({lang for lang, _ in totals}), [{} for _ in range(LONGEST_GRAM + 1)])
     number = {lang: i for i, lang in enumerate(model.languages)}
     unseen = [np.array([-np.log(sum(totals.get((lang, length), (0, 0))) + 1) for lang in model.languages]) for length in range(LONGEST_GRAM + 1)]
-    for row in terms.withColumn("rank", F.row_number().over(common)).where(F.col("rank") <= known_terms).toLocalIterator():
+    known = terms.withColumn("rank", F.row_number().over(common)).where(F.col("rank") <= known_terms).select("length", "term")
+    for row in terms.join(known, ["length", "term"], "left_semi").toLocalIterator():
         scores = model.tables[row.length].setdefault(row.term, unseen[row.length].copy())
         scores[number[row.lang]] += np.log(row.n + 1)
     return model

@@ -9,6 +9,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .names import free_name
 from .storage import store
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
@@ -48,14 +49,14 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     id_type = source.schema["id"].dataType.simpleString()
     held = store(source.where("id is not null").mapInArrow(line_keys, f"id {id_type}, key binary").distinct(), "lines")
     repeated = held.groupBy("key").agg(F.count("*").alias("n"), F.max("id").alias("last")).where(F.col("n") >= min_docs)
-    dropped = held.join(repeated, "key").where("id < last").groupBy("id").agg(F.collect_list("key").alias("_dropped_keys"))
+    dropped = held.join(repeated, "key").where("id < last").groupBy("id").agg(F.collect_list("key").alias("keys"))
 
     def without_dropped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, counts, losses = [], [], []
-            for text, keys in zip(batch.column(text_col), batch.column("_dropped_keys")):
+            for text, gone_keys in zip(batch.column(text_col), batch.column(keys_col)):
                 lines = (text.as_py() or "").split("\n")
-                gone = set(keys.as_py() or ())
+                gone = set(gone_keys.as_py() or ())
                 kept = [x for x in lines if _line_key(x.encode(), min_chars) not in gone] if gone else lines
                 texts.append("\n".join(kept))
                 counts.append(len(lines))
@@ -67,8 +68,9 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     rest = docs.drop("n_lines", "n_dropped")
     result = rest.withColumns({"n_lines": F.lit(0).cast("bigint"), "n_dropped": F.lit(0).cast("bigint")})
     columns = result.columns
-    marked = rest.join(dropped.withColumnRenamed("id", "_dropped_id"), F.col(id_col) == F.col("_dropped_id"), "left")
-    return marked.drop("_dropped_id").mapInArrow(without_dropped, result.schema)
+    loser, keys_col = free_name(rest, "loser"), free_name(rest, "keys")
+    marked = rest.join(dropped.toDF(loser, keys_col), F.col(id_col) == F.col(loser), "left")
+    return marked.drop(loser).mapInArrow(without_dropped, result.schema)
 
 
 def repeated_lines_report(spark: SparkSession, data_dir: str) -> DataFrame:

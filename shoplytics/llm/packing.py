@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .names import free_name
 from .storage import store
 from .tokens import row_slices, text_encoder
 
@@ -113,12 +114,12 @@ def pack(pieces: DataFrame, capacity: int = 2048, group_pieces: int = GROUP_PIEC
     def pack_group(part: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values(order, ignore_index=True)
         bins, offsets = best_fit_decreasing(part["length"].to_numpy(), capacity)
-        return part.assign(sequence_id=(int(part["_group"].iloc[0]) << 32) + bins, offset=offsets)[columns]
+        return part.assign(sequence_id=(int(part[group].iloc[0]) << 32) + bins, offset=offsets)[columns]
 
-    columns = [*rows.columns, "sequence_id", "offset"]
+    group, columns = free_name(rows, "group"), [*rows.columns, "sequence_id", "offset"]
     order = [c for c, t in rows.dtypes if t in ("bigint", "int", "string")]
     result = rows.withColumns({"sequence_id": F.lit(0).cast("bigint"), "offset": F.lit(0).cast("bigint")}).schema
-    return rows.withColumn("_group", spread).groupBy("_group").applyInPandas(pack_group, result)
+    return rows.withColumn(group, spread).groupBy(group).applyInPandas(pack_group, result)
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from .names import free_name
 from .storage import store
 
 #: Quote marks at the start of a line, and a line that announces a quotation.
@@ -75,7 +76,8 @@ def link_quotations(messages: DataFrame, group_col: str = "conv_id", order_col:
         paths = store(paths.where("NOT open").union(moved), "reply-paths")
 
     kept = F.array_join(F.transform(F.filter(_lines(F.col(text_col)), lambda line: line["level"] == 0), lambda line: line["text"]), "\n")
-    found = paths.drop("open")
-    joined = rows.join(found, (F.col(group_col) == F.col("g")) & (F.col(order_col) == F.col("n")), "left")
+    group, number = free_name(rows, "group"), free_name(rows, "number")
+    found = paths.drop("open").withColumnsRenamed({"g": group, "n": number})
+    joined = rows.join(found, (F.col(group_col) == F.col(group)) & (F.col(order_col) == F.col(number)), "left")
     return joined.withColumns({text_col: F.rtrim(kept), "thread": F.coalesce("thread", order_col), "depth": F.coalesce("depth", F.lit(0).cast("bigint"))}).select(
         *rows.columns, "reply_to", "thread", "depth")

@@ -3,8 +3,8 @@
 Running text repeats its words. A batch of texts is cut into words, every
 distinct word goes through the tokenizer's model once, and the ids of the texts
 are gathered from those of the words. The ids equal
-``Tokenizer.encode(text, add_special_tokens=False)`` with special-token strings
-read as ordinary text.
+``Tokenizer.encode(text, add_special_tokens=False)``. Texts that spell out a special
+token, such as an end mark, are rare and go through the tokenizer as a whole.
 """
 
 from __future__ import annotations
@@ -54,13 +54,16 @@ class TextEncoder:
     """
 
     def __init__(self, tokenizer_path: str, remember: int = 1 << 18):
-        tokenizer = Tokenizer.from_file(tokenizer_path)
+        self._tokenizer = tokenizer = Tokenizer.from_file(tokenizer_path)
         with open(tokenizer_path, encoding="utf-8") as file:
             split = json.load(file)["pre_tokenizer"].get("pretokenizers", [{}])[0]
         own_pattern = split.get("pattern", {}).get("Regex")
         self._split = regex.compile(own_pattern or BYTE_LEVEL_PATTERN).findall
         self._space = self._split(" a")[0][:-1]  # what a piece of letters has of the space before it
         self._normalizer = tokenizer.normalizer
+        marks = [regex.escape(token.content, literal_spaces=True) for token in tokenizer.get_added_tokens_decoder().values()]
+        self._marked = regex.compile("|".join(marks)).search if marks else lambda text: None
+        self._uncut = "|".join([_UNEVEN_SPACE, *marks])
         self._model = tokenizer.model
         self.id_bits = max(1, (tokenizer.get_vocab_size() - 1).bit_length())
         others = [b for b in range(256) if b not in set(_PRINTABLE)]
@@ -69,6 +72,8 @@ class TextEncoder:
 
     def encode_text(self, text: str) -> bytes:
         """Ids of one text as little-endian unsigned 32-bit integers."""
+        if self._marked(text):
+            return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         if self._normalizer is not None:
             text = self._normalizer.normalize_str(text)
         return b"".join(map(self._piece_ids, self._split(text)))
@@ -95,7 +100,7 @@ class TextEncoder:
         A null text has no ids.
         """
         texts = pc.fill_null(texts, "")
-        uneven = pc.match_substring_regex(texts, _UNEVEN_SPACE)
+        uneven = pc.match_substring_regex(texts, self._uncut)
         words = pc.split_pattern(pc.if_else(uneven, "", texts), " ")
         first = words.offsets.to_numpy()[:-1] - words.offsets[0].as_py()
         flat = words.flatten()

@@ -130,7 +130,8 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     """
     rows = vectors.select(F.col(id_col).alias("id"), F.col(label_col).alias("label"), F.col(vector_col).alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
-    usable = rows.where(F.col("label").isNotNull() & F.col("id").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
+    links = F.coalesce(F.col("label").isNotNull() & F.col("id").isNotNull() & finite & F.exists("vector", lambda x: x != 0), F.lit(False))
+    usable, alone = rows.where(links), rows.where(~links)
     classes = store(usable.groupBy("label", F.size("vector").alias("width"), "vector").agg(
         F.min("id").alias("id"), F.count("*").alias("n")).select("label", "width", "id", "n", "vector"), "vector-classes")
     width = classes.agg(F.max("width")).first()[0]
@@ -143,7 +144,6 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
               .join(groups, F.col("id") == F.col("node"), "left")
               .select("label", "vector", (F.col("n") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
                       F.coalesce("component", "id").alias("component_id")))
-    alone = rows.join(usable.select("id").distinct(), "id", "left_anti")
     return (usable.join(linked, ["label", "vector"]).select("id", "n_links", "component_id")
             .union(alone.select("id", F.lit(0).cast("bigint"), "id"))
             .select(F.col("id").alias(id_col), "n_links", "component_id", (F.col("id") == F.col("component_id")).alias("kept")))

@@ -21,7 +21,7 @@ from shoplytics.llm.vectors import near_duplicate_vectors
 from shoplytics.llm.warc import read_bundles, write_bundles
 from shoplytics.llm.wavelet import WaveletMatrix, read_token_shards, write_token_shards
 
-ODD = ["", None, "a", "  x  y ", "It's  \n\n odd\t text ", "Éa ß Σας　x", "x\x1cy \x0bz", "word " * 3000, "<|endoftext|> 12345",
+ODD = ["", None, "a", "  x  y ", "It's  \n\n odd\t text ", "Éa ß Σας　x", "x\x1cy \x0bz", "word " * 3000, "see <|endoftext|> here", "<|endoftext|>", "<|endoftext|",
        "a\0b cd e\0", "ab, .x . 1. a1. we'll stop! \u0301x e\u0301", "ΑΣ ΑΣ. İx ﬁ ½. ²"]
 
 
@@ -42,7 +42,6 @@ def texts(spark, values):
 def test_ids_equal_the_tokenizer(name):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
     whole = Tokenizer.from_file(path)
-    whole.encode_special_tokens = True
     ids, bounds = TextEncoder(path, remember=3).encode(pa.array(ODD))
     for text, a, b in zip(ODD, bounds, bounds[1:]):
         assert ids[a:b].tolist() == whole.encode(text or "", add_special_tokens=False).ids
@@ -131,7 +130,6 @@ def test_token_files_give_the_ids_back(spark, scratch):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     shards = write_token_shards(texts(spark, ODD), scratch, path, end_id=2, shard_tokens=10)
     whole, start = Tokenizer.from_file(path), 0
-    whole.encode_special_tokens = True
     for row, text in zip(sorted(read_token_shards(shards).collect()), ODD):
         ids = whole.encode(text or "", add_special_tokens=False).ids + [2]
         assert (row.start, np.frombuffer(row.ids, "<u4").tolist()) == (start, ids)
@@ -152,7 +150,7 @@ def test_copied_and_edited_items_are_found(spark):
     item = words[:40]
     edited = [w if i % 6 else "changed" for i, w in enumerate(item)]
     docs = [words[100:200] + item + words[200:250], words[100:150] + edited, words[100:300], item[:20] + words[100:150]]
-    benchmark = spark.createDataFrame([(7, " ".join(item)), (8, None), (9, "too short")], "item_id bigint, text string")
+    benchmark = spark.createDataFrame([(7, " ".join(item)), (8, None), (9, "too short"), (10, "?")], "item_id bigint, text string")
     found = {r.doc_id: r for r in find_contamination(texts(spark, [" ".join(d) for d in docs] + [None, ""]), benchmark).collect()}
     assert set(found) == {0, 1}
     assert (found[0].item_id, found[0].score, found[0].first_word, found[0].last_word) == (7, 1.0, 100, 139)
