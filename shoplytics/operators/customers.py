@@ -17,14 +17,16 @@ PAID = "已支付"  # "paid"
 GRADES = 5
 
 
-def distinct_purchases(df: DataFrame, texts: tuple[str, ...] = ()) -> DataFrame:
+def distinct_purchases(df: DataFrame, texts: tuple[str, ...] = (), keep: tuple[str, ...] = (), priced: bool = False) -> DataFrame:
     """Purchases of an export; rows equal in all stored columns count once, as the first of them.
 
     ``df`` has ``row_no`` and the stored columns. Only the decoded purchase is
-    shuffled, under the fingerprint of its row.
+    shuffled, under the fingerprint of its row. ``texts``, ``keep`` and ``priced`` add
+    what they add to :func:`purchase_headers`.
     """
     stored = [c for c in df.columns if c not in ("file_path", "row_index", "row_no")]
-    headers = purchase_headers(df.withColumn("_row", row_fingerprint(stored)), keep=("row_no", "_row"), texts=texts)
+    headers = purchase_headers(df.withColumn("_row", row_fingerprint(stored)), keep=("row_no", "_row", *keep),
+                               texts=texts, priced=priced)
     rest = [c for c in headers.columns if c not in ("row_no", "_row")]
     return (headers.groupBy("_row").agg(F.min("row_no").alias("row_no"), F.first(F.struct(*rest)).alias("_p"))
                    .select("row_no", "_p.*"))

@@ -16,9 +16,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplytics.functions.bind import select_once
+from shoplytics.functions.bind import let, select_once
 from shoplytics.functions.dates import parse_wallclock
-from shoplytics.functions.json import (as_array, as_integer, as_text, object_fields,
+from shoplytics.functions.json import (as_array, as_integer, as_number, as_text, object_fields,
                                        strict_json, variant_is_null)
 from shoplytics.functions.stats import ratio
 from shoplytics.session import materialize
@@ -31,7 +31,7 @@ HIGH_PRICE = 5000.0
 
 def purchase_headers(df: DataFrame, col: str = "purchase_history", user_col: str = "id",
                      unknown: str = UNKNOWN, keep: tuple[str, ...] = ("row_no",),
-                     texts: tuple[str, ...] = ()) -> DataFrame:
+                     texts: tuple[str, ...] = (), priced: bool = False) -> DataFrame:
     """One row per valid purchase with method, status, time and its kept items.
 
     A purchase is a row whose purchase document is a strict JSON object (or a
@@ -40,15 +40,18 @@ def purchase_headers(df: DataFrame, col: str = "purchase_history", user_col: str
     objects with a non-null id, as ``struct<id bigint>`` (null id when the id
     is not an integer); ``item_slots`` is the raw length of ``items``. Columns
     named in ``keep`` are carried along; ``texts`` names further text fields of
-    the purchase document to return.
+    the purchase document to return. With ``priced`` an item also has its
+    ``quantity`` (1 unless a whole number above 0 is stated) and its
+    ``unit_price`` (null unless stated as a number).
     """
     extra = [c for c in keep if c in df.columns]
     user = F.col(user_col).cast("bigint").alias("user_id")
     if df.schema[col].dataType.typeName() == "struct":
         s = F.col(col)
         raw_items = s["items"]
+        unpriced = [F.lit(1).cast("bigint").alias("quantity"), F.lit(None).cast("double").alias("unit_price")] if priced else []
         kept = F.transform(F.filter(raw_items, lambda e: e.isNotNull() & e["id"].isNotNull()),
-                           lambda e: F.struct(e["id"].cast("bigint").alias("id")))
+                           lambda e: F.struct(e["id"].cast("bigint").alias("id"), *unpriced))
         staged = df.select(user, *extra,
                            F.when(s.isNotNull(), s["purchase_date"].cast("string")).alias("_date"),
                            s["payment_method"].cast("string").alias("_method"),
@@ -65,17 +68,22 @@ def purchase_headers(df: DataFrame, col: str = "purchase_history", user_col: str
                             as_text(F.col("_obj.payment_method")).alias("_method"),
                             as_text(F.col("_obj.payment_status")).alias("_status"),
                             as_array(F.col("_obj.items")).alias("_arr"))
-        ids = F.transform("_arr", lambda e: object_fields(e, ["id"])["id"])
-        present = F.filter(ids, lambda v: v.isNotNull() & ~variant_is_null(v))
+        wanted = ["id", "qty", "unit_price"] if priced else ["id"]
+        present = F.filter(F.transform("_arr", lambda e: object_fields(e, wanted)), lambda e: e["id"].isNotNull() & ~variant_is_null(e["id"]))
+
+        def item(e: Column) -> Column:
+            if not priced:
+                return F.struct(as_integer(e["id"]).alias("id"))
+            quantity = let(as_integer(e["qty"]), lambda n: F.when(n > 0, n).otherwise(1))
+            return F.struct(as_integer(e["id"]).alias("id"), quantity.alias("quantity"), as_number(e["unit_price"]).alias("unit_price"))
         staged = fields.select("user_id", *extra, *texts, "_date", "_method", "_status",
                                F.coalesce(F.size("_arr"), F.lit(0)).alias("_slots"),
-                               F.transform(present, lambda v: F.struct(as_integer(v).alias("id")))
-                               .alias("_items"))
+                               F.transform(present, item).alias("_items"))
     return (staged.select("user_id", *extra, *texts, parse_wallclock(F.col("_date")).alias("ts"),
                           F.coalesce("_method", F.lit(unknown)).alias("payment_method"),
                           F.coalesce("_status", F.lit(unknown)).alias("payment_status"),
                           F.col("_slots").cast("int").alias("item_slots"),
-                          F.coalesce("_items", F.array().cast("array<struct<id:bigint>>")).alias("items"))
+                          F.coalesce("_items", F.array().cast(staged.schema["_items"].dataType)).alias("items"))
                   .where(F.col("ts").isNotNull()))
 
 

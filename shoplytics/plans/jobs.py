@@ -19,8 +19,10 @@ from shoplytics.operators import quality as Q
 from shoplytics.operators import rules as R
 from shoplytics.operators import sequences as S
 from shoplytics.operators.cleaning import clean
+from shoplytics.plans import accounts as AP
 from shoplytics.plans import distributions as DP
 from shoplytics.plans import patterns as PP
+from shoplytics.plans import sales as MP
 from shoplytics.plans import segments as SP
 from shoplytics.plans import tables as T
 from shoplytics.session import materialize
@@ -185,6 +187,26 @@ def run_next_category(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
     }
 
 
+# --- sales and accounts --------------------------------------------------------
+
+def run_sales_reports(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
+    """Write best sellers per quarter, returning customers per first month, and revenue with subtotals as CSV."""
+    reports = {"best_sellers": MP.best_sellers_by_quarter, "retention": MP.cohort_retention, "revenue": MP.revenue_report}
+    return {name: sinks.write_csv(report(spark, data_dir), os.path.join(out_dir, name), skip_empty=False) for name, report in reports.items()}
+
+
+def run_customer_accounts(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
+    """Write one current profile per customer, and which rows of the exports belong to one person."""
+    people = os.path.join(out_dir, "people")
+    AP.linked_accounts(spark, data_dir).write.mode("overwrite").parquet(people)  # with the row numbers
+    return {"profiles": sinks.write_parquet(AP.customer_master(spark, data_dir), os.path.join(out_dir, "profiles")), "people": people}
+
+
+def run_anonymous_export(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
+    """Write the figures for outside analysts as CSV with a header."""
+    return {"figures": sinks.write_csv(AP.anonymous_figures(spark, data_dir), os.path.join(out_dir, "figures"), skip_empty=False)}
+
+
 # --- folders of export files -------------------------------------------------
 
 def run_export_folder(spark: SparkSession, folder: str, out_dir: str) -> dict:

@@ -26,8 +26,8 @@ def legacy(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_parquet(spark, table_path(data_dir, LEGACY))
 
 
-def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_catalog(spark, table_path(data_dir, CATALOG))
+def catalog(spark: SparkSession, data_dir: str, names: bool = False) -> DataFrame:
+    return load_catalog(spark, table_path(data_dir, CATALOG), names=names)
 
 
 def export_paths(data_dir: str) -> dict[str, str]:

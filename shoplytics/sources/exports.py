@@ -211,19 +211,19 @@ def _same_path(p):
     return F.regexp_replace(p, "^file:/+", "file:/")
 
 
-def load_catalog(spark: SparkSession, path: str) -> DataFrame:
+def load_catalog(spark: SparkSession, path: str, names: bool = False) -> DataFrame:
     """One lookup row per product id; the entry with the greatest entry_no wins.
 
     Null ids are skipped, a null category becomes 未知 and a null price 0.
-    Fails when the catalog cannot be read.
+    ``names`` adds the product's ``name``. Fails when the catalog cannot be read.
     """
-    raw = spark.read.parquet(path)
+    raw, extra = spark.read.parquet(path), ["name"] if names else []
     return (raw.where(F.col("id").isNotNull())
                .groupBy("id")
-               .agg(F.max_by(F.struct("category", "price"), "entry_no").alias("e"))
+               .agg(F.max_by(F.struct("category", "price", *extra), "entry_no").alias("e"))
                .select(F.col("id").cast("bigint").alias("id"),
                        F.coalesce(F.col("e.category"), F.lit(UNKNOWN)).alias("category"),
-                       F.coalesce(F.col("e.price").cast("double"), F.lit(0.0)).alias("price")))
+                       F.coalesce(F.col("e.price").cast("double"), F.lit(0.0)).alias("price"), *[f"e.{c}" for c in extra]))
 
 
 # --- decoding of the embedded purchase and login documents -----------------
@@ -321,9 +321,9 @@ EXPORT_TYPES = {
 }
 
 
-def normalize_export(df: DataFrame, source: str) -> DataFrame:
-    """One export in the common typed layout of :func:`read_user_exports`."""
-    cols = [F.lit(source).alias("source")]
+def normalize_export(df: DataFrame, source: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One export in the common typed layout of :func:`read_user_exports`, after the columns named in ``keep``."""
+    cols = [*keep, F.lit(source).alias("source")]
     for name, t in EXPORT_TYPES.items():
         if name in df.columns:
             cols.append(F.col(name).try_cast(t).alias(name))
