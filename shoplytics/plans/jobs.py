@@ -16,6 +16,7 @@ from shoplytics.operators import baskets as B
 from shoplytics.operators import customers as C
 from shoplytics.operators import purchases as P
 from shoplytics.operators import quality as Q
+from shoplytics.operators import recommend as V
 from shoplytics.operators import rules as R
 from shoplytics.operators import sequences as S
 from shoplytics.operators.cleaning import clean
@@ -187,6 +188,30 @@ def run_next_category(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
     }
 
 
+def _bought_products(spark: SparkSession, data_dir: str, catalog: DataFrame) -> DataFrame:
+    """Catalog products of each purchase, written once; repeated rows of the export count once."""
+    return materialize(V.known_items(C.distinct_purchases(T.shoppers(spark, data_dir, row_no=True)), catalog))
+
+
+def product_recommendation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten products for each returning customer, learned without anyone's last purchase."""
+    catalog = T.catalog(spark, data_dir)
+    return V.tested_recommendations(_bought_products(spark, data_dir, catalog), catalog)[0]
+
+
+def run_product_recommendation(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
+    """Write the tested recommendations, the share of customers with a hit, and ten products for every customer."""
+    catalog = T.catalog(spark, data_dir)
+    items = _bought_products(spark, data_dir, catalog)
+    advice, hits = V.tested_recommendations(items, catalog)
+    quality = hits.agg(F.count("*").alias("customers"), F.avg(F.col("hit").cast("int")).alias("share_with_hit"))
+    return {
+        "tested": sinks.write_parquet(advice, os.path.join(out_dir, "tested")),
+        "quality": sinks.write_json(quality, os.path.join(out_dir, "quality")),
+        "recommended": sinks.write_parquet(V.recommend(items, catalog), os.path.join(out_dir, "recommended")),
+    }
+
+
 # --- sales and accounts --------------------------------------------------------
 
 def run_sales_reports(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
