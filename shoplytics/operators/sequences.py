@@ -49,10 +49,12 @@ def user_sequence(items: DataFrame, parts: int | None = None) -> DataFrame:
     """Number each user's items from 1 in (ts, row_no, pos) order."""
     rows = ordered_parts(_keyed(items, *ORDER, "category"), [*_USER, *ORDER], parts)
     counts = rows.groupBy(*_USER, "_part").agg(F.count("*").alias("_n"))
-    offsets = counts.select(*_USER, "_part", F.coalesce(F.sum("_n").over(_before("_part", *_USER)), F.lit(0)).alias("_earlier"))
+    # Only the first user of a partition can have items in earlier ones: at most one row per partition.
+    offsets = counts.select(*_USER, "_part", F.sum("_n").over(_before("_part", *_USER)).alias("_earlier")).where("_earlier > 0")
     within = Window.partitionBy(*_USER, "_part").orderBy(*ORDER)
-    return (rows.join(offsets, [*_USER, "_part"])
-            .select(_user_id(), (F.row_number().over(within) + F.col("_earlier")).cast("bigint").alias("seq_no"), *ORDER, "category"))
+    number = F.row_number().over(within) + F.coalesce("_earlier", F.lit(0))
+    return (rows.join(F.broadcast(offsets), [*_USER, "_part"], "left")
+            .select(_user_id(), number.cast("bigint").alias("seq_no"), *ORDER, "category"))
 
 
 def _category_index(items: DataFrame) -> list[str]:

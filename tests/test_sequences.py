@@ -85,3 +85,9 @@ def test_top_sequences_break_ties_by_name(spark):
     pairs = spark.createDataFrame([("b", "a", 5), ("a", "c", 5), ("a", "b", 5), ("c", "c", 9), ("d", "d", 1)],
                                   "antecedent string, consequent string, pair_count bigint")
     assert [tuple(r) for r in top_sequences(pairs, 3).collect()] == [(1, "c", "c", 9), (2, "a", "b", 5), (3, "a", "c", 5)]
+
+
+def test_numbering_never_broadcasts_the_items(spark):
+    items = spark.createDataFrame(make_items(1), SCHEMA)
+    plan = user_sequence(items, parts=5)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join LeftOuter" in plan and "Join Inner" not in plan
