@@ -250,9 +250,13 @@ def refund_counts(items: DataFrame, statuses=REFUND_STATUSES) -> DataFrame:
 
 
 def high_value_payments(items: DataFrame, price_above: float = HIGH_PRICE) -> DataFrame:
-    """Items priced strictly above ``price_above`` per payment method."""
-    return (items.where(F.col("price") > F.lit(price_above))
-                 .groupBy("payment_method").agg(F.count(F.lit(1)).alias("item_count")))
+    """Items priced strictly above ``price_above`` per payment method.
+
+    The price is tested while counting. A filter on it would turn the catalog's left join
+    into an inner one, for which the planner may broadcast the items.
+    """
+    return (items.groupBy("payment_method").agg(F.count_if(F.col("price") > F.lit(price_above)).alias("item_count"))
+                 .where(F.col("item_count") > 0))
 
 
 def item_total(items: DataFrame) -> DataFrame:

@@ -62,3 +62,9 @@ def test_counts(spark):
     matrix = P.period_matrix(P.weekday_categories(items), "weekday", list(range(7)))
     row = {r.category: r for r in matrix.collect()}["B"]
     assert row["0"] == 2 and row["1"] is None
+
+
+def test_counting_high_prices_never_broadcasts_the_items(spark):
+    items = P.purchase_items(P.purchase_headers(shoppers(spark)), catalog(spark))
+    plan = P.high_value_payments(items)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join LeftOuter" in plan and "Join Inner" not in plan
