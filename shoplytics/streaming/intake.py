@@ -33,6 +33,14 @@ def rejection_reason() -> Column:
              .otherwise("no readable purchase date"))
 
 
+def unusable_rows(batch: DataFrame, purchases: DataFrame) -> DataFrame:
+    """The rows of ``batch`` that are none of its ``purchases``, matched by ``_row``.
+
+    Both lie dealt by ``_row`` already. There are about as many purchases as rows, so they are merged, never broadcast.
+    """
+    return batch.join(purchases.select("_row").hint("merge"), "_row", "left_anti")
+
+
 def take_in(stream: DataFrame, state_dir: str) -> StreamingQuery:
     """Add the files that arrived since the last run with ``state_dir`` to its tables.
 
@@ -46,7 +54,7 @@ def take_in(stream: DataFrame, state_dir: str) -> StreamingQuery:
         purchases = purchase_headers(batch, keep=("_row",), texts=("order_no",))
         (purchases.select("user_id", "order_no", "ts", "payment_method", "payment_status", "item_slots")
                   .write.mode("overwrite").parquet(os.path.join(state_dir, PURCHASES, f"batch={number}")))
-        (batch.join(purchases.select("_row"), "_row", "left_anti").select(*stored, rejection_reason().alias("reason"))
+        (unusable_rows(batch, purchases).select(*stored, rejection_reason().alias("reason"))
               .write.mode("overwrite").parquet(os.path.join(state_dir, QUARANTINE, f"batch={number}")))
         batch.unpersist()
 

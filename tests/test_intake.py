@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shoplytics.operators.purchases import purchase_headers
 from shoplytics.plans import streams
 from shoplytics.plans import tables as T
+from shoplytics.streaming.intake import unusable_rows
 
 COLUMNS = ["user_id", "order_no", "ts", "payment_method", "payment_status", "item_slots"]
 
@@ -45,3 +46,10 @@ def test_counts_go_on_where_they_stopped(spark, data_root, scratch):
         got = {r.gender: r.row_count for r in streams.stream_gender_counts(spark, scratch, state).collect()}
         expected = spark.read.parquet(folder).where("gender is not null").groupBy("gender").count().collect()
         assert got == {r.gender: r["count"] for r in expected}
+
+
+def test_unusable_rows_are_found_without_a_broadcast(spark):
+    batch = spark.range(5).selectExpr("cast(id as string) as _row", "id")
+    unusable = unusable_rows(batch, batch.where("id > 1"))
+    assert sorted(r.id for r in unusable.collect()) == [0, 1]
+    assert "Broadcast" not in unusable._jdf.queryExecution().executedPlan().toString()
