@@ -87,6 +87,16 @@ def purchase_headers(df: DataFrame, col: str = "purchase_history", user_col: str
                   .where(F.col("ts").isNotNull()))
 
 
+def purchases_of(headers: DataFrame, users: DataFrame) -> DataFrame:
+    """The purchases whose ``user_id`` is one of ``users``.
+
+    The id is a generated column, which the join cannot pass. Pushed below the
+    decoding, it would shuffle the purchase documents instead of what is read from them.
+    """
+    decoded = select_once(headers, [c for c in headers.columns if c != "user_id"], {"user_id": F.col("user_id")})
+    return decoded.join(users.select("user_id"), "user_id", "left_semi")
+
+
 def enrich_items(items: DataFrame, catalog: DataFrame, unknown: str = UNKNOWN) -> DataFrame:
     """Left join items to the catalog on item id; misses get 未知 and price 0.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoplytics.operators import baskets as B
 from shoplytics.operators import rules as R
 from shoplytics.operators import sequences as S
-from shoplytics.operators.purchases import FOCUS_CATEGORY
+from shoplytics.operators.purchases import FOCUS_CATEGORY, purchase_items, purchases_of
 from shoplytics.plans import tables as T
 
 # (basket builder, item column, minimum support, minimum confidence) per kind.
@@ -113,8 +113,7 @@ def high_value_category_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     from shoplytics.plans.segments import high_value_users
     users = (high_value_users(spark, data_dir).where(F.col("id").isNotNull())
              .select(F.col("id").alias("user_id")).distinct())
-    it = T.items(spark, data_dir, row_no=False).join(users, "user_id", "left_semi")
-    return mine(it, "category")[1]
+    return mine(purchase_items(purchases_of(T.headers(spark, data_dir), users), T.catalog(spark, data_dir)), "category")[1]
 
 
 def user_sequence(spark: SparkSession, data_dir: str) -> DataFrame:

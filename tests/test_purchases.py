@@ -68,3 +68,11 @@ def test_counting_high_prices_never_broadcasts_the_items(spark):
     items = P.purchase_items(P.purchase_headers(shoppers(spark)), catalog(spark))
     plan = P.high_value_payments(items)._jdf.queryExecution().optimizedPlan().toString()
     assert "Join LeftOuter" in plan and "Join Inner" not in plan
+
+
+def test_purchases_of_some_users_are_chosen_after_decoding(spark):
+    users = spark.createDataFrame([(1,)], "user_id bigint")
+    chosen = P.purchases_of(P.purchase_headers(shoppers(spark)), users)
+    assert sorted(r.row_no for r in chosen.collect()) == [0, 1]
+    plan = chosen._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("LeftSemi") < plan.index("md5(")
