@@ -10,18 +10,9 @@ from contextlib import contextmanager
 from pyarrow import fs
 from pyspark.sql import DataFrame
 
-from ..session import scratch_root
+from ..session import scratch_root, store
 
-
-def store(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` as Parquet into the shared checkpoint folder and read it back.
-
-    Later steps neither compute it again nor depend on an executor that may be
-    lost, and the planner knows its real size.
-    """
-    path = scratch_root(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["as_uri", "discard", "new_file", "store", "store_once"]
 
 
 def as_uri(folder: str) -> str:

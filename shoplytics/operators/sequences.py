@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplytics.session import materialize
+from shoplytics.session import materialize, store
 
 WINDOW_DAYS = 31  # pairs count while the elapsed time is under 31 whole days
 ORDER = ["ts", "row_no", "pos"]
@@ -74,7 +74,8 @@ def pair_counts(items: DataFrame, per_user: bool = False, categories: list[str]
         return spark.createDataFrame([], ("user_id bigint, " if per_user else "") + "antecedent string, consequent string, pair_count bigint")
     # One row per category: its size is bounded by the catalog's category list.
     lookup = spark.createDataFrame(list(enumerate(cats)), "category_no int, category string")
-    named = _keyed(items, *order, "category").join(F.broadcast(lookup), "category").drop("category")
+    # Written once: both kinds of change read the items, and so does the search for the bounds of the partitions.
+    named = store(_keyed(items, *order, "category").join(F.broadcast(lookup), "category").drop("category"), "sequence-items")
     # An item ends before another is bought in the same moment: exactly 31 days apart is no pair.
     changes = named.withColumn("_change", F.lit(1)).unionByName(
         named.withColumns({"_change": F.lit(-1), "ts": F.col("ts") + F.expr(f"INTERVAL {WINDOW_DAYS} DAYS")}))
