@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplytics.operators.purchases import REFUND_STATUSES, quarter_key
+from shoplytics.session import materialize
 
 
 def _as_set(c):
@@ -39,8 +40,8 @@ def pair_lift_by_quarter(baskets: DataFrame) -> DataFrame:
     Equal baskets of a quarter are counted first, so pairs are made once per
     different set of categories. Lift 1 means independent.
     """
-    sets = (baskets.groupBy(quarter_key(F.col("day")).alias("quarter"), "categories")
-                   .agg(F.count(F.lit(1)).alias("n")))
+    sets = materialize(baskets.groupBy(quarter_key(F.col("day")).alias("quarter"), "categories")
+                       .agg(F.count(F.lit(1)).alias("n")))
     total = sets.groupBy("quarter").agg(F.sum("n").alias("basket_count"))
     single = (sets.select("quarter", F.explode("categories").alias("category"), "n")
                   .groupBy("quarter", "category").agg(F.sum("n").alias("count")))

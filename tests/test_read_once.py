@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from shoplytics.operators.baskets import pair_lift_by_quarter
 from shoplytics.operators.sequences import pair_counts
 
 DAY = dt.datetime(2024, 1, 1)
@@ -24,3 +25,9 @@ def test_sequences_compute_items_once(spark):
     items, seen = counted(spark.createDataFrame(ITEMS, ITEM_SCHEMA))
     assert pair_counts(items, categories=["A", "B", "C"]).collect()
     assert seen.value == len(ITEMS)
+
+
+def test_pair_lift_computes_baskets_once(spark):
+    baskets, seen = counted(spark.createDataFrame([(DAY, ["A", "B"]), (DAY, ["A"])], "day timestamp_ntz, categories array<string>"))
+    assert [r.lift for r in pair_lift_by_quarter(baskets).collect()] == [1.0]
+    assert seen.value == 2
