@@ -10,6 +10,7 @@ from shoplytics.operators import rules as R
 from shoplytics.operators import sequences as S
 from shoplytics.operators.purchases import FOCUS_CATEGORY, purchase_items, purchases_of
 from shoplytics.plans import tables as T
+from shoplytics.session import store
 
 # (basket builder, item column, minimum support, minimum confidence) per kind.
 RULE_SETTINGS = {
@@ -81,7 +82,8 @@ def electronics_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _all_kinds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    it = T.items(spark, data_dir, row_no=False)
+    # Written once: each kind would decode every purchase anew.
+    it = store(T.items(spark, data_dir, row_no=False).select("user_id", "ts", "payment_method", "payment_status", "category"), "basket-items")
     sets, rules = None, None
     for kind in RULE_SETTINGS:
         s, r = mine(it, kind)

@@ -2,8 +2,11 @@
 
 import datetime as dt
 
+import pytest
+
 from shoplytics.operators.baskets import pair_lift_by_quarter
 from shoplytics.operators.sequences import pair_counts
+from shoplytics.plans import patterns
 
 DAY = dt.datetime(2024, 1, 1)
 ITEMS = [(n % 4, n, 0, DAY + dt.timedelta(days=n), "card", "已退款", "ABC"[n % 3]) for n in range(24)]
@@ -31,3 +34,11 @@ def test_pair_lift_computes_baskets_once(spark):
     baskets, seen = counted(spark.createDataFrame([(DAY, ["A", "B"]), (DAY, ["A"])], "day timestamp_ntz, categories array<string>"))
     assert [r.lift for r in pair_lift_by_quarter(baskets).collect()] == [1.0]
     assert seen.value == 2
+
+
+@pytest.mark.parametrize("listing", [patterns.itemset_listing])
+def test_listings_compute_items_once(spark, monkeypatch, listing):
+    items, seen = counted(spark.createDataFrame(ITEMS, ITEM_SCHEMA))
+    monkeypatch.setattr(patterns.T, "items", lambda *args, **kwargs: items)
+    listing(spark, "").collect()
+    assert seen.value == len(ITEMS)
