@@ -36,7 +36,7 @@ def test_pair_lift_computes_baskets_once(spark):
     assert seen.value == 2
 
 
-@pytest.mark.parametrize("listing", [patterns.top_itemsets, patterns.itemset_listing])
+@pytest.mark.parametrize("listing", [patterns.top_itemsets, patterns.itemset_listing, patterns.rule_listing])
 def test_listings_compute_items_once(spark, monkeypatch, listing):
     items, seen = counted(spark.createDataFrame(ITEMS, ITEM_SCHEMA))
     monkeypatch.setattr(patterns.T, "items", lambda *args, **kwargs: items)
