@@ -47,7 +47,7 @@ def high_value_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return G.segment_share(_metrics(spark, data_dir))
+    return G.segment_share(_narrow_metrics(_metrics(spark, data_dir)))
 
 
 def _narrow_metrics(m: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 
 from shoplytics.operators.baskets import pair_lift_by_quarter
 from shoplytics.operators.sequences import pair_counts
-from shoplytics.plans import patterns
+from shoplytics.plans import patterns, segments
 
 DAY = dt.datetime(2024, 1, 1)
 ITEMS = [(n % 4, n, 0, DAY + dt.timedelta(days=n), "card", "已退款", "ABC"[n % 3]) for n in range(24)]
@@ -42,3 +42,16 @@ def test_listings_compute_items_once(spark, monkeypatch, listing):
     monkeypatch.setattr(patterns.T, "items", lambda *args, **kwargs: items)
     listing(spark, "").collect()
     assert seen.value == len(ITEMS)
+
+
+def made_up_shoppers(spark):
+    rows = [(n, 20 + n, 1000.0 * n, "女", '{"items": [{"id": 1}], "avg_price": %d}' % n,
+             '{"avg_session_duration": %d, "login_count": %d}' % (n, n)) for n in range(1, 9)]
+    return counted(spark.createDataFrame(rows, "id bigint, age int, income double, gender string, purchase_history string, login_history string"))
+
+
+def test_segment_share_reads_the_export_once(spark, monkeypatch):
+    rows, seen = made_up_shoppers(spark)
+    monkeypatch.setattr(segments.T, "shoppers", lambda *args, **kwargs: rows)
+    assert segments.segment_share(spark, "").first().total_count == 8
+    assert seen.value == 8
