@@ -121,7 +121,7 @@ def distribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
         g = df.select("gender")
         m = part if m is None else m.unionByName(part)
         genders = g if genders is None else genders.unionByName(g)
-    return long_figures(distribution_figures(m, genders))
+    return long_figures(distribution_figures(materialize(m), genders))
 
 
 def long_figures(figures: dict[str, DataFrame]) -> DataFrame:

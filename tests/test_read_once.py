@@ -6,7 +6,7 @@ import pytest
 
 from shoplytics.operators.baskets import pair_lift_by_quarter
 from shoplytics.operators.sequences import pair_counts
-from shoplytics.plans import patterns, segments
+from shoplytics.plans import distributions, patterns, segments
 
 DAY = dt.datetime(2024, 1, 1)
 ITEMS = [(n % 4, n, 0, DAY + dt.timedelta(days=n), "card", "已退款", "ABC"[n % 3]) for n in range(24)]
@@ -55,3 +55,11 @@ def test_segment_share_reads_the_export_once(spark, monkeypatch):
     monkeypatch.setattr(segments.T, "shoppers", lambda *args, **kwargs: rows)
     assert segments.segment_share(spark, "").first().total_count == 8
     assert seen.value == 8
+
+
+def test_distributions_read_the_export_once_for_measures_and_once_for_genders(spark, monkeypatch):
+    rows, seen = made_up_shoppers(spark)
+    monkeypatch.setattr(distributions.T, "shoppers", lambda *args, **kwargs: rows)
+    monkeypatch.setattr(distributions.T, "legacy", lambda *args, **kwargs: rows.limit(0))
+    assert distributions.distribution_job(spark, "").count() > 0
+    assert seen.value <= 16
