@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shoplytics.functions.dates import parse_wallclock
 from shoplytics.functions.json import json_valid
 from shoplytics.operators.rules import association_rules
-from shoplytics.sources.exports import check_files, file_manifest, merge_folder, read_user_exports, scan_parquet, with_row_no
+from shoplytics.sources.exports import _count_rows, _open_table, check_files, file_manifest, merge_folder, read_user_exports, scan_parquet, with_row_no
 from shoplytics.streaming import counts as S
 
 
@@ -49,6 +49,19 @@ def test_damage_behind_a_good_footer_is_found(spark, scratch):
         scan_parquet(spark, path).collect()
 
 
+def test_reading_a_whole_file_takes_little_memory(scratch):
+    path = os.path.join(scratch, "long.parquet")
+    pq.write_table(pa.table({"text": ["%01000d" % (n % 50) for n in range(100_000)]}), path)
+    before, pool = pa.default_memory_pool(), pa.proxy_memory_pool(pa.default_memory_pool())
+    pa.set_memory_pool(pool)
+    try:
+        with pa.OSFile(path) as source:
+            assert _count_rows(_open_table(source)) == 100_000
+    finally:
+        pa.set_memory_pool(before)
+    assert pool.max_memory() < 24 << 20  # of 100 MB
+
+
 def test_large_whole_numbers_beside_doubles_keep_every_digit(spark, scratch):
     path = os.path.join(scratch, "numbers")
     os.makedirs(path)
