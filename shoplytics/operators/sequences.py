@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from shoplytics.session import materialize, store
 
 WINDOW_DAYS = 31  # pairs count while the elapsed time is under 31 whole days
+PART_ROWS = 1 << 20  # rows in one range partition, about
 ORDER = ["ts", "row_no", "pos"]
 
 _USER = ["_user", "_no_user"]  # equi-join key in which a null id is one user of its own
@@ -80,17 +81,16 @@ def pair_counts(items: DataFrame, per_user: bool = False, categories: list[str]
     changes = named.withColumn("_change", F.lit(1)).unionByName(
         named.withColumns({"_change": F.lit(-1), "ts": F.col("ts") + F.expr(f"INTERVAL {WINDOW_DAYS} DAYS")}))
     in_time = ["ts", "_change", *order[1:]]
+    # More items make more partitions, not larger ones.
+    parts = parts or max(spark.sparkContext.defaultParallelism, -(-2 * named.count() // PART_ROWS))
     rows = ordered_parts(changes, [*_USER, *in_time], parts)
 
     def per_category(value, name: str) -> list[Column]:
         return [value(F.when(F.col("category_no") == i, F.col("_change"))).alias(f"{name}{i}") for i in range(len(cats))]
 
-    def summed(counted: DataFrame, value) -> DataFrame:
-        return counted.groupBy(*group, "category_no").agg(*[F.sum(value(f"n{i}")).alias(f"n{i}") for i in range(len(cats))])
-
     earlier = Window.partitionBy(*_USER, "_part").orderBy(*in_time).rowsBetween(Window.unboundedPreceding, -1)
     running = rows.select(*_USER, "category_no", "_change", *per_category(lambda x: F.sum(x).over(earlier), "n"))
-    within = summed(running.where("_change = 1"), F.col)
+    within = running.where("_change = 1").select(*group, "category_no", *[f"n{i}" for i in range(len(cats))])
 
     # A user's partitions are few; what is open from earlier ones meets each item of a later one.
     bought = [F.count_if((F.col("category_no") == i) & (F.col("_change") == 1)).alias(f"b{i}") for i in range(len(cats))]
@@ -99,11 +99,12 @@ def pair_counts(items: DataFrame, per_user: bool = False, categories: list[str]
     carried = totals.select("*", F.count("*").over(before).alias("_earlier"), *[F.sum(f"t{i}").over(before).alias(f"n{i}") for i in range(len(cats))])
     met = carried.where("_earlier > 0").select(*_USER, *[f"n{i}" for i in range(len(cats))], F.inline(F.array(
         *[F.struct(F.lit(i).alias("category_no"), F.col(f"b{i}").alias("_bought")) for i in range(len(cats))])))
-    across = summed(met.where("_bought > 0"), lambda name: F.col(name) * F.col("_bought"))
+    across = met.where("_bought > 0").select(*group, "category_no", *[(F.col(f"n{i}") * F.col("_bought")).alias(f"n{i}") for i in range(len(cats))])
 
-    pairs = within.unionByName(across).select(*group, F.col("category_no").alias("b"), F.inline(F.array(
-        *[F.struct(F.lit(i).alias("a"), F.col(f"n{i}").alias("n")) for i in range(len(cats))])))
-    total = pairs.groupBy(*group, "a", "b").agg(F.sum("n").cast("bigint").alias("pair_count")).where("pair_count > 0")
+    # Summed with all first categories side by side, and only then made one row per pair: few groups, held in memory once.
+    summed = within.unionByName(across).groupBy(*group, "category_no").agg(*[F.sum(f"n{i}").cast("bigint").alias(f"n{i}") for i in range(len(cats))])
+    total = summed.select(*group, F.col("category_no").alias("b"), F.inline(F.array(
+        *[F.struct(F.lit(i).alias("a"), F.col(f"n{i}").alias("pair_count")) for i in range(len(cats))]))).where("pair_count > 0")
     first, second = (F.broadcast(lookup.toDF(number, name)) for number, name in (("a", "antecedent"), ("b", "consequent")))
     return total.join(first, "a").join(second, "b").select(*([_user_id()] if per_user else []), "antecedent", "consequent", "pair_count")
 

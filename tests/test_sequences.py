@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from shoplytics.operators import sequences
 from shoplytics.operators.sequences import ORDER, ordered_parts, pair_counts, top_sequences, user_sequence
 
 SCHEMA = "user_id bigint, row_no bigint, pos int, ts timestamp_ntz, category string"
@@ -91,3 +92,17 @@ def test_numbering_never_broadcasts_the_items(spark):
     items = spark.createDataFrame(make_items(1), SCHEMA)
     plan = user_sequence(items, parts=5)._jdf.queryExecution().optimizedPlan().toString()
     assert "Join LeftOuter" in plan and "Join Inner" not in plan
+
+
+def test_pairs_are_summed_before_they_become_rows(spark):
+    plan = pair_counts(spark.createDataFrame(make_items(1), SCHEMA), per_user=True)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.index("Aggregate")  # the last step comes first
+
+
+def test_more_items_make_more_parts(spark, monkeypatch):
+    asked = []
+    monkeypatch.setattr(sequences, "PART_ROWS", 50)
+    monkeypatch.setattr(sequences, "ordered_parts", lambda rows, order, parts: asked.append(parts) or ordered_parts(rows, order, parts))
+    rows = make_items(2)
+    assert {(r.antecedent, r.consequent): r.pair_count for r in pair_counts(spark.createDataFrame(rows, SCHEMA)).collect()} == brute(rows, False)
+    assert asked == [-(-2 * len(rows) // 50)]
