@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplytics.session import materialize, store
+from shoplytics.session import store
 
 WINDOW_DAYS = 31  # pairs count while the elapsed time is under 31 whole days
 PART_ROWS = 1 << 20  # rows in one range partition, about
@@ -39,7 +39,7 @@ def _user_id() -> Column:
 def ordered_parts(rows: DataFrame, order: list[str], parts: int | None = None) -> DataFrame:
     """Deal rows to range partitions of ``order``, whose number each gets as ``_part``; ``parts`` fixes how many."""
     dealt = rows.repartitionByRange(parts, *order) if parts else rows.repartitionByRange(*order)
-    return materialize(dealt.withColumn("_part", F.spark_partition_id()))
+    return store(dealt.withColumn("_part", F.spark_partition_id()), "ordered-rows")
 
 
 def _before(order: str, *keys: str):

@@ -106,3 +106,8 @@ def test_more_items_make_more_parts(spark, monkeypatch):
     rows = make_items(2)
     assert {(r.antecedent, r.consequent): r.pair_count for r in pair_counts(spark.createDataFrame(rows, SCHEMA)).collect()} == brute(rows, False)
     assert asked == [-(-2 * len(rows) // 50)]
+
+
+def test_ordered_rows_are_kept_by_column(spark):
+    rows = ordered_parts(spark.createDataFrame(make_items(1), SCHEMA), ["user_id", *ORDER], 3)
+    assert all(name.endswith(".parquet") for name in rows.inputFiles()) and rows.inputFiles()
