@@ -37,7 +37,11 @@ _UNEVEN_SPACE = r" (?:[\s\x0b\x{85}\p{Z}]|$)|\x00"
 
 
 def row_slices(batch: pa.RecordBatch, column: str, most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
-    """The batch in slices of about ``most_bytes`` of text, one row at least."""
+    """The batch in slices of about ``most_bytes`` of text, one row at least.
+
+    Memory that earlier batches and tasks of this worker left unused goes back to the system first.
+    """
+    pa.default_memory_pool().release_unused()
     ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
     start = 0
     while start < batch.num_rows:
