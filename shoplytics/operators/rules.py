@@ -1,9 +1,8 @@
 """Frequent itemsets and association rules.
 
-Itemsets come from MLlib's parallel FP-Growth. Rules are derived from the
-itemsets by splitting every frequent itemset into all non-empty antecedent /
-consequent pairs (multi-item consequents included; MLlib's own rule
-generator emits single-item consequents only). Thresholds are applied
+Itemsets come from frequent-pattern growth over counted baskets. Rules are
+derived from the itemsets by splitting every frequent itemset into all
+non-empty antecedent / consequent pairs. Thresholds are applied
 exactly: support as ``count / n >= min_support`` in doubles, confidence as
 ``count(A u C) >= min_confidence * count(A)`` in exact rational arithmetic.
 """
@@ -11,70 +10,51 @@ exactly: support as ``count / n >= min_support`` in doubles, confidence as
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import reduce
 
-from pyspark import StorageLevel
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplytics.session import materialize
+from shoplytics.session import store
 
 ITEMSET_SCHEMA = "items array<string>, basket_count bigint, support double"
 RULE_COLUMNS = ["antecedent", "consequent", "antecedent_support", "consequent_support",
                 "support", "confidence", "lift", "leverage", "conviction", "zhangs_metric",
                 "jaccard", "certainty", "kulczynski", "representativity"]
 
-def frequent_itemsets(baskets: DataFrame, items_col: str, min_support: float,
-                      num_partitions: int | None = None) -> tuple[DataFrame, int]:
+def frequent_itemsets(baskets: DataFrame, items_col: str, min_support: float) -> tuple[DataFrame, int]:
     """All itemsets with support ``basket_count / n >= min_support``.
 
-    Returns ``(itemsets, n)``. Baskets must be non-empty sets. FP-Growth cuts at
-    ``ceil(min_support * n)`` in floating point, which can miss an itemset
-    exactly on the threshold, so it runs slightly below it and the exact test
-    is applied afterwards.
+    Returns ``(itemsets, n)``. Empty baskets do not count, and a repeated item counts
+    once. Equal baskets are counted first, so that each different one is mined once.
     """
-    data = (baskets.select(F.col(items_col).alias("items")).where(F.size("items") > 0)
-            .persist(StorageLevel.MEMORY_AND_DISK))
-    n = data.count()
-    spark = baskets.sparkSession
-    if n == 0:
-        data.unpersist()
-        return spark.createDataFrame([], ITEMSET_SCHEMA), 0
-    fp = FPGrowth(itemsCol="items", minSupport=max(min_support * (1 - 1e-9), 0.0),
-                  minConfidence=1.0)
-    if num_partitions:
-        fp = fp.setNumPartitions(num_partitions)
-    model = fp.fit(data)
-    sets = (model.freqItemsets
-            .select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint").alias("basket_count"))
-            .withColumn("support", F.col("basket_count") / F.lit(float(n)))
-            .where(F.col("support") >= F.lit(float(min_support))))
-    # The itemsets are read several times by rule generation; mine them once.
-    sets = materialize(sets)
-    data.unpersist()
-    return sets, n
+    sets = store(baskets.where(F.size(items_col) > 0).groupBy(F.col(items_col).alias("basket")).agg(F.count(F.lit(1)).alias("n"))
+                 .select(F.array_sort(F.array_distinct("basket")).alias("basket"), "n"), "counted-baskets")
+    n = sets.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    return itemsets_of_counted_sets(sets, "basket", "n", min_support), n
 
 
 def itemsets_of_counted_sets(sets: DataFrame, items_col: str, count_col: str, min_support: float) -> DataFrame:
-    """Frequent itemsets where each different basket comes once, as a sorted array, with its number.
+    """Frequent itemsets where each different basket comes as a sorted array, with its number.
 
-    Itemsets grow by one item a round, and only within baskets that hold a frequent one.
+    Frequent-pattern growth: itemsets grow by one item a round. Each keeps what follows
+    it in the baskets that hold it, and equal remainders are counted as one.
     """
     n = sets.agg(F.coalesce(F.sum(count_col), F.lit(0))).first()[0]
-    found = sets.sparkSession.createDataFrame([], ITEMSET_SCHEMA)
-    held = sets.select(F.col(items_col).alias("basket"), F.col(count_col).alias("n"), F.array().cast("array<string>").alias("items"))
+    found = []
+    held = sets.select(F.array().cast("array<string>").alias("items"), F.col(items_col).alias("rest"), F.col(count_col).alias("n"))
     while n:
-        last = F.element_at("items", -1)
-        later = F.when(F.size("items") == 0, F.col("basket")).otherwise(F.filter("basket", lambda item: item > last))
-        grown = (held.select("basket", "n", "items", F.explode(later).alias("item"))
-                 .select("basket", "n", F.concat("items", F.array("item")).alias("items")))
-        frequent = materialize(grown.groupBy("items").agg(F.sum("n").cast("bigint").alias("basket_count"))
-                               .withColumn("support", F.col("basket_count") / F.lit(float(n))).where(F.col("support") >= F.lit(float(min_support))))
+        grown = store(held.select("items", "rest", "n", F.posexplode("rest").alias("at", "item"))
+                      .select(F.concat("items", F.array("item")).alias("items"), F.expr("slice(rest, at + 2, size(rest))").alias("rest"), "n")
+                      .groupBy("items", "rest").agg(F.sum("n").alias("n")), "grown-itemsets")
+        frequent = (grown.groupBy("items").agg(F.sum("n").cast("bigint").alias("basket_count"))
+                    .withColumn("support", F.col("basket_count") / F.lit(float(n))).where(F.col("support") >= F.lit(float(min_support))))
         if frequent.isEmpty():
             break
-        found = found.union(frequent)
-        held = materialize(grown.join(frequent.select("items"), "items", "left_semi").select("basket", "n", "items"))
-    return found
+        found.append(frequent)
+        held = grown.where(F.size("rest") > 0).join(frequent.select("items"), "items", "left_semi")
+    # Rule generation reads the itemsets several times.
+    return store(reduce(DataFrame.union, found), "itemsets") if found else sets.sparkSession.createDataFrame([], ITEMSET_SCHEMA)
 
 
 def association_rules(itemsets: DataFrame, n: int, min_confidence: float) -> DataFrame:

@@ -6,6 +6,7 @@ from fractions import Fraction
 
 import pytest
 
+from shoplytics.operators import rules as R
 from shoplytics.operators.rules import association_rules, frequent_itemsets
 
 
@@ -61,6 +62,15 @@ def test_support_threshold_is_exact(spark):
     assert {tuple(r["items"]) for r in sets.collect()} == {("x",), ("y",)}
 
 
+def test_equal_baskets_are_mined_once(spark, monkeypatch):
+    mined, mine = [], R.itemsets_of_counted_sets
+    monkeypatch.setattr(R, "itemsets_of_counted_sets", lambda sets, *args: mined.append(sets.count()) or mine(sets, *args))
+    df = spark.createDataFrame([(b,) for b in [["a", "b"]] * 50 + [["b"]] * 50 + [[]]], "items array<string>")
+    sets, n = frequent_itemsets(df, "items", 0.5)
+    assert {tuple(r["items"]): r["basket_count"] for r in sets.collect()} == {("a",): 50, ("b",): 100, ("a", "b"): 50}
+    assert (mined, n) == ([2], 100)
+
+
 def test_confidence_threshold_is_exact(spark):
     # count(A u C) = 3, count(A) = 5: confidence exactly 0.6 is kept.
     baskets = [["a", "b"]] * 3 + [["a"]] * 2 + [["b"]] * 5
