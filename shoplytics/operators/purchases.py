@@ -18,11 +18,10 @@ from pyspark.sql import functions as F
 
 from shoplytics.functions.bind import let, select_once
 from shoplytics.functions.dates import parse_wallclock
-from shoplytics.functions.json import (as_array, as_integer, as_number, as_text, object_fields,
-                                       strict_json, variant_is_null)
+from shoplytics.functions.json import as_integer, as_number, as_text, strict_object, variant_is_null
 from shoplytics.functions.stats import ratio
 from shoplytics.session import materialize
-from shoplytics.sources.exports import PURCHASE_FIELDS, UNKNOWN
+from shoplytics.sources.exports import UNKNOWN
 
 REFUND_STATUSES = ("已退款", "部分退款")  # "refunded", "partly refunded"
 FOCUS_CATEGORY = "电子产品"  # "electronics": focus item of the rule filter
@@ -62,29 +61,31 @@ def purchase_headers(df: DataFrame, col: str = "purchase_history", user_col: str
         # Parse once, then read fields from the materialized struct: each
         # stage is a separate projection so the JSON text is decoded once.
         # The validity filter below must not be pushed beneath the decode.
-        doc = select_once(df, [user, *extra], {"_obj": object_fields(strict_json(col), list(dict.fromkeys([*PURCHASE_FIELDS, *texts])))})
-        fields = doc.select("user_id", *extra, *[as_text(F.col(f"_obj.{t}")).alias(t) for t in texts],
-                            as_text(F.col("_obj.purchase_date")).alias("_date"),
-                            as_text(F.col("_obj.payment_method")).alias("_method"),
-                            as_text(F.col("_obj.payment_status")).alias("_status"),
-                            as_array(F.col("_obj.items")).alias("_arr"))
         wanted = ["id", "qty", "unit_price"] if priced else ["id"]
-        present = F.filter(F.transform("_arr", lambda e: object_fields(e, wanted)), lambda e: e["id"].isNotNull() & ~variant_is_null(e["id"]))
+        kinds = dict.fromkeys(["purchase_date", "payment_method", "payment_status", *texts], "variant")
+        kinds["items"] = f"array<struct<{', '.join(f'{w}: variant' for w in wanted)}>>"
+        fields = select_once(df, [user, *extra], {"_obj": strict_object(col, kinds)})
+        present = F.filter("_obj.items", lambda e: e["id"].isNotNull() & ~variant_is_null(e["id"]))
 
         def item(e: Column) -> Column:
             if not priced:
                 return F.struct(as_integer(e["id"]).alias("id"))
             quantity = let(as_integer(e["qty"]), lambda n: F.when(n > 0, n).otherwise(1))
             return F.struct(as_integer(e["id"]).alias("id"), quantity.alias("quantity"), as_number(e["unit_price"]).alias("unit_price"))
-        staged = fields.select("user_id", *extra, *texts, "_date", "_method", "_status",
-                               F.coalesce(F.size("_arr"), F.lit(0)).alias("_slots"),
+        staged = fields.select("user_id", *extra, *[as_text(F.col(f"_obj.{t}")).alias(t) for t in texts],
+                               as_text(F.col("_obj.purchase_date")).alias("_date"),
+                               as_text(F.col("_obj.payment_method")).alias("_method"),
+                               as_text(F.col("_obj.payment_status")).alias("_status"),
+                               F.coalesce(F.size("_obj.items"), F.lit(0)).alias("_slots"),
                                F.transform(present, item).alias("_items"))
-    return (staged.select("user_id", *extra, *texts, parse_wallclock(F.col("_date")).alias("ts"),
-                          F.coalesce("_method", F.lit(unknown)).alias("payment_method"),
-                          F.coalesce("_status", F.lit(unknown)).alias("payment_status"),
-                          F.col("_slots").cast("int").alias("item_slots"),
-                          F.coalesce("_items", F.array().cast(staged.schema["_items"].dataType)).alias("items"))
-                  .where(F.col("ts").isNotNull()))
+    # The filter on the time must not read it a second time.
+    stamped = select_once(staged, [c for c in staged.columns if c != "_date"], {"ts": parse_wallclock("_date")})
+    return (stamped.where(F.col("ts").isNotNull())
+                   .select("user_id", *extra, *texts, "ts",
+                           F.coalesce("_method", F.lit(unknown)).alias("payment_method"),
+                           F.coalesce("_status", F.lit(unknown)).alias("payment_status"),
+                           F.col("_slots").cast("int").alias("item_slots"),
+                           F.coalesce("_items", F.array().cast(staged.schema["_items"].dataType)).alias("items")))
 
 
 def purchases_of(headers: DataFrame, users: DataFrame) -> DataFrame:
@@ -118,7 +119,9 @@ def purchase_items(headers: DataFrame, catalog: DataFrame, unknown: str = UNKNOW
     """One row per kept item of each purchase, ``pos`` numbering them from 0."""
     keep = [c for c in ("user_id", "row_no", "ts", "payment_method", "payment_status")
             if c in headers.columns]
-    flat = (headers.select(*keep, F.posexplode("items").alias("pos", "item"))
+    # Purchases without items are filtered out before the explode, which must not decode the items a second time.
+    decoded = select_once(headers, keep, {"items": F.col("items")})
+    flat = (decoded.select(*keep, F.posexplode("items").alias("pos", "item"))
                    .select(*keep, F.col("pos").cast("int").alias("pos"),
                            F.col("item.id").alias("item_id")))
     out = enrich_items(flat, catalog, unknown)

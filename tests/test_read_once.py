@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from shoplytics.operators.baskets import pair_lift_by_quarter
+from shoplytics.operators.purchases import purchase_headers, purchase_items
 from shoplytics.operators.sequences import pair_counts
 from shoplytics.plans import distributions, patterns, segments
 
@@ -36,6 +37,15 @@ def test_pair_lift_computes_baskets_once(spark):
     assert seen.value == 2
 
 
+def test_items_decode_each_purchase_once(spark):
+    # Made-up purchase.
+    rows = spark.createDataFrame([(1, '{"purchase_date": "2024-01-02", "items": [{"id": 7}, {"id": "7"}, {"id": null}, 7]}')], "id bigint, purchase_history string")
+    items = purchase_items(purchase_headers(rows), spark.createDataFrame([(7, "A", 1.0)], "id bigint, category string, price double"))
+    assert sorted((r.pos, r.ts, r.category) for r in items.collect()) == [(0, dt.datetime(2024, 1, 2), "A"), (1, dt.datetime(2024, 1, 2), "未知")]
+    plan = items._jdf.queryExecution().optimizedPlan().toString()
+    assert (plan.count("try_make_timestamp_ntz"), plan.count("isVariantNull")) == (1, 1)
+
+
 @pytest.mark.parametrize("listing", [patterns.top_itemsets, patterns.itemset_listing, patterns.rule_listing])
 def test_listings_compute_items_once(spark, monkeypatch, listing):
     items, seen = counted(spark.createDataFrame(ITEMS, ITEM_SCHEMA))
